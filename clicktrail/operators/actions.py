@@ -221,15 +221,18 @@ def clean_actions(action: DataFrame) -> DataFrame:
 
 
 def cross_labels(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
-                 broadcast_limit: int = 100_000) -> DataFrame:
+                 max_right: int = 10_000) -> DataFrame:
     """Every ``left_col`` value with every ``right_col`` value and ``label = left + ' ' + right``.
 
-    The output is the full product by definition. The right side is broadcast only after its
-    size is checked against ``broadcast_limit``; above it Spark plans an ordinary product.
+    The right side is a short list of codes (such as recommendation types). Its distinct values
+    are checked against ``max_right``, gathered into one sorted array by a scalar subquery and
+    exploded next to each left row, so the left side is never shuffled or joined.
     """
-    r = right.select(right_col)
-    small = r.limit(broadcast_limit + 1).count() <= broadcast_limit
-    r = F.broadcast(r) if small else r
-    return left.select(left_col).crossJoin(r).withColumn(
+    values = right.select(right_col).where(F.col(right_col).isNotNull()).distinct()
+    n = values.limit(max_right + 1).count()
+    if n > max_right:
+        raise ValueError(f"{right_col} has more than {max_right} distinct values")
+    codes = values.agg(F.sort_array(F.collect_list(right_col))).scalar()
+    return left.select(left_col, F.explode(codes).alias(right_col)).withColumn(
         "label", F.concat(F.col(left_col), F.lit(" "), F.col(right_col).cast("string"))
     )

@@ -8,6 +8,7 @@ folder the cluster names in ``spark.checkpoint.dir`` (or the one set with
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,11 @@ def shared_root(spark: SparkSession) -> str:
         if sc_dir:
             # setCheckpointDir appends a per-application folder; outputs live beside it.
             root = sc_dir.rstrip("/").rsplit("/", 1)[0]
+    if not root and spark.sparkContext.master.startswith("local"):
+        # In local mode every task runs in this one process, so a folder of this machine is
+        # shared by all of them; on a cluster the folder must be configured.
+        root = tempfile.mkdtemp(prefix="clicktrail-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"
