@@ -16,6 +16,7 @@ from clicktrail.operators import clicks as C
 from clicktrail.sources.documents import write_documents
 from clicktrail.sources.tables import read_table
 from clicktrail.sources.text import read_text_lines, write_text_lines
+from clicktrail.sources.workspace import fresh_dir
 
 # Valid click lines in DuckDB: the line with trailing ':' removed must still contain ':'.
 CLICKS_CTE = """
@@ -207,3 +208,18 @@ def run_top_item_report(spark: SparkSession, log_path: str, out_dir: str, print_
     write_text_lines(C.report_lines(top.where(F.col("rank") <= print_k)).orderBy("rank"),
                      f"{out_dir}/report", mode="overwrite", single_file=True)
     return doc
+
+
+def scan_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click log written as UTF-8 text files to a fresh folder and read back as lines.
+
+    Lines are split only at ``\\n`` and one carriage return before it is dropped, so a ``\\r``
+    inside a line survives the round trip.
+    """
+    path = fresh_dir(spark, "click-text")
+    write_text_lines(read_table(spark, tables_dir, "click_lines"), path)
+    return read_text_lines(spark, path)
+
+
+SCAN_TEXT_LINES_SQL = r"SELECT regexp_replace(line, '\r\z', '') AS line FROM click_lines"
+

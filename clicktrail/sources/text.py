@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 def read_text_lines(spark: SparkSession, path: str, line_col: str = "line") -> DataFrame:
     """One row per line of every text file under ``path`` (a file, folder or glob).
 
-    Lines end at ``\\n``, ``\\r\\n`` or ``\\r`` (Hadoop's line reader), so a carriage return before
-    the newline is not part of the line. Files are split across tasks by size, so a large log is
-    read in parallel.
+    Lines end at ``\\n``; one carriage return right before it belongs to the line ending and is
+    dropped, while a ``\\r`` anywhere else stays part of the line. Files are split across tasks
+    by size, so a large log is read in parallel.
     """
-    return spark.read.text(path).withColumnRenamed("value", line_col)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(F.regexp_replace("value", "\r\\z", "").alias(line_col))
 
 
 def write_text_lines(df: DataFrame, path: str, line_col: str = "line", mode: str = "error",
