@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from clicktrail.functions import dates as D
 from clicktrail.operators import actions as A
+from clicktrail.sources import schemas
 from clicktrail.sources.documents import write_documents
 from clicktrail.sources.tables import read_table
 
@@ -226,7 +227,7 @@ def run_action_ingest(action: DataFrame, out_dir: str) -> DataFrame:
     (valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("n"))
      .groupBy("day").agg(F.sum(F.col("n") - 1).alias("repeats_removed"))
      .write.mode("overwrite").parquet(f"{out_dir}/repeats"))
-    return spark.read.parquet(f"{out_dir}/clean").select(*action.columns)
+    return spark.read.schema(schemas.ACTION).parquet(f"{out_dir}/clean").select(*action.columns)
 
 
 # ---------------------------------------------------------------- metrics
