@@ -35,8 +35,8 @@ def token_counts(tokens: DataFrame, token_col: str = "token") -> DataFrame:
 def adjacent_pairs(lines: DataFrame, delimiter: str = ";", joiner: str = ",",
                    line_col: str = "line", id_col: str = "line_id") -> DataFrame:
     """Every neighbour pair occurrence as ``(id_col, pos, pair)``; ``pair`` joins the two tokens."""
-    pairs = adjacent_joined(split_tokens(F.col(line_col), delimiter), joiner)
-    return lines.select(id_col, F.posexplode(pairs).alias("pos", "pair")) \
+    tokens = lines.select(id_col, split_tokens(F.col(line_col), delimiter).alias("_t"))
+    return tokens.select(id_col, F.posexplode(adjacent_joined(F.col("_t"), joiner)).alias("pos", "pair")) \
         .withColumn("pos", F.col("pos").cast(T.IntegerType()))
 
 
@@ -46,17 +46,18 @@ def adjacent_pair_counts(lines: DataFrame, delimiter: str = ";", joiner: str = "
 
     Pairs are grouped by their joined text, so ``('a,b', 'c')`` and ``('a', 'b,c')`` share a row.
     """
-    pairs = adjacent_joined(split_tokens(F.col(line_col), delimiter), joiner)
+    # The token array is projected once; the pair expression then reads it several times.
+    tokens = lines.select(split_tokens(F.col(line_col), delimiter).alias("_t"))
     return (
-        lines.select(F.explode(pairs).alias("pair"))
+        tokens.select(F.explode(adjacent_joined(F.col("_t"), joiner)).alias("pair"))
         .groupBy("pair").agg(F.count(F.lit(1)).alias("count"))
     )
 
 
 def transitions(lines: DataFrame, delimiter: str = ";", line_col: str = "line") -> DataFrame:
     """Neighbour occurrences as ``(from_item, to_item)`` rows, one per occurrence."""
-    steps = adjacent_structs(split_tokens(F.col(line_col), delimiter))
-    return lines.select(F.inline(steps)).toDF("from_item", "to_item")
+    tokens = lines.select(split_tokens(F.col(line_col), delimiter).alias("_t"))
+    return tokens.select(F.inline(adjacent_structs(F.col("_t")))).toDF("from_item", "to_item")
 
 
 def transition_shares(lines: DataFrame, delimiter: str = ";", line_col: str = "line") -> DataFrame:
