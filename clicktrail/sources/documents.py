@@ -33,9 +33,10 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType, fmt: st
                    options: dict[str, str] | None = None) -> DataFrame:
     """Documents under ``path`` with the declared ``schema``; absent fields read as NULL.
 
-    The reader runs in PERMISSIVE mode with a corrupt-record column, so documents that are not
-    valid JSON or whose values do not fit the schema keep their raw text there; use
-    :func:`split_misfits` to separate them.
+    JSON-lines collections are read as text and parsed with ``from_json`` in PERMISSIVE mode
+    with a corrupt-record column, so documents that are not valid JSON or whose values do not
+    fit the schema keep their raw text there and can be reported; use :func:`split_misfits` to
+    separate them. Other formats are loaded through their own Spark data source.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COL, T.StringType())])
     opts = {
@@ -44,7 +45,11 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType, fmt: st
         "timestampNTZFormat": TIMESTAMP_FORMAT,
     }
     opts.update(options or {})
-    return spark.read.format(fmt).schema(with_corrupt).options(**opts).load(path)
+    if fmt != "json":
+        return spark.read.format(fmt).schema(schema).options(**(options or {})).load(path) \
+            .withColumn(CORRUPT_COL, F.lit(None).cast(T.StringType()))
+    lines = spark.read.option("lineSep", "\n").text(path).where(F.trim("value") != "")
+    return lines.select(F.from_json("value", with_corrupt, opts).alias("_doc")).select("_doc.*")
 
 
 def split_misfits(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
