@@ -342,8 +342,10 @@ def start_hourly_orders_watermarked(action: DataFrame, out_dir: str, delay: str
     """Append finalized hourly order counts by event time to ``out_dir/hourly``.
 
     An hour is written once the watermark (largest event time seen minus ``delay``) passes its
-    end and is never changed afterwards; orders arriving after their hour was finalized are
-    dropped. Hours still open when the stream stops are not written.
+    end and is never changed afterwards. An order is dropped as too late when its hour had
+    already ended before the watermark of the previous micro-batch (Spark judges lateness by the
+    previous batch's watermark); one arriving in the very batch that closes its hour still counts.
+    Hours still open when the stream stops are not written.
 
     Watermarks need zoned timestamps, so the wall-clock event time is read in the session time
     zone and the hour bounds are turned back into wall-clock values; with a whole-hour zone
