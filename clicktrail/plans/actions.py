@@ -409,3 +409,112 @@ p AS (SELECT day, CASE WHEN regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                        THEN CAST(try_cast(day AS DATE) - 1 AS DATE) END AS prev_date FROM d)
 SELECT day, prev_date, strftime(prev_date, '%Y-%m-%d') AS prev_day FROM p
 """
+
+
+# ---------------------------------------------------------------- steps of the daily report
+
+ORDER_ROWS_VIEW = "clicktrail_action"
+
+
+def scan_catalog_sql(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The report day's order rows read through SQL over a catalog view of the action table.
+
+    The table name and day are bound parameters (``IDENTIFIER(:t)``, ``:d``), not pasted text.
+    """
+    _action(spark, tables_dir).createOrReplaceTempView(ORDER_ROWS_VIEW)
+    return catalog_orders(spark, ORDER_ROWS_VIEW, D.report_day(run_date))
+
+
+SCAN_CATALOG_SQL_SQL = """
+SELECT uid, item_id, item_position, rec_type FROM action WHERE action_type = 6 AND day = '2024-03-14'
+"""
+
+
+def filter_plain_orders(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The report day's plain-recommendation orders: ``(uid, item_id, item_position)``."""
+    return A.plain_orders(_action(spark, tables_dir), D.report_day(run_date)) \
+        .select("uid", "item_id", "item_position")
+
+
+FILTER_PLAIN_ORDERS_SQL = """
+SELECT uid, item_id, item_position FROM action
+WHERE action_type = 6 AND day = '2024-03-14' AND rec_type = 2
+"""
+
+
+def filter_smart_orders(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The report day's smart-recommendation orders: ``(uid, item_id, item_position)``."""
+    return A.smart_orders(_action(spark, tables_dir), D.report_day(run_date)) \
+        .select("uid", "item_id", "item_position")
+
+
+FILTER_SMART_ORDERS_SQL = """
+SELECT uid, item_id, item_position FROM action
+WHERE action_type = 6 AND day = '2024-03-14' AND rec_type <> 2
+"""
+
+
+def project_pairs(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """``(item_position, uid)`` of the report day's plain orders, one row per order."""
+    return filter_plain_orders(spark, tables_dir, run_date).select("item_position", "uid")
+
+
+PROJECT_PAIRS_SQL = """
+SELECT item_position, uid FROM action WHERE action_type = 6 AND day = '2024-03-14' AND rec_type = 2
+"""
+
+
+def orders_by_position(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Plain orders of the report day per position: ``(item_position, orders)``."""
+    return A.count_by(A.plain_orders(_action(spark, tables_dir), D.report_day(run_date)),
+                      "item_position", "item_position", "orders")
+
+
+ORDERS_BY_POSITION_SQL = """
+SELECT item_position, count(*) AS orders FROM action
+WHERE action_type = 6 AND day = '2024-03-14' AND rec_type = 2 GROUP BY item_position
+"""
+
+
+def orders_by_item(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Smart orders of the report day per item: ``(item_id, orders)``."""
+    return A.count_by(A.smart_orders(_action(spark, tables_dir), D.report_day(run_date)),
+                      "item_id", "item_id", "orders")
+
+
+ORDERS_BY_ITEM_SQL = """
+SELECT item_id, count(*) AS orders FROM action
+WHERE action_type = 6 AND day = '2024-03-14' AND rec_type <> 2 GROUP BY item_id
+"""
+
+
+def shape_daily_orders(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The daily report rows as the JSON documents saved to the report collection:
+    ``(area_code, doc)`` with ``doc = {"area_code", "order_sum", "date"}`` (NULL fields left out)."""
+    rows = daily_order_report(spark, tables_dir, run_date)
+    doc = F.to_json(F.struct("area_code", "order_sum", D.day_text("date").alias("date")))
+    return rows.select("area_code", doc.alias("doc"))
+
+
+SHAPE_DAILY_ORDERS_SQL = """
+SELECT item_position AS area_code,
+  '{' || CASE WHEN item_position IS NOT NULL THEN '"area_code":' || to_json(item_position)::VARCHAR || ',' ELSE '' END
+  || '"order_sum":' || CAST(count(*) AS VARCHAR) || ',"date":"2024-03-14"}' AS doc
+FROM action WHERE action_type = 6 AND day = '2024-03-14' AND rec_type = 2 GROUP BY item_position
+"""
+
+
+def counts_to_document(spark: SparkSession, tables_dir: str, null_label: str = "__null__") -> DataFrame:
+    """Plain orders per position over all load days folded into one JSON document ``doc``."""
+    counts = A.count_by(_action(spark, tables_dir).where(
+        (F.col("action_type") == A.ORDER) & (F.col("rec_type") == A.PLAIN)), "item_position", "k", "n")
+    return counts.agg(A.counts_document(counts, "k", "n", null_label).alias("doc"))
+
+
+COUNTS_TO_DOCUMENT_SQL = """
+WITH c AS (
+  SELECT coalesce(item_position, '__null__') AS k, count(*) AS v
+  FROM action WHERE action_type = 6 AND rec_type = 2 GROUP BY item_position)
+SELECT '{' || coalesce(string_agg(to_json(k)::VARCHAR || ':' || v::VARCHAR, ',' ORDER BY k), '') || '}' AS doc
+FROM c
+"""

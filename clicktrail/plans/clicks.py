@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.operators import clicks as C
-from clicktrail.sources.documents import write_documents
+from clicktrail.sources import schemas
+from clicktrail.sources.documents import read_documents, split_misfits, write_documents
 from clicktrail.sources.tables import read_table
 from clicktrail.sources.text import read_text_lines, write_text_lines
 from clicktrail.sources.workspace import fresh_dir
@@ -223,3 +224,51 @@ def scan_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SCAN_TEXT_LINES_SQL = r"SELECT regexp_replace(line, '\r\z', '') AS line FROM click_lines"
 
+
+
+def parse_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid click line split into ``(item_id, uid)``; repeats stay."""
+    return _clicks(spark, tables_dir).select("item_id", "uid")
+
+
+PARSE_PAIRS_SQL = f"WITH {CLICKS_CTE} SELECT item_id, uid FROM clicks"
+
+
+def shape_top_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every item's audience shaped as the top-items document ``{category, item_id,
+    watch_duration}``, as JSON text keyed by item."""
+    users = _users(spark, tables_dir)
+    doc = F.to_json(F.struct(F.lit(1).alias("category"), "item_id", F.col("users").alias("watch_duration")))
+    return users.select("item_id", doc.alias("doc"))
+
+
+SHAPE_TOP_ITEM_SQL = f"""
+WITH {CLICKS_CTE}
+SELECT item_id, '{{"category":1,"item_id":' || to_json(item_id)::VARCHAR || ',"watch_duration":'
+       || CAST(users AS VARCHAR) || '}}' AS doc FROM users
+"""
+
+
+def sink_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-item document appended to a fresh JSON-lines collection and read back from it."""
+    path = fresh_dir(spark, "top-items-collection")
+    write_documents(top_item_report(spark, tables_dir), path, mode="append")
+    fitting, _ = split_misfits(read_documents(spark, path, schemas.TOP_ITEM_DOCUMENT))
+    return fitting
+
+
+SINK_DOCUMENTS_SQL = TOP_ITEM_REPORT_SQL
+
+
+def sink_text_report(spark: SparkSession, tables_dir: str, k: int = 2) -> DataFrame:
+    """The top-``k`` report lines written as a text file and read back, one row per line."""
+    path = fresh_dir(spark, "top-items-report")
+    write_text_lines(top_items_text_report(spark, tables_dir, k).orderBy("rank"), path, single_file=True)
+    return read_text_lines(spark, path)
+
+
+SINK_TEXT_REPORT_SQL = f"""
+WITH {CLICKS_CTE}
+SELECT 'key:' || item_id || ',values:' || CAST(users AS VARCHAR) AS line
+FROM users ORDER BY users DESC, item_id LIMIT 2
+"""

@@ -86,6 +86,13 @@ ROSTER_MEMBER_TEXT = T.StructType([
     T.StructField("score", T.StringType()),
 ])
 
+# A document of the top-items collection.
+TOP_ITEM_DOCUMENT = T.StructType([
+    T.StructField("category", T.IntegerType()),
+    T.StructField("item_id", T.StringType()),
+    T.StructField("watch_duration", T.LongType()),
+])
+
 TABLES = {
     "action": ACTION,
     "click_lines": CLICK_LINES,
