@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.functions.tokens import first_pieces, first_token
-from clicktrail.sources.workspace import ensure_checkpoint_dir
+from clicktrail.operators.ranking import sequential_rank
 
 
 def with_click_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -61,40 +61,10 @@ def rank_by_count(counts: DataFrame, count_col: str = "users", key_col: str = "i
                   ascending: bool = False) -> DataFrame:
     """Every row with a unique, dense 1-based ``rank`` by count (descending) then key.
 
-    A window without partition keys would move every row into one task, so the rank is built
-    from a distributed sort instead: rows are range-partitioned and sorted, numbered in sort
-    order within each partition (``monotonically_increasing_id``), materialized once with a
-    reliable checkpoint so both uses below see the same partitions, and shifted by the row
-    counts of the partitions before them. ``key_col`` must be unique for ranks to be stable.
+    Built on a distributed sort (:func:`clicktrail.operators.ranking.sequential_rank`), never a
+    single-partition window. ``key_col`` must be unique for ranks to be stable.
     """
-    order = _rank_order(count_col, key_col, ascending)
-    ensure_checkpoint_dir(counts.sparkSession)
-    tagged = (
-        counts.orderBy(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-        .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
-    )
-    offsets = (
-        tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select("_pid", "_offset")
-    )
-    # One row per partition of the sort: bounded by the partition count, so broadcasting is safe.
-    local_index = F.col("_mid") - F.shiftleft(F.col("_pid"), 33)
-    return (
-        tagged.join(F.broadcast(offsets), "_pid")
-        .select(
-            (local_index + F.col("_offset") + 1).cast(T.LongType()).alias("rank"),
-            *counts.columns,
-        )
-    )
+    return sequential_rank(counts, _rank_order(count_col, key_col, ascending))
 
 
 def top_k(counts: DataFrame, k: int = 2, count_col: str = "users", key_col: str = "item_id",
