@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.operators import clicks as C
+from clicktrail.operators.similarity import similar_items as rank_similar
 from clicktrail.sources import schemas
 from clicktrail.sources.documents import read_documents, split_misfits, write_documents
 from clicktrail.sources.tables import read_table
@@ -272,3 +273,21 @@ WITH {CLICKS_CTE}
 SELECT 'key:' || item_id || ',values:' || CAST(users AS VARCHAR) AS line
 FROM users ORDER BY users DESC, item_id LIMIT 2
 """
+
+
+def similar_items(spark: SparkSession, tables_dir: str, k: int = 5, busy_items: int = 100) -> DataFrame:
+    """For each item, the ``k`` items whose click audiences overlap most (cosine of audiences)."""
+    return rank_similar(C.distinct_pairs(_clicks(spark, tables_dir)), k, busy_items)
+
+
+SIMILAR_ITEMS_SQL = f"""
+WITH {CLICKS_CTE},
+p AS (SELECT DISTINCT item_id, uid FROM clicks),
+n AS (SELECT item_id, count(*) AS n FROM p GROUP BY item_id),
+c AS (SELECT x.item_id AS a, y.item_id AS b, count(*) AS common
+      FROM p x JOIN p y ON x.uid = y.uid AND x.item_id <> y.item_id GROUP BY 1, 2),
+s AS (SELECT a, b, common, common / sqrt(na.n * nb.n) AS similarity
+      FROM c JOIN n na ON na.item_id = a JOIN n nb ON nb.item_id = b),
+r AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, common DESC, b) AS rank FROM s)
+SELECT a AS item_id, CAST(rank AS INTEGER) AS rank, b AS other_item_id, common, similarity FROM r WHERE rank <= 5
+"""
