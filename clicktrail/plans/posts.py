@@ -186,7 +186,7 @@ SELECT group_id, count(*) AS posts, count(DISTINCT uid) AS posters,
 FROM posts WHERE group_id IS NOT NULL GROUP BY group_id
 """
 
-# The reference example of values appended to the author list.
+# Example values appended to the author list by default.
 APPENDED_VALUES = ("make", "jack", "howk")
 
 

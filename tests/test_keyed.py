@@ -38,7 +38,7 @@ def snapshot_dict(df):
     return {r.key: (r.kind, r.value, r.length, r.head) for r in df.collect()}
 
 
-def test_reference_commands(spark):
+def test_set_and_push_commands(spark):
     rows = [(1, "SET", "runoobkey", "www.runoob.com"), (2, "lpush", "site-list", "Runoob"),
             (3, "LPUSH", "site-list", "Google"), (4, "Lpush", "site-list", "Taobao")]
     df = log(spark, rows)

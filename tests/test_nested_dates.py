@@ -12,7 +12,7 @@ from clicktrail.functions import dates as D
 from clicktrail.operators import nested as N
 from clicktrail.sources.schemas import PUPILS
 
-# The reference's example roster, plus made-up variants.
+# A made-up Chinese-language roster, plus made-up variants.
 ROSTER = '{"class":"二年级","total":2,"members":[{"name":"李小红","age":18,"score":95},{"name":"王尼玛","age":28,"score":85}]}'
 ROSTERS = [
     (1, ROSTER),
