@@ -25,9 +25,13 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_day(day: Column | str) -> Column:
-    """DATE of a ``yyyy-MM-dd`` text naming a real date; NULL for any other text."""
+    """DATE of a ``yyyy-MM-dd`` text naming a real date; NULL for any other text.
+
+    The strict pattern check comes first, so the cheap text-to-date cast (which alone would also
+    take forms such as ``2024-3-5`` or a trailing time) only sees exact ``yyyy-MM-dd`` text.
+    """
     day = _col(day)
-    return F.when(day.rlike(DAY_REGEX), F.try_to_date(day, DAY_PATTERN))
+    return F.when(day.rlike(DAY_REGEX), day.try_cast("date"))
 
 
 def is_valid_day(day: Column | str) -> Column:

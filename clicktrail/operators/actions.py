@@ -215,9 +215,21 @@ def invalid_reason(action: DataFrame) -> Column:
     return reason
 
 
+def is_valid_action() -> Column:
+    """A raw action row is valid: ids, position, type and time present, type 1..6, real day.
+
+    Written as a plain conjunction so the NOT NULL parts reach the Parquet scan.
+    """
+    present = [F.col(c).isNotNull() for c in ("uid", "item_id", "item_position", "action_type", "action_ts")]
+    cond = present[0]
+    for c in present[1:]:
+        cond = cond & c
+    return cond & F.col("action_type").between(1, 6) & is_valid_day("day")
+
+
 def clean_actions(action: DataFrame) -> DataFrame:
     """Each distinct valid action row once (all seven columns; NULLs compare equal)."""
-    return action.where(invalid_reason(action).isNull()).distinct()
+    return action.where(is_valid_action()).distinct()
 
 
 def cross_labels(left: DataFrame, right: DataFrame, left_col: str, right_col: str,

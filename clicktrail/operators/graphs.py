@@ -1,8 +1,9 @@
 """Iterative graph computations over edge lists held as DataFrames.
 
-Both algorithms run a bounded number of shuffle rounds and cut the lineage with reliable
-checkpoints in the shared checkpoint folder, so a lost executor recomputes at most one block of
-rounds and the plans stay small.
+Both algorithms run a bounded number of shuffle rounds and cut the lineage by writing each
+round's table to the shared folder, so a lost executor recomputes at most one block of rounds,
+the plans stay small, and each round is computed once. A round's table is deleted once the next
+one is written.
 
 * :func:`connected_components` uses the large-star / small-star algorithm (Kiveris et al.,
   "Connected Components in MapReduce and Beyond", SoCC 2014). Each round is a few aggregations
@@ -21,60 +22,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.sources.workspace import ensure_checkpoint_dir
+from clicktrail.sources.workspace import discard, materialize
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge, without self loops or repeats: ``(src, dst)``."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
-                                                               F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
+def _oriented(edges: DataFrame) -> DataFrame:
+    """Each undirected edge once as ``(src, dst)`` with ``src > dst``; self loops dropped."""
+    return (
+        edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+    )
+
+
+def _smallest_below(e: DataFrame) -> DataFrame:
+    """``(node, m)``: each node with a smaller neighbour, and its smallest neighbour."""
+    return e.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m"))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every strictly larger neighbour of each node to the smallest node around it."""
-    mins = e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    """Connect every strictly larger neighbour ``v`` of each node ``u`` to the smallest node
+    around ``u`` (``u`` itself when it has no smaller neighbour)."""
+    mins = _smallest_below(e)
     return (
-        e.where(F.col("dst") > F.col("src")).join(mins, "src")
-        .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+        e.join(mins, e["dst"] == mins["node"], "left")
+        .select(F.col("src"), F.coalesce(F.col("m"), F.col("dst")).alias("dst"))
+        .distinct()
     )
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect each node and its smaller neighbours to the smallest of them."""
-    down = e.where(F.col("dst") < F.col("src"))
-    mins = down.groupBy("src").agg(F.min("dst").alias("m"))
-    moved = down.join(mins, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    own = mins.select("src", F.col("m").alias("dst"))
-    return moved.unionByName(own)
+    mins = _smallest_below(e)
+    moved = (
+        e.join(mins, e["src"] == mins["node"])
+        .where(F.col("dst") != F.col("m"))
+        .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    )
+    own = mins.select(F.col("node").alias("src"), F.col("m").alias("dst"))
+    return moved.unionByName(own).distinct()
+
+
+def _is_star_forest(e: DataFrame) -> bool:
+    """Converged: every node points to exactly one node, and that node points nowhere."""
+    if e.groupBy("src").count().where(F.col("count") > 1).limit(1).count():
+        return False
+    roots_pointing = e.join(e.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+    return roots_pointing.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(node, component)``: every node of ``edges (src, dst)`` with the smallest node it is
-    connected to. Node ids must be comparable; isolated nodes do not appear."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = _undirected(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        ls = _undirected(_large_star(e))
-        ss = _undirected(_small_star(ls)).checkpoint(eager=True)
-        changed = (
-            ss.join(e, ["src", "dst"], "left_anti").limit(1).count()
-            + e.join(ss, ["src", "dst"], "left_anti").limit(1).count()
-        )
-        e = ss
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    # At convergence every component is a star around its smallest node.
-    return e.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.col("src")).alias("component"))
+    connected to. Node ids must be comparable; isolated nodes do not appear.
+
+    Edges are kept oriented from the larger to the smaller node. Rounds alternate large-star
+    and small-star until the edges form stars around each component's smallest node.
+    """
+    spark = edges.sparkSession
+    e, path = materialize(_oriented(edges), "components-round")
+    rounds = 0
+    while not _is_star_forest(e):
+        if rounds >= max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        e, new_path = materialize(_small_star(_large_star(e)), "components-round")
+        discard(spark, path)
+        path = new_path
+        rounds += 1
+    nodes = e.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    roots = e.select(F.col("dst").alias("node")).distinct().withColumn("component", F.col("node"))
+    return nodes.unionByName(roots)
 
 
 BROADCAST_NODES = 2_000_000
 
 
-def stationary_rank(shares: DataFrame, damping: float = 0.85, rel_tol: float = 1e-4,
+def stationary_rank(shares: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
                     block: int = 10, max_iter: int = 5000,
                     broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
     """``(node, rank)`` of the random walk given by ``shares (src, dst, share)``.
@@ -82,22 +103,20 @@ def stationary_rank(shares: DataFrame, damping: float = 0.85, rel_tol: float = 1
     ``rank`` is the unique vector summing to 1 with
     ``rank(b) = (1 - d) / M + d * (sum_a rank(a) * share(a, b) + dangling mass / M)``.
 
-    Iterates in blocks of ``block`` steps between checkpoints. The linear map contracts by ``d``
-    in L1, so after a block whose L1 change is ``D`` the remaining error is at most
-    ``D * d^block / (1 - d^block)``; iteration stops once that is below ``rel_tol / M``, the
-    smallest possible value times ``rel_tol``, which bounds every node's relative error.
+    Iterates in blocks of ``block`` steps between written tables. Every eigenvalue of the
+    iteration's linear map has modulus at most ``d``, so once the error decays geometrically a
+    node whose value moved by a relative ``D`` over the last block has at most about
+    ``D * d^block / (1 - d^block)`` relative error left; iteration stops when that estimate is
+    below ``rel_tol`` for every node (default 1e-5, far inside a 0.1% requirement).
     The per-node vector is broadcast to the edge scan only when the counted node number is at
     most ``broadcast_nodes``; otherwise both sides are shuffled by node.
     """
     spark = shares.sparkSession
-    ensure_checkpoint_dir(spark)
-    shares = shares.select("src", "dst", "share").checkpoint(eager=True)
-    nodes = (
+    shares, shares_path = materialize(shares.select("src", "dst", "share"), "rank-shares")
+    nodes, nodes_path = materialize(
         shares.select(F.col("src").alias("node"))
         .unionByName(shares.select(F.col("dst").alias("node")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
+        .distinct(), "rank-nodes")
     m = nodes.count()
     if m == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
@@ -110,8 +129,8 @@ def stationary_rank(shares: DataFrame, damping: float = 0.85, rel_tol: float = 1
     factor = damping ** block / (1 - damping ** block)
     # Only nodes with incoming shares change; every other node stays at ``base``, so ``x`` holds
     # just the former and each step is one aggregation over the edges.
-    x = shares.select(F.col("dst").alias("node")).distinct().withColumn("x", F.lit(base))
-    x = x.checkpoint(eager=True)
+    x, x_path = materialize(
+        shares.select(F.col("dst").alias("node")).distinct().withColumn("x", F.lit(base)), "rank-x")
     done = 0
     while True:
         prev = x
@@ -122,11 +141,13 @@ def stationary_rank(shares: DataFrame, damping: float = 0.85, rel_tol: float = 1
                 .agg((F.lit(base) + F.lit(damping)
                       * F.sum(F.coalesce(F.col("x"), F.lit(base)) * F.col("share"))).alias("x"))
             )
-        x = x.checkpoint(eager=True)
+        x, new_path = materialize(x, "rank-x")
         done += block
         change = x.join(maybe_broadcast(prev.withColumnRenamed("x", "_p")), "node").agg(
-            F.sum(F.abs(F.col("x") - F.col("_p")))).first()[0]
-        if change * factor <= rel_tol * base:
+            F.max(F.abs(F.col("x") - F.col("_p")) / F.col("x"))).first()[0]
+        discard(spark, x_path)
+        x_path = new_path
+        if change * factor <= rel_tol:
             break
         if done >= max_iter:
             raise RuntimeError(f"rank did not converge in {max_iter} iterations")

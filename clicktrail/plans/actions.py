@@ -218,12 +218,11 @@ def run_action_ingest(action: DataFrame, out_dir: str) -> DataFrame:
     * ``out_dir/repeats``: per day, how many exact repeats were removed.
     """
     spark = action.sparkSession
-    reason = A.invalid_reason(action)
-    tagged = action.withColumn("reason", reason)
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
+    valid = action.where(A.is_valid_action())
     with _dynamic_overwrite(spark):
         valid.distinct().write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/clean")
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    (action.where(~A.is_valid_action()).withColumn("reason", A.invalid_reason(action))
+     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
     (valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("n"))
      .groupBy("day").agg(F.sum(F.col("n") - 1).alias("repeats_removed"))
      .write.mode("overwrite").parquet(f"{out_dir}/repeats"))

@@ -11,7 +11,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -49,3 +49,23 @@ def output_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable output folder of ``job`` for input ``source``, so a rerun replaces its own output."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/clicktrail/out/{job}/{tag}"
+
+
+def materialize(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as a Parquet table in a fresh folder of the shared root and read it back.
+
+    This cuts the lineage (a lost executor recomputes from the table, not from the start) and,
+    unlike a reliable checkpoint of an unpersisted plan, computes ``df`` only once. Returns the
+    re-read DataFrame and the folder, which the caller may :func:`discard` once unused.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created with :func:`materialize` and no longer reads."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -290,15 +290,13 @@ def streaming_daily_order_counts(spark: SparkSession, tables_dir: str) -> DataFr
 def start_action_dedup(action: DataFrame, out_dir: str, available_now: bool = True) -> list[StreamingQuery]:
     """Stream valid actions into ``out_dir/clean`` partitioned by day, each distinct row once
     however late its repeat arrives; invalid rows go to ``out_dir/quarantine`` with a reason."""
-    reason = A.invalid_reason(action)
-    tagged = action.withColumn("reason", reason)
     clean = (
-        tagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates()
+        action.where(A.is_valid_action()).dropDuplicates()
         .writeStream.format("parquet").outputMode("append").partitionBy("day")
         .option("path", f"{out_dir}/clean")
     )
     quarantine = (
-        tagged.where(F.col("reason").isNotNull()).writeStream.format("parquet").outputMode("append")
+        action.where(~A.is_valid_action()).withColumn("reason", A.invalid_reason(action)).writeStream.format("parquet").outputMode("append")
         .option("path", f"{out_dir}/quarantine")
     )
     return [
