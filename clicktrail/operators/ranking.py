@@ -2,9 +2,9 @@
 
 A window with no partition key moves every row into one task. These helpers rank rows over the
 whole table with a distributed sort instead: rows are range-partitioned and sorted, numbered in
-sort order within each partition (``monotonically_increasing_id``), materialized once with a
-reliable checkpoint so every later use sees the same partitions, and shifted by the row counts of
-the partitions before them (a table with one row per partition).
+sort order within each partition (``monotonically_increasing_id``, whose upper bits carry the
+partition), written once to the shared folder so every later use reads the same numbers, and
+shifted by the row counts of the partitions before them (a table with one row per partition).
 """
 
 from __future__ import annotations
@@ -13,19 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktrail.sources.workspace import ensure_checkpoint_dir
+from clicktrail.sources.workspace import materialize
 
 
 def sequential_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """``df`` with ``rank_col`` = 1-based position in ``order`` (unique and dense when ``order``
     is a total order over the rows)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = (
-        df.orderBy(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-        .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
-    )
+    numbered, _ = materialize(
+        df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "sequential-rank")
+    tagged = numbered.withColumn("_pid", F.shiftright(F.col("_mid"), 33))
     offsets = (
         tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
         .withColumn(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktrail.sources.workspace import ensure_checkpoint_dir
+from clicktrail.sources.workspace import materialize
 
 DEFAULT_LG_K = 14  # 2^14 registers: about 0.8% relative standard error
 
@@ -71,9 +71,8 @@ def heavy_hitters(df: DataFrame, item: str, phi: float = 0.01, eps: float = 0.00
         df.select(F.col(item).alias("item"))
         .mapInPandas(_misra_gries(k), "item string, c long")
     )
-    ensure_checkpoint_dir(df.sparkSession)
-    # Materialize the small summaries once; the total and the candidates both read them.
-    summaries = summaries.checkpoint(eager=True)
+    # Write the small summaries once; the total and the candidates both read them.
+    summaries, _ = materialize(summaries, "heavy-hitter-summaries")
     total = summaries.where(F.col("item").isNull()).agg(F.sum("c")).scalar()
     return (
         summaries.where(F.col("item").isNotNull())
