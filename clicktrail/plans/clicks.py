@@ -291,3 +291,23 @@ s AS (SELECT a, b, common, common / sqrt(na.n * nb.n) AS similarity
 r AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, common DESC, b) AS rank FROM s)
 SELECT a AS item_id, CAST(rank AS INTEGER) AS rank, b AS other_item_id, common, similarity FROM r WHERE rank <= 5
 """
+
+# Items whose clicks clicks_of_items returns by default: the hot item and one id that is rare.
+DEFAULT_ITEMS = ("700000001", "701000000")
+
+
+def clicks_of_items(spark: SparkSession, tables_dir: str,
+                    items: Sequence[str] = DEFAULT_ITEMS) -> DataFrame:
+    """Valid clicks of a caller's list of items.
+
+    The local list is distributed as a DataFrame (``createDataFrame``) and semi-joined to the
+    parsed log; Spark broadcasts it when it is small and shuffles it otherwise.
+    """
+    wanted = C.values_frame(spark, items, "item_id").where(F.col("item_id").isNotNull()).distinct()
+    return _clicks(spark, tables_dir).join(wanted, "item_id", "left_semi").select("line_id", "item_id", "uid")
+
+
+CLICKS_OF_ITEMS_SQL = f"""
+WITH {CLICKS_CTE}
+SELECT line_id, item_id, uid FROM clicks WHERE item_id IN ('700000001', '701000000')
+"""
