@@ -11,7 +11,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _equals(col: str, value: Any) -> Column:
@@ -122,7 +121,3 @@ def upsert(collection: DataFrame, batch: DataFrame, batch_fields: list[str] = BA
 def null_id_rows(batch: DataFrame) -> DataFrame:
     """Batch rows that cannot be merged because ``_id`` is NULL."""
     return batch.where(F.col("_id").isNull())
-
-
-def to_long(col: str) -> Column:
-    return F.col(col).cast(T.LongType())
