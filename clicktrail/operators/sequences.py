@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktrail.functions.tokens import adjacent_joined, adjacent_structs, split_tokens
+from clicktrail.functions.tokens import adjacent_structs, split_tokens
+
+
+def _joined(left, right, joiner: str):
+    return F.concat(left, F.lit(joiner), right)
 
 
 def with_tokens(lines: DataFrame, delimiter: str, line_col: str = "line") -> DataFrame:
@@ -36,8 +40,9 @@ def adjacent_pairs(lines: DataFrame, delimiter: str = ";", joiner: str = ",",
                    line_col: str = "line", id_col: str = "line_id") -> DataFrame:
     """Every neighbour pair occurrence as ``(id_col, pos, pair)``; ``pair`` joins the two tokens."""
     tokens = lines.select(id_col, split_tokens(F.col(line_col), delimiter).alias("_t"))
-    return tokens.select(id_col, F.posexplode(adjacent_joined(F.col("_t"), joiner)).alias("pos", "pair")) \
-        .withColumn("pos", F.col("pos").cast(T.IntegerType()))
+    steps = tokens.select(id_col, F.posexplode(adjacent_structs(F.col("_t"))).alias("pos", "_s"))
+    return steps.select(id_col, F.col("pos").cast(T.IntegerType()),
+                        _joined(F.col("_s.left"), F.col("_s.right"), joiner).alias("pair"))
 
 
 def adjacent_pair_counts(lines: DataFrame, delimiter: str = ";", joiner: str = ",",
@@ -46,10 +51,12 @@ def adjacent_pair_counts(lines: DataFrame, delimiter: str = ";", joiner: str = "
 
     Pairs are grouped by their joined text, so ``('a,b', 'c')`` and ``('a', 'b,c')`` share a row.
     """
-    # The token array is projected once; the pair expression then reads it several times.
+    # The token array is projected once; neighbours are zipped without a lambda and joined after
+    # the explode, so the whole step stays in generated code.
     tokens = lines.select(split_tokens(F.col(line_col), delimiter).alias("_t"))
     return (
-        tokens.select(F.explode(adjacent_joined(F.col("_t"), joiner)).alias("pair"))
+        tokens.select(F.inline(adjacent_structs(F.col("_t"))))
+        .select(_joined(F.col("left"), F.col("right"), joiner).alias("pair"))
         .groupBy("pair").agg(F.count(F.lit(1)).alias("count"))
     )
 
