@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clicktrail.functions.tokens import adjacent_joined, first_pieces, first_token, split_tokens
+from clicktrail.operators.sequences import adjacent_pair_counts
 
 
 def java_split(line: str, d: str) -> list[str]:
@@ -58,3 +61,19 @@ def test_split_matches_java_model(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r[0] for r in df.select(split_tokens("line", ";")).collect()]
     assert got == [java_split(x, ";") for x in lines]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="ab;", max_size=10)), min_size=1, max_size=15),
+       st.integers(min_value=1, max_value=5))
+def test_pair_counts_sum_and_partition_independence(spark, lines, parts):
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_id long, line string")
+    got = {r.pair: r["count"] for r in adjacent_pair_counts(df.repartition(parts)).collect()}
+    want = Counter()
+    for x in lines:
+        if x is None:
+            continue
+        t = java_split(x, ";")
+        want.update(f"{a},{b}" for a, b in zip(t, t[1:]))
+    assert got == dict(want)
+    assert sum(got.values()) == sum(max(len(java_split(x, ";")) - 1, 0) for x in lines if x is not None)
