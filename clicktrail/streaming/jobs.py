@@ -47,8 +47,15 @@ def _await(queries: list[StreamingQuery]) -> None:
 
 
 def _upsert_sink(table: KeyedTable):
+    """``foreachBatch`` writer: upsert the batch's changed rows; the batch is read twice (its
+    keys and its rows), so it is persisted for the duration of the write."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                table.upsert(batch, batch_id)
+        finally:
+            batch.unpersist()
     return write
 
 
@@ -122,6 +129,15 @@ def start_top_item(lines: DataFrame, out_dir: str, available_now: bool = True) -
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            _write_top(spark, batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _write_top(spark, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         users.upsert(batch, batch_id)
         previous = top.read(spark, before=batch_id)
         candidates = batch.select("item_id", "users")
