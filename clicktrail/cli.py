@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     job("order-backfill", "the daily report for every load day, resumable") \
         .add_argument("--days-per-batch", type=int, default=7)
     job("action-ingest", "validate, deduplicate and partition the action table by day")
+    job("click-ingest", "parse the click log into clean and quarantined lines")
     j = job("top-item-report", "top item by distinct users from a text click log", tables=False)
     j.add_argument("--log", required=True, help="folder or glob of click log text files")
     j = job("pair-counts", "neighbour-pair counts of a text sequence log", tables=False)
@@ -75,6 +76,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
                                                    args.days_per_batch).count()}
     if args.job == "action-ingest":
         return {"rows": actions.run_action_ingest(read_table(spark, t, "action"), args.out).count()}
+    if args.job == "click-ingest":
+        return {"rows": clicks.run_click_log_ingest(read_table(spark, t, "click_lines"), args.out).count()}
     if args.job == "top-item-report":
         return {"document": [r.asDict() for r in clicks.run_top_item_report(spark, args.log, args.out).collect()]}
     if args.job == "pair-counts":

@@ -18,7 +18,7 @@ from clicktrail.sources import schemas
 from clicktrail.sources.documents import read_documents, split_misfits, write_documents
 from clicktrail.sources.tables import read_table
 from clicktrail.sources.text import read_text_lines, write_text_lines
-from clicktrail.sources.workspace import fresh_dir
+from clicktrail.sources.workspace import discard, fresh_dir, materialize
 
 # Valid click lines in DuckDB: the line with trailing ':' removed must still contain ':'.
 CLICKS_CTE = """
@@ -311,3 +311,14 @@ CLICKS_OF_ITEMS_SQL = f"""
 WITH {CLICKS_CTE}
 SELECT line_id, item_id, uid FROM clicks WHERE item_id IN ('700000001', '701000000')
 """
+
+
+def run_click_log_ingest(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse the click log once into ``out_dir/clean`` ``(line_id, item_id, uid)`` and
+    ``out_dir/rejects`` ``(line_id, line)``; a rerun replaces both. Returns the clean table."""
+    spark = lines.sparkSession
+    parsed, parsed_path = materialize(C.with_click_fields(lines), "click-ingest-parsed")
+    parsed.where("valid").select("line_id", "item_id", "uid").write.mode("overwrite").parquet(f"{out_dir}/clean")
+    parsed.where(~F.col("valid")).select("line_id", "line").write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    discard(spark, parsed_path)
+    return spark.read.parquet(f"{out_dir}/clean")

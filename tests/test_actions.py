@@ -93,3 +93,9 @@ def test_ingest_drops_repeats_and_quarantines(spark, out_dir):
                        "action_type outside 1..6", "uid is NULL"}
     repeats = {r.day: r.repeats_removed for r in spark.read.parquet(f"{out_dir}/repeats").collect()}
     assert repeats["2024-01-17"] == 1
+
+
+def test_ingest_rerun_replaces(spark, out_dir):
+    first = run_action_ingest(action(spark), out_dir).count()
+    assert run_action_ingest(action(spark), out_dir).count() == first
+    assert spark.read.parquet(f"{out_dir}/quarantine").count() == 2

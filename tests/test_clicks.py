@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from clicktrail.operators import clicks as C
-from clicktrail.plans.clicks import run_top_item_report
+from clicktrail.plans.clicks import run_click_log_ingest, run_top_item_report
 
 LOG = ["i1:u1", "i1:u1", "i1:u2", "i1:u3:extra", "i2:u1", "i2:u2", "i3:u1", "i3:u4", "i4:u9",
        "i5", "i5:", ":", ""]
@@ -77,3 +77,10 @@ def test_top_item_job_writes_document_report_and_rejects(spark, tmp_path):
     report = spark.read.text(f"{out}/report").collect()
     assert [r.value for r in report] == ["key:i1,values:3", "key:i2,values:2"]
     assert spark.read.parquet(f"{out}/rejects").count() == 4
+
+
+def test_click_ingest_job_replaces_on_rerun(spark, out_dir):
+    first = run_click_log_ingest(lines(spark), out_dir).count()
+    again = run_click_log_ingest(lines(spark), out_dir).count()
+    assert first == again == 9
+    assert spark.read.parquet(f"{out_dir}/rejects").count() == 4
