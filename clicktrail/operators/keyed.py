@@ -68,7 +68,7 @@ def rejected_writes(log: DataFrame) -> DataFrame:
         log.where(is_cmd("lpush"))
         .join(first_set, "key")
         .where(F.col("seq") > F.col("_first_set"))
-        .drop("_first_set")
+        .select(*log.columns)
     )
 
 

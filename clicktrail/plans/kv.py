@@ -49,6 +49,14 @@ def kv_rejected_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.rejected_writes(_log(spark, tables_dir))
 
 
+KV_REJECTED_WRITES_SQL = """
+SELECT w.seq, w.ts, w.cmd, w.key, w.value FROM kv_writes w
+JOIN (SELECT key, min(seq) AS first_set FROM kv_writes WHERE lower(cmd) = 'set' GROUP BY key) s
+  ON w.key = s.key
+WHERE lower(w.cmd) = 'lpush' AND w.seq > s.first_set
+"""
+
+
 def run_kv_snapshot(log: DataFrame, snapshot_root: str) -> tuple[str, DataFrame]:
     """Bring the snapshot table under ``snapshot_root`` up to date with ``log``.
 

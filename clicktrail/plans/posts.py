@@ -140,6 +140,11 @@ def increment_first_before(spark: SparkSession, tables_dir: str, author: str = "
     return before
 
 
+INCREMENT_FIRST_BEFORE_SQL = f"""
+SELECT {POST_COLUMNS} FROM posts WHERE _id = (SELECT min(_id) FROM posts WHERE author = 'fly')
+"""
+
+
 def delete_one(spark: SparkSession, tables_dir: str, likes: int = 200) -> DataFrame:
     """Posts without the first post whose ``likes`` equals ``likes``."""
     return Doc.delete_one(_posts(spark, tables_dir), "likes", likes)
