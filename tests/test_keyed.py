@@ -39,14 +39,14 @@ def snapshot_dict(df):
 
 
 def test_set_and_push_commands(spark):
-    rows = [(1, "SET", "runoobkey", "www.runoob.com"), (2, "lpush", "site-list", "Runoob"),
-            (3, "LPUSH", "site-list", "Google"), (4, "Lpush", "site-list", "Taobao")]
+    rows = [(1, "SET", "site:home", "example.org"), (2, "lpush", "sites", "alpha"),
+            (3, "LPUSH", "sites", "beta"), (4, "Lpush", "sites", "gamma")]
     df = log(spark, rows)
-    assert [tuple(r) for r in K.latest_set_values(df).collect()] == [("runoobkey", "www.runoob.com")]
+    assert [tuple(r) for r in K.latest_set_values(df).collect()] == [("site:home", "example.org")]
     recent = K.newest_pushes(df, 0, 2).orderBy("pos").collect()
-    assert [r.value for r in recent] == ["Taobao", "Google", "Runoob"]
-    again = log(spark, rows + [(5 + i, "LPUSH", "site-list", v) for i, v in enumerate(["Runoob", "Google", "Taobao"])])
-    assert [r.value for r in K.newest_pushes(again, 0, 2).orderBy("pos").collect()] == ["Taobao", "Google", "Runoob"]
+    assert [r.value for r in recent] == ["gamma", "beta", "alpha"]
+    again = log(spark, rows + [(5 + i, "LPUSH", "sites", v) for i, v in enumerate(["alpha", "beta", "gamma"])])
+    assert [r.value for r in K.newest_pushes(again, 0, 2).orderBy("pos").collect()] == ["gamma", "beta", "alpha"]
 
 
 def random_log(seed, n=300):
