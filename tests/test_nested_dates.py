@@ -13,7 +13,7 @@ from clicktrail.operators import nested as N
 from clicktrail.sources.schemas import PUPILS
 
 # A made-up Chinese-language roster, plus made-up variants.
-ROSTER = '{"class":"二年级","total":2,"members":[{"name":"李小红","age":18,"score":95},{"name":"王尼玛","age":28,"score":85}]}'
+ROSTER = '{"class":"二年级","total":2,"members":[{"name":"张小明","age":18,"score":95},{"name":"陈一帆","age":28,"score":85}]}'
 ROSTERS = [
     (1, ROSTER),
     (2, '{"class":"B","total":"3","members":[{"name":"x","age":"7"},{"name":null,"age":8,"score":1}]}'),
@@ -35,7 +35,7 @@ def test_flatten_and_mismatch(spark):
     parsed = N.parse_rosters(rosters(spark))
     members = N.flatten_members(parsed).orderBy("roster_id", "idx").collect()
     assert [(r.roster_id, r.idx, r.name, r.age, r.score) for r in members] == [
-        (1, 0, "李小红", "18", "95"), (1, 1, "王尼玛", "28", "85"),
+        (1, 0, "张小明", "18", "95"), (1, 1, "陈一帆", "28", "85"),
         (2, 0, "x", "7", None), (2, 1, None, "8", "1")]
     mism = {r.roster_id: (r.stated_total, r.member_count) for r in N.total_mismatches(parsed).collect()}
     assert mism == {2: ("3", 2), 4: (None, 0)}
