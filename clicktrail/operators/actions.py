@@ -248,3 +248,15 @@ def cross_labels(left: DataFrame, right: DataFrame, left_col: str, right_col: st
     return left.select(left_col, F.explode(codes).alias(right_col)).withColumn(
         "label", F.concat(F.col(left_col), F.lit(" "), F.col(right_col).cast("string"))
     )
+
+
+def click_through_by_position(action: DataFrame) -> DataFrame:
+    """Per ``(day, item_position)``: views, clicks and the click-through rate clicks / views
+    (NULL without views). Rows with NULL action type or position are skipped."""
+    return (
+        action.where(F.col("action_type").isin(1, 2) & F.col("item_position").isNotNull())
+        .groupBy("day", "item_position")
+        .agg(F.count_if(F.col("action_type") == 1).alias("views"),
+             F.count_if(F.col("action_type") == 2).alias("clicks"))
+        .withColumn("ctr", F.when(F.col("views") > 0, F.col("clicks") / F.col("views")))
+    )

@@ -517,3 +517,17 @@ WITH c AS (
 SELECT '{' || coalesce(string_agg(to_json(k)::VARCHAR || ':' || v::VARCHAR, ',' ORDER BY k), '') || '}' AS doc
 FROM c
 """
+
+
+def click_through_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load day and display position: views, clicks and click-through rate."""
+    return A.click_through_by_position(_action(spark, tables_dir))
+
+
+CLICK_THROUGH_BY_POSITION_SQL = """
+SELECT day, item_position, count(*) FILTER (WHERE action_type = 1) AS views,
+       count(*) FILTER (WHERE action_type = 2) AS clicks,
+       CASE WHEN count(*) FILTER (WHERE action_type = 1) > 0
+            THEN (count(*) FILTER (WHERE action_type = 2))::DOUBLE / count(*) FILTER (WHERE action_type = 1) END AS ctr
+FROM action WHERE action_type IN (1, 2) AND item_position IS NOT NULL GROUP BY day, item_position
+"""
