@@ -16,13 +16,11 @@ exact deduplication); for large logs configure the RocksDB state store provider.
 
 from __future__ import annotations
 
-import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clicktrail.operators import actions as A
 from clicktrail.operators import clicks as C
@@ -185,92 +183,90 @@ def streaming_adjacent_pair_counts(spark: SparkSession, tables_dir: str) -> Data
 
 # ---------------------------------------------------------------- key/value write log
 
-KV_STATE = T.StructType([
-    T.StructField("min_set_seq", T.LongType()),
-    T.StructField("set_seq", T.LongType()),
-    T.StructField("set_value", T.StringType()),
-    T.StructField("pushes", T.LongType()),
-    T.StructField("head_seqs", T.ArrayType(T.LongType())),
-    T.StructField("head_values", T.ArrayType(T.StringType())),
-])
-
-KV_OUT = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("length", T.LongType()),
-    T.StructField("head", T.ArrayType(T.StringType())),
-    T.StructField("rejected_seq", T.LongType()),
-])
-
-
-def _kv_updater(head_size: int):
-    """Per-key state function folding new writes into the key's state; ``seq`` decides order.
-
-    The final state of a key depends only on order-free facts: whether it saw a SET, the value of
-    its greatest-seq SET, its number of pushes and its ``head_size`` greatest-seq pushes. Pushes
-    arriving after a SET with a smaller seq are reported as rejected. The function is a closure
-    over plain values so it ships to the Python workers by value.
+def _kv_summary(writes: DataFrame) -> DataFrame:
+    """Order-free per-key facts of some writes: earliest SET seq, latest SET (seq and value),
+    number of pushes and the three newest pushes as ``array<struct<seq, value>>`` (newest first).
+
+    Computed with partial aggregation and a per-task top-3 limit, so a key with a large share of
+    the writes never gathers its rows in one place.
     """
-    columns = ["key", "kind", "value", "length", "head", "rejected_seq"]
-
-    def update(key, batches, state):
-        if state.exists:
-            min_set, set_seq, set_value, pushes, head_seqs, head_values = state.get
-            head = list(zip(head_seqs or [], head_values or []))
-        else:
-            min_set, set_seq, set_value, pushes, head = None, None, None, 0, []
-        rejected = []
-        for pdf in batches:
-            cmd = pdf["cmd"].str.lower()
-            sets = pdf[cmd == "set"]
-            if len(sets):
-                top = sets.loc[sets["seq"].idxmax()]
-                if set_seq is None or int(top["seq"]) > set_seq:
-                    set_seq, set_value = int(top["seq"]), top["value"]
-                low = int(sets["seq"].min())
-                min_set = low if min_set is None else min(min_set, low)
-            push = pdf[cmd == "lpush"]
-            if len(push):
-                pushes += len(push)
-                fresh = list(zip(push["seq"].astype("int64").tolist(), push["value"].tolist()))
-                head = sorted(head + fresh, key=lambda sv: -sv[0])[:head_size]
-                if min_set is not None:
-                    rejected.extend(int(x) for x in push["seq"] if x > min_set)
-        state.update((min_set, set_seq, set_value, pushes, [x for x, _ in head], [v for _, v in head]))
-        is_string = min_set is not None
-        rows = [{
-            "key": key[0],
-            "kind": "string" if is_string else "list",
-            "value": set_value if is_string else None,
-            "length": None if is_string else pushes,
-            "head": None if is_string else [v for _, v in head],
-            "rejected_seq": None,
-        }]
-        rows += [dict(key=key[0], kind=None, value=None, length=None, head=None, rejected_seq=x)
-                 for x in rejected]
-        yield pd.DataFrame(rows, columns=columns)
-
-    return update
+    is_set = K.is_cmd("set")
+    facts = writes.groupBy("key").agg(
+        F.min(F.when(is_set, F.col("seq"))).alias("min_set_seq"),
+        F.max(F.when(is_set, F.struct("seq", "value"))).alias("_last_set"),
+        F.count_if(K.is_cmd("lpush")).alias("pushes"),
+    )
+    heads = (
+        K.newest_pushes(writes, 0, K.HEAD_SIZE - 1)
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("seq", "value")), asc=False).alias("head_items"))
+    )
+    return facts.join(heads, "key", "left").select(
+        "key", "min_set_seq", F.col("_last_set.seq").alias("set_seq"),
+        F.col("_last_set.value").alias("set_value"), "pushes", "head_items")
+
+
+def _kv_merge(previous: DataFrame, summary: DataFrame) -> DataFrame:
+    """Combine stored per-key facts with those of new writes; every fact merges without order."""
+    p, n = previous.alias("p"), summary.alias("n")
+    empty = F.array().cast("array<struct<seq:bigint,value:string>>")
+    newer_set = F.col("p.set_seq").isNull() | (F.col("n.set_seq") > F.col("p.set_seq"))
+    return p.join(n, "key", "right").select(
+        "key",
+        F.least("p.min_set_seq", "n.min_set_seq").alias("min_set_seq"),
+        F.when(newer_set, F.col("n.set_seq")).otherwise(F.col("p.set_seq")).alias("set_seq"),
+        F.when(newer_set, F.col("n.set_value")).otherwise(F.col("p.set_value")).alias("set_value"),
+        (F.coalesce(F.col("p.pushes"), F.lit(0)) + F.col("n.pushes")).alias("pushes"),
+        F.slice(F.sort_array(F.concat(F.coalesce(F.col("p.head_items"), empty),
+                                      F.coalesce(F.col("n.head_items"), empty)), asc=False),
+                1, K.HEAD_SIZE).alias("head_items"),
+    )
+
+
+def _kv_view(state: DataFrame) -> DataFrame:
+    """Store state per key as ``(key, kind, value, length, head)``."""
+    is_string = F.col("min_set_seq").isNotNull()
+    return state.where(is_string | (F.col("pushes") > 0)).select(
+        "key",
+        F.when(is_string, F.lit("string")).otherwise(F.lit("list")).alias("kind"),
+        F.when(is_string, F.col("set_value")).alias("value"),
+        F.when(~is_string, F.col("pushes").cast(T.LongType())).alias("length"),
+        F.when(~is_string, F.transform("head_items", lambda e: e["value"])).alias("head"),
+    )
 
 
 def start_kv_snapshot(writes: DataFrame, out_dir: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Keep the store snapshot in ``out_dir/snapshot`` current; rejected pushes are appended to
-    ``out_dir/rejects`` as ``(key, seq)``."""
+    """Keep the store snapshot current in ``out_dir/snapshot``; rejected pushes are written to
+    ``out_dir/rejects`` as ``(key, seq)``.
+
+    The seq order of writes, not their arrival, decides the result: the snapshot depends only on
+    facts that merge in any order (see :func:`_kv_summary`). Each micro-batch is summarized in the
+    JVM, merged with the stored facts of its keys and upserted as a version named by the batch id,
+    so a replayed batch rewrites the same version. A push is reported as rejected when a SET with
+    a smaller seq is known for its key once its batch is applied.
+    """
     table = KeyedTable(f"{out_dir}/snapshot", ["key"])
-    rejects_path = f"{out_dir}/rejects"
-    per_key = writes.select("key", "seq", "cmd", "value").groupBy("key").applyInPandasWithState(
-        _kv_updater(K.HEAD_SIZE), KV_OUT, KV_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        table.upsert(batch.where(F.col("rejected_seq").isNull()).drop("rejected_seq"), batch_id)
-        (batch.where(F.col("rejected_seq").isNotNull())
-         .select("key", F.col("rejected_seq").alias("seq"))
-         .write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id:012d}"))
-        batch.unpersist()
-
-    q = per_key.writeStream.outputMode("update").foreachBatch(write)
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            previous = table.read(spark, before=batch_id)
+            summary = _kv_summary(batch)
+            merged = summary if previous is None else _kv_merge(
+                previous.select(*summary.columns), summary)
+            merged = merged.persist()
+            table.upsert(merged.join(_kv_view(merged), "key", "left"), batch_id)
+            (batch.where(K.is_cmd("lpush")).join(merged.select("key", "min_set_seq"), "key")
+             .where(F.col("seq") > F.col("min_set_seq")).select("key", "seq")
+             .write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id:012d}"))
+            merged.unpersist()
+        finally:
+            batch.unpersist()
+
+    q = writes.select("seq", "cmd", "key", "value").writeStream.foreachBatch(write)
     return [run_available(q, _ck(out_dir, "snapshot"), available_now)]
 
 
@@ -278,7 +274,10 @@ def streaming_kv_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The key/value store snapshot kept current over the streamed write log."""
     out = fresh_dir(spark, "stream-kv")
     _await(start_kv_snapshot(stream_table(spark, tables_dir, "kv_writes"), out))
-    return KeyedTable(f"{out}/snapshot", ["key"]).read(spark)
+    result = KeyedTable(f"{out}/snapshot", ["key"]).read(spark)
+    if result is None:
+        return spark.createDataFrame([], "key string, kind string, value string, length bigint, head array<string>")
+    return result.where(F.col("kind").isNotNull()).select("key", "kind", "value", "length", "head")
 
 
 # ---------------------------------------------------------------- action table
