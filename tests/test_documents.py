@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from clicktrail.operators import documents as Doc
 from clicktrail.sources import schemas
 from clicktrail.sources.documents import read_documents, split_misfits, write_documents
@@ -86,3 +89,47 @@ def test_json_lines_round_trip_and_misfits(spark, tmp_path):
     fitting, misfits = split_misfits(read_documents(spark, path, schemas.POSTS))
     assert sorted(map(tuple, fitting.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
     assert misfits.count() == 2
+
+
+def _model_upsert(posts_rows, batch_rows):
+    """Direct model: per non-NULL batch _id, the greatest version by (updated_at, author, likes,
+    uid, group_id, tags, extra) with NULL lowest; merged onto the posts by _id."""
+    def key(row):
+        _, author, likes, uid, group_id, tags, extra, updated_at = row
+        def k(v):
+            return (0,) if v is None else (1, v)
+        return (k(updated_at), k(author), k(likes), k(uid), k(group_id),
+                k(tuple(tags) if tags is not None else None),
+                k(tuple(k(x) for x in extra) if extra is not None else None))
+    best = {}
+    for row in batch_rows:
+        if row[0] is None:
+            continue
+        if row[0] not in best or key(row) > key(best[row[0]]):
+            best[row[0]] = row
+    out = {}
+    for p in posts_rows:
+        out[p[0]] = (p[0], p[1], p[2], p[3], p[4], p[5], p[6], None, None, None)
+    for _id, b in best.items():
+        title, created = (out[_id][5], out[_id][6]) if _id in out else (None, None)
+        out[_id] = (_id, b[1], b[2], b[3], b[4], title, created, b[5], b[6], b[7])
+    return out
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(
+    st.one_of(st.none(), st.integers(1, 6)),
+    st.one_of(st.none(), st.sampled_from(["fly", "bee"])),
+    st.one_of(st.none(), st.integers(0, 2)),
+    st.one_of(st.none(), st.sampled_from([[], ["a"], ["a", "b"], ["B"]])),
+    st.one_of(st.none(), st.tuples(st.sampled_from(["en", "fr"]), st.one_of(st.none(), st.booleans()))),
+    st.one_of(st.none(), st.sampled_from([dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)])),
+), max_size=12))
+def test_upsert_matches_model(spark, versions):
+    batch_rows = [(i, a, lk, None, None, tags, extra, ts) for i, a, lk, tags, extra, ts in versions]
+    batch = spark.createDataFrame(batch_rows, schemas.POST_BATCH)
+    got = {r._id: (r._id, r.author, r.likes, r.uid, r.group_id, r.title, r.created_at, r.tags,
+                   tuple(r.extra) if r.extra is not None else None, r.updated_at)
+           for r in Doc.upsert(posts(spark), batch).collect()}
+    want = _model_upsert(POSTS, batch_rows)
+    assert got == want
