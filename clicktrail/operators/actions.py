@@ -49,14 +49,18 @@ def count_by(rows: DataFrame, key: str, key_alias: str, count_alias: str,
     return out
 
 
-def counts_document(counts: DataFrame, key: str, count: str, null_label: str = "__null__") -> Column:
-    """Aggregate expression folding ``(key, count)`` rows into one JSON object text.
+def counts_document(counts: DataFrame, key: str, count: str, null_label: str = "__null__") -> DataFrame:
+    """One row ``doc``: ``(key, count)`` rows folded into one JSON object text.
 
-    Members are sorted by name (code-point order); a NULL name becomes ``null_label``. All rows
-    meet in one aggregation buffer, so use it for small key sets such as display positions.
+    Members are sorted by name (code-point order); a NULL name becomes ``null_label``, and counts
+    are summed per name first, so a stored name equal to the label merges with it instead of
+    failing. All names meet in one aggregation buffer, so use it for small key sets such as
+    display positions. No rows give ``{}``.
     """
-    entry = F.struct(F.coalesce(F.col(key), F.lit(null_label)).alias("k"), F.col(count).alias("v"))
-    return F.to_json(F.map_from_entries(F.array_sort(F.collect_list(entry))))
+    named = counts.groupBy(F.coalesce(F.col(key), F.lit(null_label)).alias("k")) \
+        .agg(F.sum(count).alias("v"))
+    entries = F.array_sort(F.collect_list(F.struct("k", "v")))
+    return named.agg(F.to_json(F.map_from_entries(entries)).alias("doc"))
 
 
 def plain_order_counts_by_day(action: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def daily_order_summary_document(spark: SparkSession, tables_dir: str,
     day = D.report_day(run_date)
     counts = A.count_by(A.plain_orders(_action(spark, tables_dir), day),
                         "item_position", "area_code", "order_sum")
-    return counts.agg(A.counts_document(counts, "area_code", "order_sum", null_label).alias("doc")) \
+    return A.counts_document(counts, "area_code", "order_sum", null_label) \
         .select(F.lit(day.isoformat()).cast(T.DateType()).alias("date"), "doc")
 
 
@@ -125,7 +125,7 @@ def run_daily_order_report(action: DataFrame, run_date: str | dt.date, out_dir:
         plain.write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/report")
         smart.write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/smart_by_item")
     saved = spark.read.parquet(f"{out_dir}/report").where(F.col("date") == F.lit(day))
-    summary = saved.agg(A.counts_document(saved, "area_code", "order_sum", null_label).alias("doc")) \
+    summary = A.counts_document(saved, "area_code", "order_sum", null_label) \
         .select(F.lit(day).alias("date"), "doc")
     write_documents(summary, f"{out_dir}/summary", mode="append")
     return saved.select("area_code", "order_sum", "date")
@@ -507,7 +507,7 @@ def counts_to_document(spark: SparkSession, tables_dir: str, null_label: str = "
     """Plain orders per position over all load days folded into one JSON document ``doc``."""
     counts = A.count_by(_action(spark, tables_dir).where(
         (F.col("action_type") == A.ORDER) & (F.col("rec_type") == A.PLAIN)), "item_position", "k", "n")
-    return counts.agg(A.counts_document(counts, "k", "n", null_label).alias("doc"))
+    return A.counts_document(counts, "k", "n", null_label)
 
 
 COUNTS_TO_DOCUMENT_SQL = """

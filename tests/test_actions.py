@@ -47,10 +47,12 @@ def test_branches(spark):
 
 def test_summary_document(spark):
     counts = A.count_by(A.plain_orders(action(spark), "2024-01-17"), "item_position", "k", "n")
-    doc = counts.agg(A.counts_document(counts, "k", "n")).first()[0]
+    doc = A.counts_document(counts, "k", "n").first()[0]
     assert doc == '{"__null__":1,"p1":2,"p2":1}'
     empty = counts.where("false")
-    assert empty.agg(A.counts_document(empty, "k", "n")).first()[0] == "{}"
+    assert A.counts_document(empty, "k", "n").first()[0] == "{}"
+    clash = spark.createDataFrame([(None, 1), ("__null__", 2), ('q"\\', 1)], "k string, n long")
+    assert A.counts_document(clash, "k", "n").first()[0] == '{"__null__":3,"q\\"\\\\":1}'
 
 
 def test_daily_job_replaces_its_day_and_keeps_it_on_empty_rerun(spark, out_dir):
