@@ -107,13 +107,13 @@ def stationary_rank(shares: DataFrame, damping: float = 0.85, rel_tol: float = 1
     iteration's linear map has modulus at most ``d``, so once the error decays geometrically a
     node whose value moved by a relative ``D`` over the last block has at most about
     ``D * d^block / (1 - d^block)`` relative error left; iteration stops when that estimate is
-    below ``rel_tol`` for every node (default 1e-5, far inside a 0.1% requirement).
+    below ``rel_tol`` for every node (default 1e-5, well inside a 0.1% tolerance).
     The per-node vector is broadcast to the edge scan only when the counted node number is at
     most ``broadcast_nodes``; otherwise both sides are shuffled by node.
     """
     spark = shares.sparkSession
     shares, shares_path = materialize(shares.select("src", "dst", "share"), "rank-shares")
-    nodes, nodes_path = materialize(
+    nodes, _ = materialize(
         shares.select(F.col("src").alias("node"))
         .unionByName(shares.select(F.col("dst").alias("node")))
         .distinct(), "rank-nodes")
@@ -151,6 +151,7 @@ def stationary_rank(shares: DataFrame, damping: float = 0.85, rel_tol: float = 1
             break
         if done >= max_iter:
             raise RuntimeError(f"rank did not converge in {max_iter} iterations")
+    discard(spark, shares_path)
     x = nodes.join(x, "node", "left").select("node", F.coalesce(F.col("x"), F.lit(base)).alias("x"))
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))
