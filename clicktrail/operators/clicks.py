@@ -85,8 +85,11 @@ def top_k(counts: DataFrame, k: int = 2, count_col: str = "users", key_col: str
 
 
 def top_item_document(user_counts: DataFrame, category: int = 1) -> DataFrame:
-    """The item with most distinct users shaped as ``(category, item_id, watch_duration)``."""
-    best = top_k(user_counts, 1)
+    """The item with most distinct users shaped as ``(category, item_id, watch_duration)``.
+
+    A single ordered row needs no rank: the plan is one ``TakeOrderedAndProject``.
+    """
+    best = user_counts.orderBy(*_rank_order("users", "item_id", False)).limit(1)
     return best.select(
         F.lit(category).cast(T.IntegerType()).alias("category"),
         "item_id",
