@@ -44,6 +44,44 @@ WHERE first_set IS NOT NULL OR pushes > 0
 """
 
 
+def kv_snapshot_at(spark: SparkSession, tables_dir: str, as_of_seq: int | None = None) -> DataFrame:
+    """The store's state per key as it stood after write ``as_of_seq`` (point-in-time replay).
+
+    Only writes with ``seq <= as_of_seq`` are replayed; the bound is a literal, so it reaches the
+    Parquet scan and row groups wholly past it are skipped. Without a bound, the middle of the
+    log's ``seq`` range is used (one scalar aggregate over the ``seq`` column). The result carries
+    the bound as ``as_of_seq``.
+    """
+    log = _log(spark, tables_dir)
+    if as_of_seq is None:
+        low, high = log.agg(F.min("seq"), F.max("seq")).first()
+        if low is None:
+            return K.snapshot(log).withColumn("as_of_seq", F.lit(None).cast("bigint"))
+        as_of_seq = low + (high - low) // 2
+    return K.snapshot(log.where(F.col("seq") <= F.lit(as_of_seq))) \
+        .withColumn("as_of_seq", F.lit(as_of_seq).cast("bigint"))
+
+
+KV_SNAPSHOT_AT_SQL = """
+WITH b AS (SELECT min(seq) + (max(seq) - min(seq)) // 2 AS as_of_seq FROM kv_writes),
+w AS (SELECT kv_writes.* FROM kv_writes, b WHERE seq <= b.as_of_seq),
+s AS (
+  SELECT key, count(*) FILTER (WHERE lower(cmd) = 'lpush') AS pushes,
+         min(seq) FILTER (WHERE lower(cmd) = 'set') AS first_set,
+         arg_max(value, seq) FILTER (WHERE lower(cmd) = 'set') AS last_set
+  FROM w GROUP BY key),
+h AS (SELECT key, list(value ORDER BY seq DESC) AS vals FROM w WHERE lower(cmd) = 'lpush' GROUP BY key)
+SELECT s.key,
+  CASE WHEN first_set IS NOT NULL THEN 'string' ELSE 'list' END AS kind,
+  CASE WHEN first_set IS NOT NULL THEN last_set END AS value,
+  CASE WHEN first_set IS NULL THEN pushes END AS length,
+  CASE WHEN first_set IS NULL THEN h.vals[1:3] END AS head,
+  b.as_of_seq
+FROM s LEFT JOIN h ON s.key = h.key CROSS JOIN b
+WHERE first_set IS NOT NULL OR pushes > 0
+"""
+
+
 def kv_rejected_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pushes the store rejected because their key held a string."""
     return K.rejected_writes(_log(spark, tables_dir))

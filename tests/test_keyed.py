@@ -83,3 +83,16 @@ def test_key_activity(spark):
     act = {r.key: r for r in K.key_activity(log(spark, rows)).collect()}
     assert (act["k"].writes, act["k"].sets, act["k"].pushes, act["k"].distinct_values) == (3, 2, 1, 2)
     assert act["j"].share == 0.25
+
+
+def test_snapshot_at_equals_replay_of_prefix(spark, tmp_path):
+    from clicktrail.plans.kv import kv_snapshot_at
+
+    rows = random_log(11)
+    log(spark, rows).write.parquet(str(tmp_path / "kv_writes.parquet"))
+    for bound in (0, 150, 451, 10_000):
+        snap = kv_snapshot_at(spark, str(tmp_path), bound)
+        assert {r.as_of_seq for r in snap.collect()} <= {bound}
+        assert snapshot_dict(snap) == replay([r for r in rows if r[0] <= bound])
+    plan = kv_snapshot_at(spark, str(tmp_path), 150)._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(seq,150)" in plan.replace(" ", "")
