@@ -73,6 +73,38 @@ def plain_order_counts_by_day(action: DataFrame) -> DataFrame:
     )
 
 
+def plain_orders_by_event_date(action: DataFrame) -> DataFrame:
+    """Plain orders per date and position, counted by load day and by event date.
+
+    ``(date, area_code, loaded_orders, event_orders, late_loaded)``: ``loaded_orders`` is what the
+    daily report counts for that load day, ``event_orders`` the orders whose event happened on that
+    date whatever day they were loaded (rows without an event time have none), and ``late_loaded``
+    the rows loaded that day whose event date is earlier. Each order row yields one entry for its
+    load date and one for its event date, so the table is scanned once and the partial aggregation
+    before the shuffle holds one row per (date, position) per task.
+    """
+    load = parse_day("day")
+    when = event_date()
+    entries = F.array(
+        F.struct(load.alias("date"), F.lit(1).alias("loaded"), F.lit(0).alias("event"),
+                 F.when(when < load, 1).otherwise(0).alias("late")),
+        F.struct(when.alias("date"), F.lit(0).alias("loaded"), F.lit(1).alias("event"),
+                 F.lit(0).alias("late")),
+    )
+    return (
+        action.where((F.col("action_type") == ORDER) & (F.col("rec_type") == PLAIN))
+        .where(is_valid_day("day"))
+        .select("item_position", F.inline(entries))
+        .where(F.col("date").isNotNull())
+        .groupBy("date", F.col("item_position").alias("area_code"))
+        .agg(
+            F.sum("loaded").cast(T.LongType()).alias("loaded_orders"),
+            F.sum("event").cast(T.LongType()).alias("event_orders"),
+            F.sum("late").cast(T.LongType()).alias("late_loaded"),
+        )
+    )
+
+
 def order_rate_by_position(action: DataFrame) -> DataFrame:
     """Per ``(day, item_position)``: actions, orders and their ratio; NULL action types skipped."""
     return (

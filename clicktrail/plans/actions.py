@@ -162,6 +162,34 @@ GROUP BY day, item_position
 """
 
 
+def daily_orders_by_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plain-order report restated by event date beside the load-day counts.
+
+    Shows, per date and position, how many orders the daily report counted on that load day, how
+    many actually happened that date, and how many it counted late.
+    """
+    return A.plain_orders_by_event_date(_action(spark, tables_dir))
+
+
+DAILY_ORDERS_BY_EVENT_DATE_SQL = """
+WITH q AS (
+  SELECT item_position, CAST(day AS DATE) AS load_date, CAST(action_ts AS DATE) AS event_date FROM action
+  WHERE action_type = 6 AND rec_type = 2
+    AND regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(day AS DATE) IS NOT NULL),
+l AS (
+  SELECT load_date AS date, item_position AS area_code, count(*) AS loaded_orders,
+         count(*) FILTER (WHERE event_date < load_date) AS late_loaded
+  FROM q GROUP BY 1, 2),
+e AS (
+  SELECT event_date AS date, item_position AS area_code, count(*) AS event_orders
+  FROM q WHERE event_date IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(l.date, e.date) AS date, coalesce(l.area_code, e.area_code) AS area_code,
+       coalesce(loaded_orders, 0) AS loaded_orders, coalesce(event_orders, 0) AS event_orders,
+       coalesce(late_loaded, 0) AS late_loaded
+FROM l FULL JOIN e ON l.date = e.date AND l.area_code IS NOT DISTINCT FROM e.area_code
+"""
+
+
 def run_order_backfill(action: DataFrame, out_dir: str, days_per_batch: int = 7) -> DataFrame:
     """Rebuild the daily plain-order report for every valid load day, resumably.
 

@@ -101,3 +101,20 @@ def test_ingest_rerun_replaces(spark, out_dir):
     first = run_action_ingest(action(spark), out_dir).count()
     assert run_action_ingest(action(spark), out_dir).count() == first
     assert spark.read.parquet(f"{out_dir}/quarantine").count() == 2
+
+
+def test_orders_by_event_date(spark):
+    late = ("u10", "i2", "p1", 6, 2, "2024-01-18", TS)
+    undated = ("u11", "i2", "p1", 6, 2, "2024-01-18", None)
+    got = {(r.date.isoformat(), r.area_code): (r.loaded_orders, r.event_orders, r.late_loaded)
+           for r in A.plain_orders_by_event_date(action(spark, ROWS + [late, undated])).collect()}
+    assert got == {
+        ("2024-01-17", "p1"): (2, 4, 0),
+        ("2024-01-17", "p2"): (1, 1, 0),
+        ("2024-01-17", None): (1, 1, 0),
+        ("2024-01-16", "p1"): (1, 0, 0),
+        ("2024-01-18", "p1"): (2, 0, 1),
+    }
+    backfill = {(r.date.isoformat(), r.area_code): r.order_sum
+                for r in A.plain_order_counts_by_day(action(spark, ROWS + [late, undated])).collect()}
+    assert backfill == {k: v[0] for k, v in got.items() if v[0] > 0}
