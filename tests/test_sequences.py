@@ -97,6 +97,9 @@ def test_cross_labels(spark):
     got = cross_labels(left, right, "item_position", "rec_type")
     assert got.count() == 6
     assert "你好 2" in {r.label for r in got.collect()}
+    rows = {tuple(r) for r in got.collect()}
+    assert {tuple(r) for r in cross_labels(left, right, "item_position", "rec_type", max_right=1).collect()} == rows
+    assert rows == {(a, b, f"{a} {b}") for a in ("hello", "hi", "你好") for b in (1, 2)}
 
 
 def test_pair_job_writes_text(spark, tmp_path):
