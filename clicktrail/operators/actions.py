@@ -136,6 +136,35 @@ def daily_active_users(action: DataFrame) -> DataFrame:
     )
 
 
+def user_return_rates(action: DataFrame, horizon_days: int = 7) -> DataFrame:
+    """Per event date: active users, and how many of them are active again later.
+
+    ``(event_date, users, returned_next_day, returned_within_horizon)``: a user active on date d
+    returns next day if active on d + 1, and within the horizon if active again on some date up to
+    ``horizon_days`` after d. Users are compared exactly. Activity is first reduced to distinct
+    ``(uid, date)`` rows (partial aggregation, so a crawler-like user with a large share of rows is
+    cut to one row per day before the shuffle); each user's next active date then comes from
+    ``lead`` over that user's dates, a partition no longer than the calendar. Users of the last
+    dates of the data can only return within the dates present.
+    """
+    active = (
+        action.where(F.col("uid").isNotNull() & F.col("action_ts").isNotNull())
+        .select("uid", event_date().alias("event_date"))
+        .distinct()
+    )
+    gap = F.datediff(F.lead("event_date").over(Window.partitionBy("uid").orderBy("event_date")),
+                     F.col("event_date"))
+    return (
+        active.select("event_date", gap.alias("gap"))
+        .groupBy("event_date")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.count_if(F.col("gap") == 1).alias("returned_next_day"),
+            F.count_if(F.col("gap") <= horizon_days).alias("returned_within_horizon"),
+        )
+    )
+
+
 def late_arrivals(action: DataFrame) -> DataFrame:
     """Per valid load day: rows, rows loaded after their event date, and the largest lag in days."""
     lag = F.datediff(parse_day("day"), event_date())

@@ -298,6 +298,22 @@ FROM t GROUP BY day
 """
 
 
+def user_return_rates(spark: SparkSession, tables_dir: str, horizon_days: int = 7) -> DataFrame:
+    """Per event date: active users, those active the next day and those back within a week."""
+    return A.user_return_rates(_action(spark, tables_dir), horizon_days)
+
+
+USER_RETURN_RATES_SQL = """
+WITH a AS (
+  SELECT DISTINCT uid, CAST(action_ts AS DATE) AS d FROM action
+  WHERE uid IS NOT NULL AND action_ts IS NOT NULL),
+n AS (SELECT d, date_diff('day', d, lead(d) OVER (PARTITION BY uid ORDER BY d)) AS gap FROM a)
+SELECT d AS event_date, count(*) AS users, count(*) FILTER (WHERE gap = 1) AS returned_next_day,
+       count(*) FILTER (WHERE gap <= 7) AS returned_within_horizon
+FROM n GROUP BY d
+"""
+
+
 def top_items_per_day(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Per event date, the ``k`` items with most distinct users."""
     return A.top_items_per_day(_action(spark, tables_dir), k)

@@ -118,3 +118,27 @@ def test_orders_by_event_date(spark):
     backfill = {(r.date.isoformat(), r.area_code): r.order_sum
                 for r in A.plain_order_counts_by_day(action(spark, ROWS + [late, undated])).collect()}
     assert backfill == {k: v[0] for k, v in got.items() if v[0] > 0}
+
+
+def test_user_return_rates_against_brute_force(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(400):
+        uid = rnd.choice(["u1", "u2", "u3", "u4", " u4", "crawler", "crawler", "crawler", None])
+        day = dt.datetime(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 20), hours=rnd.randint(0, 23))
+        ts = None if i % 37 == 0 else day
+        rows.append((uid, "i1", "p1", 1, 2, day.date().isoformat(), ts))
+    rows.append(rows[1])
+    got = {r.event_date: (r.users, r.returned_next_day, r.returned_within_horizon)
+           for r in A.user_return_rates(action(spark, rows), 7).collect()}
+    active = {(u, ts.date()) for u, _, _, _, _, _, ts in rows if u is not None and ts is not None}
+    want = {}
+    for u, d in active:
+        later = [e for v, e in active if v == u and e > d]
+        nxt = min(later) if later else None
+        users, one, week = want.get(d, (0, 0, 0))
+        want[d] = (users + 1, one + (nxt is not None and (nxt - d).days == 1),
+                   week + (nxt is not None and (nxt - d).days <= 7))
+    assert got == want
