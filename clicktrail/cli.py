@@ -46,12 +46,30 @@ def _parser() -> argparse.ArgumentParser:
     job("roster-flatten", "flatten roster documents, quarantine unparsable ones")
     job("order-propensity", "fit and save the order propensity model")
     job("item-factors", "fit implicit-feedback factors and recommend unseen items")
+    r = job("report", "run one table report and write it as Parquet into a new --out folder")
+    r.add_argument("--name", required=True, choices=sorted(REPORTS))
     s = job("stream", "start a streaming job over a table folder and run until stopped")
     s.add_argument("--name", required=True, choices=sorted(STREAMS))
     s.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     return p
 
 
+# Reports over the tables, each a function of (spark, tables folder) returning a DataFrame.
+REPORTS = {
+    "daily-active-users": actions.daily_active_users,
+    "daily-branch-share": actions.daily_branch_share,
+    "daily-orders-by-event-date": actions.daily_orders_by_event_date,
+    "hourly-order-profile": actions.hourly_order_profile,
+    "key-write-activity": kv.key_write_activity,
+    "kv-rejected-writes": kv.kv_rejected_writes,
+    "late-arrival-report": actions.late_arrival_report,
+    "order-funnel-by-item": actions.order_funnel_by_item,
+    "order-rate-by-position": actions.order_rate_by_position,
+    "repeat-orders": actions.repeat_orders,
+    "top-items-per-day": actions.top_items_per_day,
+    "user-return-rates": actions.user_return_rates,
+}
+
 STREAMS = {
     "click-ingest": ("click_lines", streams.start_click_ingest),
     "distinct-users-per-item": ("click_lines", streams.start_distinct_users_per_item),
@@ -98,6 +116,9 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         recs = models.run_item_factor_model(parse_clicks(read_table(spark, t, "click_lines")),
                                             read_table(spark, t, "action"), args.out)
         return {"recommendations": recs.count()}
+    if args.job == "report":
+        REPORTS[args.name](spark, t).write.mode("error").parquet(args.out)
+        return {"rows": spark.read.parquet(args.out).count()}
     if args.job == "stream":
         table, start = STREAMS[args.name]
         queries = start(stream_table(spark, t, table), args.out, available_now=args.available_now)

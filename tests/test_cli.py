@@ -19,3 +19,15 @@ def test_stream_job_from_the_command_line(spark, tables_root, out_dir):
     args = cli._parser().parse_args(["stream", "--name", "adjacent-pair-counts", "--tables",
                                      f"{tables_root}/sf0.001", "--out", out_dir, "--available-now"])
     cli.run(args, spark)
+
+
+def test_report_from_the_command_line(spark, tables_root, out_dir):
+    from clicktrail.plans.actions import user_return_rates
+
+    target = f"{out_dir}/returns"
+    args = cli._parser().parse_args(["report", "--name", "user-return-rates", "--tables",
+                                     f"{tables_root}/sf0.001", "--out", target])
+    summary = cli.run(args, spark)
+    written = spark.read.parquet(target)
+    assert summary["rows"] == written.count() > 0
+    assert sorted(written.collect()) == sorted(user_return_rates(spark, f"{tables_root}/sf0.001").collect())
