@@ -63,6 +63,7 @@ REPORTS = {
     "key-write-activity": kv.key_write_activity,
     "kv-rejected-writes": kv.kv_rejected_writes,
     "late-arrival-report": actions.late_arrival_report,
+    "new-and-returning-users": actions.new_and_returning_users,
     "order-funnel-by-item": actions.order_funnel_by_item,
     "order-rate-by-position": actions.order_rate_by_position,
     "repeat-orders": actions.repeat_orders,

@@ -136,6 +136,35 @@ def daily_active_users(action: DataFrame) -> DataFrame:
     )
 
 
+def active_user_days(action: DataFrame) -> DataFrame:
+    """Distinct ``(uid, event_date)`` of rows with a user and an event time."""
+    return (
+        action.where(F.col("uid").isNotNull() & F.col("action_ts").isNotNull())
+        .select("uid", event_date().alias("event_date"))
+        .distinct()
+    )
+
+
+def new_and_returning_users(action: DataFrame) -> DataFrame:
+    """Per event date: active users, those seen for the first time that date, and the rest.
+
+    ``(event_date, users, new_users, returning_users)``. A user is new on the first date with any
+    activity in the data. Computed on distinct ``(uid, date)`` rows with the first date taken by a
+    ``min`` over each user's dates, so no join back is needed.
+    """
+    first = F.min("event_date").over(Window.partitionBy("uid"))
+    return (
+        active_user_days(action)
+        .select("event_date", (F.col("event_date") == first).alias("is_new"))
+        .groupBy("event_date")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.count_if("is_new").alias("new_users"),
+            F.count_if(~F.col("is_new")).alias("returning_users"),
+        )
+    )
+
+
 def user_return_rates(action: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Per event date: active users, and how many of them are active again later.
 
@@ -147,11 +176,7 @@ def user_return_rates(action: DataFrame, horizon_days: int = 7) -> DataFrame:
     ``lead`` over that user's dates, a partition no longer than the calendar. Users of the last
     dates of the data can only return within the dates present.
     """
-    active = (
-        action.where(F.col("uid").isNotNull() & F.col("action_ts").isNotNull())
-        .select("uid", event_date().alias("event_date"))
-        .distinct()
-    )
+    active = active_user_days(action)
     gap = F.datediff(F.lead("event_date").over(Window.partitionBy("uid").orderBy("event_date")),
                      F.col("event_date"))
     return (

@@ -314,6 +314,22 @@ FROM n GROUP BY d
 """
 
 
+def new_and_returning_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event date: active users split into first-time and returning users."""
+    return A.new_and_returning_users(_action(spark, tables_dir))
+
+
+NEW_AND_RETURNING_USERS_SQL = """
+WITH a AS (
+  SELECT DISTINCT uid, CAST(action_ts AS DATE) AS d FROM action
+  WHERE uid IS NOT NULL AND action_ts IS NOT NULL),
+f AS (SELECT uid, min(d) AS first_d FROM a GROUP BY uid)
+SELECT a.d AS event_date, count(*) AS users, count(*) FILTER (WHERE a.d = f.first_d) AS new_users,
+       count(*) FILTER (WHERE a.d > f.first_d) AS returning_users
+FROM a JOIN f ON a.uid = f.uid GROUP BY a.d
+"""
+
+
 def top_items_per_day(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Per event date, the ``k`` items with most distinct users."""
     return A.top_items_per_day(_action(spark, tables_dir), k)

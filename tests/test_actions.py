@@ -142,3 +142,15 @@ def test_user_return_rates_against_brute_force(spark):
         want[d] = (users + 1, one + (nxt is not None and (nxt - d).days == 1),
                    week + (nxt is not None and (nxt - d).days <= 7))
     assert got == want
+
+
+def test_new_and_returning_users(spark):
+    day = dt.datetime(2024, 1, 1, 9)
+    rows = [("a", "i", "p", 1, 2, "2024-01-01", day), ("a", "i", "p", 1, 2, "2024-01-01", day),
+            ("a", "i", "p", 1, 2, "2024-01-03", day + dt.timedelta(days=2)),
+            ("b", "i", "p", 1, 2, "2024-01-03", day + dt.timedelta(days=2)),
+            ("c", "i", "p", 1, 2, "2024-01-03", None), (None, "i", "p", 1, 2, "2024-01-01", day),
+            ("c", "i", "p", 1, 2, "2024-01-04", day + dt.timedelta(days=3))]
+    got = {r.event_date.isoformat(): (r.users, r.new_users, r.returning_users)
+           for r in A.new_and_returning_users(action(spark, rows)).collect()}
+    assert got == {"2024-01-01": (1, 1, 0), "2024-01-03": (2, 1, 1), "2024-01-04": (1, 1, 0)}
