@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
 
 # Reports over the tables, each a function of (spark, tables folder) returning a DataFrame.
 REPORTS = {
+    "click-to-order-latency": actions.click_to_order_latency,
     "daily-active-users": actions.daily_active_users,
     "daily-branch-share": actions.daily_branch_share,
     "daily-orders-by-event-date": actions.daily_orders_by_event_date,

@@ -190,6 +190,44 @@ def user_return_rates(action: DataFrame, horizon_days: int = 7) -> DataFrame:
     )
 
 
+def click_to_order_latency(action: DataFrame) -> DataFrame:
+    """Per item: users who clicked it, those who then ordered it, and the mean time to order.
+
+    ``(item_id, clicked_users, converted_users, avg_hours_to_order)``: a user converts when an order
+    of the item has an event time at or after the user's first click on it; the latency is from that
+    first click to the first such order, in hours (microsecond precision). Items and users are
+    compared exactly; rows without user, item or event time are skipped. The first click per
+    ``(item, user)`` is a partial aggregate (one row per pair); order rows are joined to it, so a pair
+    with very many orders meets a single row and can be split by adaptive skew handling.
+    """
+    rows = action.where(F.col("uid").isNotNull() & F.col("item_id").isNotNull()
+                        & F.col("action_ts").isNotNull())
+    first_click = (
+        rows.where(F.col("action_type") == 2)
+        .groupBy("item_id", "uid")
+        .agg(F.min("action_ts").alias("first_click"))
+    )
+    first_order = (
+        rows.where(F.col("action_type") == ORDER)
+        .select("item_id", "uid", F.col("action_ts").alias("order_ts"))
+        .join(first_click, ["item_id", "uid"])
+        .where(F.col("order_ts") >= F.col("first_click"))
+        .groupBy("item_id", "uid")
+        .agg(F.min("order_ts").alias("first_order"), F.first("first_click").alias("first_click"))
+        .select("item_id", "uid", (F.timestamp_diff("MICROSECOND", "first_click", "first_order")
+                                   / 3.6e9).alias("hours"))
+    )
+    return (
+        first_click.join(first_order, ["item_id", "uid"], "left")
+        .groupBy("item_id")
+        .agg(
+            F.count(F.lit(1)).alias("clicked_users"),
+            F.count("hours").alias("converted_users"),
+            F.avg("hours").alias("avg_hours_to_order"),
+        )
+    )
+
+
 def late_arrivals(action: DataFrame) -> DataFrame:
     """Per valid load day: rows, rows loaded after their event date, and the largest lag in days."""
     lag = F.datediff(parse_day("day"), event_date())

@@ -330,6 +330,24 @@ FROM a JOIN f ON a.uid = f.uid GROUP BY a.d
 """
 
 
+def click_to_order_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: clicking users, those who ordered after clicking, and the mean hours in between."""
+    return A.click_to_order_latency(_action(spark, tables_dir))
+
+
+CLICK_TO_ORDER_LATENCY_SQL = """
+WITH r AS (SELECT * FROM action WHERE uid IS NOT NULL AND item_id IS NOT NULL AND action_ts IS NOT NULL),
+c AS (SELECT item_id, uid, min(action_ts) AS first_click FROM r WHERE action_type = 2 GROUP BY 1, 2),
+o AS (
+  SELECT c.item_id, c.uid, min(r.action_ts) AS first_order FROM c
+  JOIN r ON r.item_id = c.item_id AND r.uid = c.uid AND r.action_type = 6 AND r.action_ts >= c.first_click
+  GROUP BY 1, 2)
+SELECT c.item_id, count(*) AS clicked_users, count(o.first_order) AS converted_users,
+       avg(date_diff('microsecond', c.first_click, o.first_order) / 3.6e9) AS avg_hours_to_order
+FROM c LEFT JOIN o ON c.item_id = o.item_id AND c.uid = o.uid GROUP BY c.item_id
+"""
+
+
 def top_items_per_day(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Per event date, the ``k`` items with most distinct users."""
     return A.top_items_per_day(_action(spark, tables_dir), k)

@@ -18,8 +18,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v):
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 9)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, dict):
         return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
@@ -27,8 +27,28 @@ def norm(v):
     return v
 
 
+def _sort_key(row) -> str:
+    """Rows are aligned by their values with floats shortened, so float noise cannot reorder them."""
+    def short(v):
+        if isinstance(v, float):
+            return f"{v:.6g}"
+        if isinstance(v, tuple):
+            return tuple(short(x) for x in v)
+        return v
+    return repr(short(row))
+
+
 def rows(values) -> list:
-    return sorted((tuple(norm(x) for x in r) for r in values), key=repr)
+    return sorted((tuple(norm(x) for x in r) for r in values), key=_sort_key)
+
+
+def same_value(a, b) -> bool:
+    """Equal, with floats compared to a relative and absolute tolerance of 1e-9."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, con, sql: str) -> None:
@@ -37,4 +57,5 @@ def assert_same(df, con, sql: str) -> None:
     want = rows(rel.fetchall())
     assert list(df.columns) == list(rel.columns), (df.columns, rel.columns)
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    bad = [(g, w) for g, w in zip(got, want) if not same_value(g, w)]
+    assert not bad, bad[:5]

@@ -154,3 +154,33 @@ def test_new_and_returning_users(spark):
     got = {r.event_date.isoformat(): (r.users, r.new_users, r.returning_users)
            for r in A.new_and_returning_users(action(spark, rows)).collect()}
     assert got == {"2024-01-01": (1, 1, 0), "2024-01-03": (2, 1, 1), "2024-01-04": (1, 1, 0)}
+
+
+def test_click_to_order_latency_against_brute_force(spark):
+    import random
+
+    rnd = random.Random(9)
+    t0 = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(300):
+        ts = None if i % 41 == 0 else t0 + dt.timedelta(minutes=rnd.randint(0, 5000), microseconds=rnd.randint(0, 999))
+        rows.append((rnd.choice(["u1", "u2", "u3", None]), rnd.choice(["i1", "i2", "i1 "]), "p1",
+                     rnd.choice([1, 2, 6, 6]), 2, "2024-01-01", ts))
+    rows += [rows[3], rows[3], ("u9", "i1", "p1", 6, 2, "2024-01-01", t0)]
+    got = {r.item_id: (r.clicked_users, r.converted_users, r.avg_hours_to_order)
+           for r in A.click_to_order_latency(action(spark, rows)).collect()}
+    kept = [r for r in rows if r[0] is not None and r[1] is not None and r[6] is not None]
+    want = {}
+    for item in {r[1] for r in kept if r[3] == 2}:
+        waits = []
+        users = {r[0] for r in kept if r[1] == item and r[3] == 2}
+        for u in users:
+            first = min(r[6] for r in kept if r[1] == item and r[0] == u and r[3] == 2)
+            later = [r[6] for r in kept if r[1] == item and r[0] == u and r[3] == 6 and r[6] >= first]
+            if later:
+                waits.append((min(later) - first) / dt.timedelta(hours=1))
+        want[item] = (len(users), len(waits), sum(waits) / len(waits) if waits else None)
+    assert got.keys() == want.keys()
+    for item, (clicked, converted, hours) in want.items():
+        assert got[item][:2] == (clicked, converted)
+        assert (hours is None and got[item][2] is None) or abs(got[item][2] - hours) < 1e-9
