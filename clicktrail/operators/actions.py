@@ -198,7 +198,8 @@ def click_to_order_latency(action: DataFrame) -> DataFrame:
     first click to the first such order, in hours (microsecond precision). Items and users are
     compared exactly; rows without user, item or event time are skipped. The first click per
     ``(item, user)`` is a partial aggregate (one row per pair); order rows are joined to it, so a pair
-    with very many orders meets a single row and can be split by adaptive skew handling.
+    with very many orders meets a single row and can be split by adaptive skew handling. Both uses
+    of the first-click aggregate read the same columns, so its shuffle is computed once and reused.
     """
     rows = action.where(F.col("uid").isNotNull() & F.col("item_id").isNotNull()
                         & F.col("action_ts").isNotNull())
@@ -221,7 +222,7 @@ def click_to_order_latency(action: DataFrame) -> DataFrame:
         first_click.join(first_order, ["item_id", "uid"], "left")
         .groupBy("item_id")
         .agg(
-            F.count(F.lit(1)).alias("clicked_users"),
+            F.count("first_click").alias("clicked_users"),
             F.count("hours").alias("converted_users"),
             F.avg("hours").alias("avg_hours_to_order"),
         )
