@@ -48,6 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     job("item-factors", "fit implicit-feedback factors and recommend unseen items")
     r = job("report", "run one table report and write it as Parquet into a new --out folder")
     r.add_argument("--name", required=True, choices=sorted(REPORTS))
+    r.add_argument("--as-of-seq", type=int, default=None,
+                   help="kv-snapshot-at: the last write to replay (default: middle of the log)")
     s = job("stream", "start a streaming job over a table folder and run until stopped")
     s.add_argument("--name", required=True, choices=sorted(STREAMS))
     s.add_argument("--available-now", action="store_true", help="process what is there, then stop")
@@ -63,6 +65,7 @@ REPORTS = {
     "hourly-order-profile": actions.hourly_order_profile,
     "key-write-activity": kv.key_write_activity,
     "kv-rejected-writes": kv.kv_rejected_writes,
+    "kv-snapshot-at": kv.kv_snapshot_at,
     "late-arrival-report": actions.late_arrival_report,
     "new-and-returning-users": actions.new_and_returning_users,
     "order-funnel-by-item": actions.order_funnel_by_item,
@@ -119,7 +122,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
                                             read_table(spark, t, "action"), args.out)
         return {"recommendations": recs.count()}
     if args.job == "report":
-        REPORTS[args.name](spark, t).write.mode("error").parquet(args.out)
+        extra = {"as_of_seq": args.as_of_seq} if args.name == "kv-snapshot-at" else {}
+        REPORTS[args.name](spark, t, **extra).write.mode("error").parquet(args.out)
         return {"rows": spark.read.parquet(args.out).count()}
     if args.job == "stream":
         table, start = STREAMS[args.name]

@@ -31,3 +31,16 @@ def test_report_from_the_command_line(spark, tables_root, out_dir):
     written = spark.read.parquet(target)
     assert summary["rows"] == written.count() > 0
     assert sorted(written.collect()) == sorted(user_return_rates(spark, f"{tables_root}/sf0.001").collect())
+
+
+def test_snapshot_at_report_from_the_command_line(spark, tables_root, out_dir):
+    from clicktrail.plans.kv import kv_snapshot_at
+
+    tables = f"{tables_root}/sf0.001"
+    bound = spark.read.parquet(f"{tables}/kv_writes.parquet").agg({"seq": "min"}).first()[0] + 1000
+    target = f"{out_dir}/snapshot"
+    cli.run(cli._parser().parse_args(["report", "--name", "kv-snapshot-at", "--as-of-seq", str(bound),
+                                      "--tables", tables, "--out", target]), spark)
+    written = spark.read.parquet(target)
+    assert {r.as_of_seq for r in written.collect()} == {bound}
+    assert sorted(written.collect()) == sorted(kv_snapshot_at(spark, tables, bound).collect())
