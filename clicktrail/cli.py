@@ -70,6 +70,7 @@ REPORTS = {
     "new-and-returning-users": actions.new_and_returning_users,
     "order-funnel-by-item": actions.order_funnel_by_item,
     "order-rate-by-position": actions.order_rate_by_position,
+    "reorder-intervals": actions.reorder_intervals,
     "repeat-orders": actions.repeat_orders,
     "top-items-per-day": actions.top_items_per_day,
     "user-return-rates": actions.user_return_rates,

@@ -294,6 +294,33 @@ def repeat_orders(action: DataFrame, min_days: int = 2) -> DataFrame:
     )
 
 
+def reorder_intervals(action: DataFrame) -> DataFrame:
+    """Per item: how long users wait between ordering it again, by event date.
+
+    ``(item_id, repeat_buyers, reorder_gaps, avg_days_between, max_days_between)``: for each user the
+    distinct event dates on which they ordered the item are taken in order, and every step from one
+    such date to the next is a gap in days. ``repeat_buyers`` counts users with at least one gap.
+    Only items with a gap appear. Orders are first reduced to distinct ``(item, user, date)`` rows
+    (partial aggregation), so the ``lead`` over one user's dates of one item holds at most one row
+    per calendar day, however many orders the pair has.
+    """
+    days = (
+        action.where((F.col("action_type") == ORDER) & F.col("uid").isNotNull()
+                     & F.col("item_id").isNotNull() & F.col("action_ts").isNotNull())
+        .select("item_id", "uid", event_date().alias("d"))
+        .distinct()
+    )
+    following = F.lead("d").over(Window.partitionBy("item_id", "uid").orderBy("d"))
+    gaps = days.select("item_id", "uid", F.datediff(following, F.col("d")).alias("gap")) \
+        .where(F.col("gap").isNotNull())
+    return gaps.groupBy("item_id").agg(
+        F.count_distinct("uid").alias("repeat_buyers"),
+        F.count(F.lit(1)).alias("reorder_gaps"),
+        F.avg("gap").alias("avg_days_between"),
+        F.max("gap").alias("max_days_between"),
+    )
+
+
 def branch(rec_type: Column | str = "rec_type") -> Column:
     """``'plain'`` for ``rec_type = 2``, ``'smart'`` for any other non-NULL value."""
     rt = F.col(rec_type) if isinstance(rec_type, str) else rec_type

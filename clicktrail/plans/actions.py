@@ -389,6 +389,23 @@ GROUP BY uid, item_id HAVING count(DISTINCT day) >= 2
 """
 
 
+def reorder_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: repeat buyers and the days between a user's consecutive order dates of it."""
+    return A.reorder_intervals(_action(spark, tables_dir))
+
+
+REORDER_INTERVALS_SQL = """
+WITH d AS (
+  SELECT DISTINCT item_id, uid, CAST(action_ts AS DATE) AS d FROM action
+  WHERE action_type = 6 AND uid IS NOT NULL AND item_id IS NOT NULL AND action_ts IS NOT NULL),
+g AS (
+  SELECT item_id, uid, date_diff('day', d, lead(d) OVER (PARTITION BY item_id, uid ORDER BY d)) AS gap FROM d)
+SELECT item_id, count(DISTINCT uid) AS repeat_buyers, count(*) AS reorder_gaps,
+       avg(gap) AS avg_days_between, CAST(max(gap) AS INTEGER) AS max_days_between
+FROM g WHERE gap IS NOT NULL GROUP BY item_id
+"""
+
+
 def hourly_order_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per event hour and branch (plain or smart)."""
     return A.hourly_order_profile(_action(spark, tables_dir))

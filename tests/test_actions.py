@@ -184,3 +184,29 @@ def test_click_to_order_latency_against_brute_force(spark):
     for item, (clicked, converted, hours) in want.items():
         assert got[item][:2] == (clicked, converted)
         assert (hours is None and got[item][2] is None) or abs(got[item][2] - hours) < 1e-9
+
+
+def test_reorder_intervals_against_brute_force(spark):
+    import random
+
+    rnd = random.Random(13)
+    t0 = dt.datetime(2024, 2, 1, 8)
+    rows = [(rnd.choice(["u1", "u2", "u3", "u3 "]), rnd.choice(["i1", "i2", None]), "p1",
+             rnd.choice([2, 6, 6, 6]), 2, "2024-02-01",
+             None if i % 29 == 0 else t0 + dt.timedelta(days=rnd.randint(0, 30), hours=rnd.randint(0, 15)))
+            for i in range(250)]
+    rows += [rows[0]] * 3 + [("u7", "i9", "p1", 6, 2, "2024-02-01", t0)]
+    got = {r.item_id: (r.repeat_buyers, r.reorder_gaps, r.avg_days_between, r.max_days_between)
+           for r in A.reorder_intervals(action(spark, rows)).collect()}
+    dates = {}
+    for u, item, _, kind, _, _, ts in rows:
+        if kind == 6 and u is not None and item is not None and ts is not None:
+            dates.setdefault((item, u), set()).add(ts.date())
+    want = {}
+    for (item, u), ds in dates.items():
+        ds = sorted(ds)
+        gaps = [(b - a).days for a, b in zip(ds, ds[1:])]
+        if gaps:
+            buyers, all_gaps = want.get(item, (set(), []))
+            want[item] = (buyers | {u}, all_gaps + gaps)
+    assert got == {k: (len(b), len(g), sum(g) / len(g), max(g)) for k, (b, g) in want.items()}
