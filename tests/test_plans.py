@@ -51,3 +51,28 @@ def test_no_python_in_plan(spark, sf, query):
     text = plan(query(spark, sf))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
         assert marker not in text
+
+
+def nodes(text: str, name: str) -> int:
+    """Number of physical operators called ``name`` in a formatted plan's numbered details."""
+    import re
+
+    return len(re.findall(rf"^\(\d+\) {name}\b", text, flags=re.M))
+
+
+def test_orders_by_event_date_scans_once_and_shuffles_once(spark, sf):
+    text = plan(actions.daily_orders_by_event_date(spark, sf))
+    assert nodes(text, "Scan parquet") == 1
+    assert nodes(text, "Exchange") == 1
+    assert "EqualTo(action_type,6), EqualTo(rec_type,2)" in text
+    assert "ReadSchema: struct<item_position:string,action_type:int,rec_type:int,day:string,action_ts:timestamp_ntz>" in text
+
+
+def test_user_reports_read_two_columns_and_shuffle_reduced_rows(spark, sf):
+    for df in (actions.user_return_rates(spark, sf), actions.new_and_returning_users(spark, sf)):
+        text = plan(df)
+        assert "ReadSchema: struct<uid:string,action_ts:timestamp_ntz>" in text
+        assert nodes(text, "Scan parquet") == 1
+        # distinct (uid, date), the per-user window, then the per-date counts
+        assert nodes(text, "Exchange") == 3
+        assert nodes(text, "Window") == 1
