@@ -3,15 +3,11 @@
 Common words (the, of, der, que, ...) are anchors that prose has everywhere and menus, tables and
 lists hardly have. The chain of content words that follows an anchor is a signature, and a text's
 fingerprint is the set of its signatures (Theobald et al., "SpotSigs", SIGIR 2008). Sets are
-compared by their Jaccard likeness. Two sets whose sizes differ by more than the wanted likeness
-can't reach it, which prunes comparisons: :func:`similar_fingerprints` deals fingerprints out by
-length and compares neighbouring lengths only. Everything is built-in column functions.
+compared by their Jaccard likeness. Everything is built-in column functions.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +29,9 @@ def signatures(text: Column, chain: int = CHAIN) -> Column:
     counts as an anchor, so every text with a content word has a signature; null, empty and blank
     texts have none.
     """
-    # Each run of anchors becomes a mark on the content word behind it: all words left are content.
-    run = rf"(?:(?<!\S)(?:{'|'.join(ANCHORS)})\s+)+"
-    marked = F.concat(F.lit(_MARK), F.regexp_replace(F.trim(F.lower(text)), run, _MARK))
+    # Anchors become marks in front of the content word behind them: all words left are content.
+    anchor = rf"(?<!\S)(?:{'|'.join(ANCHORS)})\s+"
+    marked = F.concat(F.lit(_MARK), F.regexp_replace(F.trim(F.lower(text)), anchor, _MARK))
     words = F.split(marked, r"\s+")
 
     def after_anchor(found: Column) -> Column:
