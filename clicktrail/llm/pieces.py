@@ -100,7 +100,7 @@ class PieceModel:
         return stays
 
     def _encode_equal(self, words: list[str]) -> list[np.ndarray]:
-        """Piece ids of words of equal length; a character without a piece is -1 - its code."""
+        """Piece ids of words of equal length."""
         codes = _codes(words)
         n, length = codes.shape
         h = _prefix_hashes(codes)
@@ -122,17 +122,21 @@ class PieceModel:
                 if size == 1:
                     row = np.flatnonzero((found < 0) & (best[:, start] > -np.inf))
                     best[row, end] = best[row, start] + self.scores.min() - 10
+                    # No piece: -1 - code point stands for the character until its bytes replace it.
                     back[row, end], piece[row, end] = start, -1 - codes[row, start].astype(np.int64)
         steps, place, every = [], np.full(n, length), np.arange(n)
         while place.any():
             steps.append(np.where(place > 0, piece[every, place], _NEVER))
             place = np.where(place > 0, back[every, place], 0)
         table = np.array(steps[::-1]).T
-        return [row[row != _NEVER] for row in table]
+        used = table != _NEVER
+        flat, ends = table[used], np.cumsum(used.sum(axis=1))
+        parts = np.split(flat.astype(np.int32), ends[:-1])
+        for k in np.flatnonzero((table < 0).any(axis=1)):
+            parts[k] = self._with_bytes(parts[k])
+        return parts
 
     def _with_bytes(self, ids: np.ndarray) -> np.ndarray:
-        if (ids >= 0).all():
-            return ids.astype(np.int32)
         out: list[int] = []
         for i in ids.tolist():
             if i >= 0:
@@ -151,7 +155,7 @@ class PieceModel:
             step = max(1, 1_000_000 // length)
             for k in range(0, len(group), step):
                 part = group[k:k + step]
-                self.cache.update(zip(part, map(self._with_bytes, self._encode_equal(part))))
+                self.cache.update(zip(part, self._encode_equal(part)))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; null and empty texts have none."""
