@@ -11,13 +11,10 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_PATTERN = "yyyy-MM-dd"
-DAY_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# The two layouts the project prints: a 12-hour clock without AM/PM marker, and the JVM's
-# Date.toString layout (weekday, month, 24-hour time, zone name, year).
-SHORT_LAYOUT = "yyyy-MM-dd hh:mm:ss"
-LONG_LAYOUT_HEAD = "EEE MMM dd HH:mm:ss"
+WEEKDAYS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
 def _col(c: Column | str) -> Column:
@@ -41,7 +38,7 @@ def is_valid_day(day: Column | str) -> Column:
 
 def day_text(date: Column | str) -> Column:
     """A DATE written as ``yyyy-MM-dd``."""
-    return F.date_format(_col(date), DAY_PATTERN)
+    return _col(date).cast("string")
 
 
 def report_day(run_date: str | dt.date) -> dt.date:
@@ -58,16 +55,25 @@ def previous_day(day: Column | str) -> tuple[Column, Column]:
 
 
 def short_text(ts: Column | str) -> Column:
-    """``yyyy-MM-dd hh:mm:ss`` on a 12-hour clock with no AM/PM marker; fractions dropped."""
-    return F.date_format(_col(ts), SHORT_LAYOUT)
+    """``yyyy-MM-dd hh:mm:ss`` on a 12-hour clock with no AM/PM marker; fractions dropped.
+
+    The text is put together from the value's own text, since date formatting would read a
+    wall-clock time in the session's zone and move those that its summer time skips.
+    """
+    ts = _col(ts)
+    text = ts.cast("string")
+    hour = F.lpad(((F.hour(ts) + 11) % 12 + 1).cast("string"), 2, "0")
+    return F.concat(F.substring(text, 1, 11), hour, F.substring(text, 14, 6))
 
 
 def long_text(ts: Column | str, zone_name: str = "UTC") -> Column:
     """``EEE MMM dd HH:mm:ss <zone_name> yyyy`` with English names; the zone is only a label."""
     ts = _col(ts)
-    return F.concat(
-        F.date_format(ts, LONG_LAYOUT_HEAD), F.lit(f" {zone_name} "), F.date_format(ts, "yyyy")
-    )
+    text = ts.cast("string")
+    weekday = F.element_at(F.array(*map(F.lit, WEEKDAYS)), F.dayofweek(ts))
+    month = F.element_at(F.array(*map(F.lit, MONTHS)), F.month(ts))
+    return F.when(ts.isNotNull(), F.concat_ws(" ", weekday, month, F.substring(text, 9, 2), F.substring(text, 12, 8),
+                       F.lit(zone_name), F.substring(text, 1, 4)))
 
 
 def calendar_fields(ts: Column | str) -> dict[str, Column]:
@@ -87,8 +93,7 @@ def calendar_fields(ts: Column | str) -> dict[str, Column]:
 def with_date(ts: Column | str, year: int, month: int, day: int) -> Column:
     """``ts`` moved to the given calendar date, keeping its time of day to the microsecond.
 
-    An impossible date raises (``make_date`` under ANSI mode) instead of rolling over.
+    An impossible date raises ``ValueError`` instead of rolling over.
     """
     ts = _col(ts)
-    target = F.make_date(F.lit(year), F.lit(month), F.lit(day))
-    return F.timestamp_add("DAY", F.datediff(target, F.to_date(ts)), ts)
+    return F.timestamp_add("DAY", F.datediff(F.lit(dt.date(year, month, day)), F.to_date(ts)), ts)

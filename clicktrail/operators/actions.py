@@ -266,20 +266,11 @@ def top_items_per_day(action: DataFrame, k: int = 3) -> DataFrame:
 def order_funnel(action: DataFrame) -> DataFrame:
     """Per item: rows of each action kind, and distinct buyers (users with an order).
 
-    Kind counts are one partial aggregation over all rows; buyers are counted from the order rows
-    only and joined on ``item_id``, so the full table is never expanded for the distinct count.
+    One scan and one aggregation, which Spark plans as partial counts per item and buyer first.
     """
-    items = action.where(F.col("item_id").isNotNull())
-    counts = items.groupBy("item_id").agg(
-        *[F.count_if(F.col("action_type") == code).alias(name) for code, name in ACTION_KINDS.items()]
-    )
-    buyers = (
-        items.where((F.col("action_type") == ORDER) & F.col("uid").isNotNull())
-        .groupBy("item_id").agg(F.count_distinct("uid").alias("buyers"))
-    )
-    return (
-        counts.join(buyers, "item_id", "left")
-        .withColumn("buyers", F.coalesce(F.col("buyers"), F.lit(0).cast(T.LongType())))
+    return action.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(
+        *[F.count_if(F.col("action_type") == code).alias(name) for code, name in ACTION_KINDS.items()],
+        F.count_distinct(F.when(F.col("action_type") == ORDER, F.col("uid"))).alias("buyers"),
     )
 
 

@@ -16,21 +16,38 @@ from clicktrail.sources.schemas import ROSTER_MEMBER_TEXT
 ROSTER_TEXT = T.StructType([
     T.StructField("class", T.StringType()),
     T.StructField("total", T.StringType()),
-    T.StructField("members", T.ArrayType(ROSTER_MEMBER_TEXT)),
+    T.StructField("members", T.ArrayType(T.StringType())),
 ])
+#: A body set between two fields of an object: text behind the body breaks what follows it.
+WRAPPED = "d string, end long"
+STRICT = {"allowSingleQuotes": "false"}
 
 
 def is_json_object(body: Column | str) -> Column:
-    """True when ``body`` parses completely as a JSON object (never NULL)."""
+    """True when all of ``body`` is one JSON object under the strict grammar (never NULL).
+
+    The wrapping object must come out with just its own two fields, the last one a hash of the
+    body, so a body that closes the wrapping itself or brings in further fields fails too.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    wrapped = F.concat(F.lit('{"d":'), body, F.lit(',"end":'), F.xxhash64(body), F.lit("}"))
+    read = F.from_json(wrapped, WRAPPED, STRICT)
+    own_fields = F.json_object_keys(wrapped) == F.array(F.lit("d"), F.lit("end"))
+    return F.coalesce((read["end"] == F.xxhash64(body)) & read["d"].startswith("{") & own_fields, F.lit(False))
+
+
+def _roster(body: Column | str) -> Column:
+    """The roster with every field as text; a member that isn't an object has only NULL fields."""
+    doc = F.from_json(F.col(body) if isinstance(body, str) else body, ROSTER_TEXT, STRICT)
+    return doc.withField("members", F.transform(
+        doc["members"], lambda m: F.from_json(m, ROSTER_MEMBER_TEXT, STRICT)))
 
 
 def parse_rosters(rosters: DataFrame, body_col: str = "body") -> DataFrame:
     """Valid roster bodies with ``doc`` = the roster parsed with every field as text."""
     return (
         rosters.where(is_json_object(body_col))
-        .withColumn("doc", F.from_json(F.col(body_col), ROSTER_TEXT))
+        .withColumn("doc", _roster(body_col))
     )
 
 
@@ -41,7 +58,7 @@ def invalid_rosters(rosters: DataFrame, body_col: str = "body") -> DataFrame:
 
 def top_fields(rosters: DataFrame, body_col: str = "body") -> DataFrame:
     """``(roster_id, class, total)`` as text; NULL for bodies that are not valid JSON objects."""
-    doc = F.when(is_json_object(body_col), F.from_json(F.col(body_col), ROSTER_TEXT))
+    doc = F.when(is_json_object(body_col), F.from_json(F.col(body_col), ROSTER_TEXT, STRICT))
     return rosters.select("roster_id", doc["class"].alias("class"), doc["total"].alias("total"))
 
 

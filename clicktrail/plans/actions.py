@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,13 +125,18 @@ def run_daily_order_report(action: DataFrame, run_date: str | dt.date, out_dir:
     with _dynamic_overwrite(spark):
         plain.write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/report")
         smart.write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/smart_by_item")
-    saved = spark.read.parquet(f"{out_dir}/report").where(F.col("date") == F.lit(day))
-    summary = A.counts_document(saved, "area_code", "order_sum", null_label) \
+    # Read under a declared schema: after a first day without orders there are no files to ask.
+    saved = _saved_report(spark, out_dir).where(F.col("date") == F.lit(day))
+    summary = A.counts_document(plain, "area_code", "order_sum", null_label) \
         .select(F.lit(day).alias("date"), "doc")
     write_documents(summary, f"{out_dir}/summary", mode="append")
     return saved.select("area_code", "order_sum", "date")
 
 
+def _saved_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema("area_code string, order_sum long, date date").parquet(f"{out_dir}/report")
+
+
 class _dynamic_overwrite:
     """Context manager: overwrite only the partitions a write produces."""
 
@@ -195,8 +201,9 @@ def run_order_backfill(action: DataFrame, out_dir: str, days_per_batch: int = 7)
 
     Valid days are processed in batches of ``days_per_batch``. Each batch is written with dynamic
     partition overwrite (one partition per day, so a rerun replaces exactly those days) and then
-    recorded in ``out_dir/_done``. A restart skips recorded days; a batch cut short is simply
-    written again, replacing its partial partitions, so nothing is counted twice. Day values that
+    recorded in ``out_dir/_done``. A restart after a stop skips recorded days; a batch cut short is
+    simply written again, replacing its partial partitions, so nothing is counted twice. A run that
+    reaches the end clears the record, so the next one counts every day anew. Day values that
     are not valid dates are written with their row counts to ``out_dir/invalid_days``.
     Returns the report read back from ``out_dir/report``.
     """
@@ -208,8 +215,10 @@ def run_order_backfill(action: DataFrame, out_dir: str, days_per_batch: int = 7)
     done_path = f"{out_dir}/_done"
     try:
         done = {r[0] for r in spark.read.parquet(done_path).select("day").collect()}
-    except Exception:  # no progress recorded yet
-        done = set()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        done = set()  # no progress recorded yet
     todo = [d for d in days if d not in done]
     step = max(days_per_batch, 1)
     for i in range(0, len(todo), step):
@@ -218,7 +227,8 @@ def run_order_backfill(action: DataFrame, out_dir: str, days_per_batch: int = 7)
         with _dynamic_overwrite(spark):
             rows.write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/report")
         spark.createDataFrame([(d,) for d in batch], "day string").write.mode("append").parquet(done_path)
-    return spark.read.parquet(f"{out_dir}/report").select("date", "area_code", "order_sum")
+    spark.createDataFrame([], "day string").write.mode("overwrite").parquet(done_path)
+    return _saved_report(spark, out_dir).select("date", "area_code", "order_sum")
 
 
 # ---------------------------------------------------------------- ingestion
@@ -244,16 +254,18 @@ def run_action_ingest(action: DataFrame, out_dir: str) -> DataFrame:
       so rerunning a day replaces it);
     * ``out_dir/quarantine``: invalid rows with a ``reason``;
     * ``out_dir/repeats``: per day, how many exact repeats were removed.
+
+    All three are partitioned by day, so ingesting one day leaves the others alone.
     """
     spark = action.sparkSession
     valid = action.where(A.is_valid_action())
     with _dynamic_overwrite(spark):
         valid.distinct().write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/clean")
-    (action.where(~A.is_valid_action()).withColumn("reason", A.invalid_reason(action))
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
-    (valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("n"))
-     .groupBy("day").agg(F.sum(F.col("n") - 1).alias("repeats_removed"))
-     .write.mode("overwrite").parquet(f"{out_dir}/repeats"))
+        (action.where(~A.is_valid_action()).withColumn("reason", A.invalid_reason(action))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/quarantine"))
+        (valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("n"))
+         .groupBy("day").agg(F.sum(F.col("n") - 1).alias("repeats_removed"))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/repeats"))
     return spark.read.schema(schemas.ACTION).parquet(f"{out_dir}/clean").select(*action.columns)
 
 

@@ -93,7 +93,7 @@ def test_ingest_drops_repeats_and_quarantines(spark, out_dir):
     reasons = {r.reason for r in spark.read.parquet(f"{out_dir}/quarantine").collect()}
     assert reasons == {"item_position is NULL", "day is not a yyyy-MM-dd date",
                        "action_type outside 1..6", "uid is NULL"}
-    repeats = {r.day: r.repeats_removed for r in spark.read.parquet(f"{out_dir}/repeats").collect()}
+    repeats = {str(r.day): r.repeats_removed for r in spark.read.parquet(f"{out_dir}/repeats").collect()}
     assert repeats["2024-01-17"] == 1
 
 
@@ -210,3 +210,22 @@ def test_reorder_intervals_against_brute_force(spark):
             buyers, all_gaps = want.get(item, (set(), []))
             want[item] = (buyers | {u}, all_gaps + gaps)
     assert got == {k: (len(b), len(g), sum(g) / len(g), max(g)) for k, (b, g) in want.items()}
+
+
+def test_first_day_without_orders_gives_an_empty_report(spark, out_dir):
+    saved = run_daily_order_report(action(spark, []), "2024-01-18", out_dir)
+    assert saved.count() == 0
+    assert [r.doc for r in spark.read.json(f"{out_dir}/summary").collect()] == ["{}"]
+
+
+def test_a_finished_backfill_counts_corrected_days_again(spark, out_dir):
+    order = ("u1", "i1", "p1", 6, 2, "2024-01-17", TS)
+    run_order_backfill(action(spark, [order]), out_dir)
+    corrected = run_order_backfill(action(spark, [order] * 3), out_dir)
+    assert [r.order_sum for r in corrected.collect()] == [3]
+
+
+def test_ingesting_a_day_leaves_the_quarantine_of_others(spark, out_dir):
+    for day in ("2024-01-17", "2024-01-18"):
+        run_action_ingest(action(spark, [(None, "i1", "p1", 6, 2, day, TS)]), out_dir)
+    assert {str(r.day) for r in spark.read.parquet(f"{out_dir}/quarantine").collect()} == {"2024-01-17", "2024-01-18"}

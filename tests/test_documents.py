@@ -46,11 +46,12 @@ def test_increment_first(spark):
 
 
 def test_insert_with_other_fields(spark):
-    new = spark.createDataFrame([(5, "uid", "group_doc")], "_id long, uid string, group_id string")
-    out = Doc.insert(posts(spark), new)
-    assert out.count() == 5
-    row = out.where("_id = 5").first()
-    assert row.author is None and row.group_id == "group_doc"
+    new = spark.createDataFrame([(71, 4, ["a"]), (72, None, None)], "_id long, likes int, tags array<string>")
+    old = posts(spark)
+    out = Doc.insert(old, new)
+    assert out.count() == old.count() + 2 and set(out.columns) == {*old.columns, "tags"}
+    assert {(r._id, r.author, r.likes) for r in out.where("_id > 70").collect()} == {(71, None, 4), (72, None, None)}
+    assert out.where("_id <= 70 AND tags IS NOT NULL").count() == 0
 
 
 BATCH = [

@@ -39,14 +39,11 @@ def snapshot_dict(df):
 
 
 def test_set_and_push_commands(spark):
-    rows = [(1, "SET", "site:home", "example.org"), (2, "lpush", "sites", "alpha"),
-            (3, "LPUSH", "sites", "beta"), (4, "Lpush", "sites", "gamma")]
-    df = log(spark, rows)
-    assert [tuple(r) for r in K.latest_set_values(df).collect()] == [("site:home", "example.org")]
-    recent = K.newest_pushes(df, 0, 2).orderBy("pos").collect()
-    assert [r.value for r in recent] == ["gamma", "beta", "alpha"]
-    again = log(spark, rows + [(5 + i, "LPUSH", "sites", v) for i, v in enumerate(["alpha", "beta", "gamma"])])
-    assert [r.value for r in K.newest_pushes(again, 0, 2).orderBy("pos").collect()] == ["gamma", "beta", "alpha"]
+    pushes = [(10 * k, "Lpush" if k % 2 else "LPUSH", f"q{k % 2}", str(k)) for k in range(1, 8)]
+    df = log(spark, [(75, "set", "limit", "3"), *reversed(pushes), (5, "SET", "limit", "9"), (76, "SET", "mode", "")])
+    assert {tuple(r) for r in K.latest_set_values(df).collect()} == {("limit", "3"), ("mode", "")}
+    newest = K.newest_pushes(df, 1, 2).orderBy("key", "pos").collect()
+    assert [(r.key, r.value) for r in newest] == [("q0", "4"), ("q0", "2"), ("q1", "5"), ("q1", "3")]
 
 
 def random_log(seed, n=300):

@@ -1,4 +1,4 @@
-"""Roster JSON operators and date expressions on made-up rows."""
+"""Roster JSON operators and date expressions."""
 
 from __future__ import annotations
 
@@ -12,10 +12,8 @@ from clicktrail.functions import dates as D
 from clicktrail.operators import nested as N
 from clicktrail.sources.schemas import PUPILS
 
-# A made-up Chinese-language roster, plus made-up variants.
-ROSTER = '{"class":"二年级","total":2,"members":[{"name":"张小明","age":18,"score":95},{"name":"陈一帆","age":28,"score":85}]}'
 ROSTERS = [
-    (1, ROSTER),
+    (1, '{"members":[{"score":7.5,"name":"Ünal"},5,null,{"age":"11","club":"chess"}],"class":"4c","total":4}'),
     (2, '{"class":"B","total":"3","members":[{"name":"x","age":"7"},{"name":null,"age":8,"score":1}]}'),
     (3, '{"class":"C","total":1,"members":[{"na'),
     (4, '{"class":"D","school":"s"}'),
@@ -28,20 +26,40 @@ def rosters(spark):
 
 def test_top_fields(spark):
     got = {r.roster_id: (r["class"], r.total) for r in N.top_fields(rosters(spark)).collect()}
-    assert got == {1: ("二年级", "2"), 2: ("B", "3"), 3: (None, None), 4: ("D", None)}
+    assert got == {1: ("4c", "4"), 2: ("B", "3"), 3: (None, None), 4: ("D", None)}
 
 
 def test_flatten_and_mismatch(spark):
     parsed = N.parse_rosters(rosters(spark))
     members = N.flatten_members(parsed).orderBy("roster_id", "idx").collect()
     assert [(r.roster_id, r.idx, r.name, r.age, r.score) for r in members] == [
-        (1, 0, "张小明", "18", "95"), (1, 1, "陈一帆", "28", "85"),
+        (1, 0, "Ünal", None, "7.5"), (1, 1, None, None, None), (1, 2, None, None, None), (1, 3, None, "11", None),
         (2, 0, "x", "7", None), (2, 1, None, "8", "1")]
     mism = {r.roster_id: (r.stated_total, r.member_count) for r in N.total_mismatches(parsed).collect()}
     assert mism == {2: ("3", 2), 4: (None, 0)}
     assert [r.roster_id for r in N.invalid_rosters(rosters(spark)).collect()] == [3]
 
 
+@pytest.mark.parametrize("body", [
+    '{"class":"x"} trailing', '{"class":"x"}}', '{"class":"x"}{"class":"y"}', "{'class':'x'}", '{"class":"a\tb"}',
+    '[{"class":"x"}]', '"text"', "", None, '{"class":"x"},"end":1,"more":{}', '{"class":"x"},"end":1}',
+])
+def test_bodies_that_are_no_json_object(spark, body):
+    rows = spark.createDataFrame([(1, body)], "roster_id long, body string")
+    assert N.parse_rosters(rows).count() == 0 and N.invalid_rosters(rows).count() == 1
+
+
+def test_days_and_times_in_a_zone_with_summer_time(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30), "2024-03-05\n")], "ts timestamp_ntz, day string")
+        assert tuple(df.select(D.short_text("ts"), D.long_text("ts"), D.is_valid_day("day")).first()) == (
+            "2024-03-10 02:30:00", "Sun Mar 10 02:30:00 UTC 2024", False)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_build_documents(spark):
     pupils = spark.createDataFrame(
         [(1, "c", "b", 9, None), (2, "c", "a", None, 3), (3, "c", None, 5, 5), (4, "c", "a", 1, 2),

@@ -1,4 +1,4 @@
-"""Sequence, word and small-table operators on made-up lines and lists."""
+"""Sequence, word and small-table operators."""
 
 from __future__ import annotations
 
@@ -50,14 +50,14 @@ def test_pair_counts_same_under_repartitioning(spark):
     assert a == b
 
 
-def test_words_fixture(spark):
-    # Made-up phrases.
-    lines = seq_lines(spark, ["hello welcome", "world hello", "hello world", "hello world welcome"])
+def test_words_and_their_joined_neighbours(spark):
+    lines = seq_lines(spark, ["rain", "", None, "late late rain stops", "rain  stops ", "Rain stops late"])
     words = S.explode_tokens(lines, " ")
-    assert words.count() == 9
-    assert sorted(r.token for r in words.select("token").distinct().collect()) == ["hello", "welcome", "world"]
+    assert {(r.line_id, r.token) for r in words.where("pos = 1").collect()} == {(3, "late"), (4, ""), (5, "stops")}
+    assert {r.token for r in words.select("token").distinct().collect()} == {"rain", "", "late", "stops", "Rain"}
     counts = {r.pair: r["count"] for r in S.adjacent_pair_counts(lines, " ", "").collect()}
-    assert counts == {"helloworld": 2, "hellowelcome": 1, "worldhello": 1, "worldwelcome": 1}
+    assert counts == {"latelate": 1, "laterain": 1, "rainstops": 1, "rain": 1, "stops": 1, "Rainstops": 1,
+                      "stopslate": 1}
 
 
 def test_concat_keys_collide(spark):
@@ -77,29 +77,28 @@ def test_max_length_counts_code_points(spark):
 
 
 def test_first_and_skip_first(spark):
-    df = spark.createDataFrame([(1, "1"), (2, "make"), (3, "2")], "seq long, value string")
-    assert S.first_row(df, "seq").first().value == "1"
-    rest = S.skip_first(df, "seq")
-    assert [r.value for r in rest.orderBy("seq").collect()] == ["make", "2"]
+    df = spark.createDataFrame([(40, None), (12, "p"), (7, "q"), (90, "p")], "seq long, value string")
+    assert S.first_row(df, "seq").first().value == "q"
+    assert [r.value for r in S.skip_first(df, "seq").orderBy("seq").collect()] == ["p", None, "p"]
     assert S.skip_first(df.where("false"), "seq").count() == 0
 
 
 def test_remove_all_keeps_repeats(spark):
-    df = spark.createDataFrame([(1, "make"), (2, "2"), (3, "2"), (4, "")], "seq long, value string")
-    kept = remove_values(df, values_frame(spark, ["make", ""]))
-    assert [r.value for r in kept.orderBy("seq").collect()] == ["2", "2"]
-    assert remove_values(df, values_frame(spark, [])).count() == 4
+    values = ["s", "t", "s", "S", " s", "u", "t"]
+    df = spark.createDataFrame(list(enumerate(values)), "seq long, value string")
+    kept = remove_values(df, values_frame(spark, ["s", "u", "absent"]))
+    assert [r.value for r in kept.orderBy("seq").collect()] == ["t", "S", " s", "t"]
+    assert remove_values(df, values_frame(spark, [])).count() == 7
 
 
 def test_cross_labels(spark):
-    left = spark.createDataFrame([("hello",), ("hi",), ("你好",)], "item_position string")
-    right = spark.createDataFrame([(1,), (2,), (2,), (None,)], "rec_type int")
+    left = spark.createDataFrame([("A07",), ("é-9",), ("",)], "item_position string")
+    right = spark.createDataFrame([(5,), (None,), (-1,), (5,), (30,)], "rec_type int")
     got = cross_labels(left, right, "item_position", "rec_type")
-    assert got.count() == 6
-    assert "你好 2" in {r.label for r in got.collect()}
+    assert got.count() == 9
     rows = {tuple(r) for r in got.collect()}
     assert {tuple(r) for r in cross_labels(left, right, "item_position", "rec_type", max_right=1).collect()} == rows
-    assert rows == {(a, b, f"{a} {b}") for a in ("hello", "hi", "你好") for b in (1, 2)}
+    assert rows == {(a, b, f"{a} {b}") for a in ("A07", "é-9", "") for b in (-1, 5, 30)}
 
 
 def test_pair_job_writes_text(spark, tmp_path):
