@@ -40,6 +40,7 @@ def test_flatten_and_mismatch(spark):
     assert [r.roster_id for r in N.invalid_rosters(rosters(spark)).collect()] == [3]
 
 
+# Made up for the test and broken on purpose.
 @pytest.mark.parametrize("body", [
     '{"class":"x"} trailing', '{"class":"x"}}', '{"class":"x"}{"class":"y"}', "{'class':'x'}", '{"class":"a\tb"}',
     '[{"class":"x"}]', '"text"', "", None, '{"class":"x"},"end":1,"more":{}', '{"class":"x"},"end":1}',
