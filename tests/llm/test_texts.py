@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clicktrail.llm.fingerprints import as_text, likeness, signatures
+from clicktrail.llm.fingerprints import as_text, like_fingerprints, likeness, signatures
 from clicktrail.llm.mixing import mix_sources, poisson_steps
 from clicktrail.llm.pieces import load_pieces, with_round_trip
 from clicktrail.llm.quality import score_quality, train_quality
@@ -107,3 +107,31 @@ def test_fingerprints_follow_the_words_behind_anchors(spark):
     near, none, both = pair.select(likeness(F.col("a"), F.col("b")), likeness(F.col("a"), F.col("c")),
                                    likeness(F.col("c"), F.col("c"))).first()
     assert 0 < near < 1 and none == 0 and both == 1
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_like_fingerprints_equal_a_comparison_of_all_pairs(spark, percent):
+    """Every two texts of the test are compared; some are copies, some differ in a few words."""
+    rng = np.random.default_rng(percent)
+    texts = [None, "", " \n", "alone"]
+    for _ in range(12):
+        base = [f"w{k}" for k in rng.integers(0, 400, rng.choice([1, 4, 5, 8, 30]))]
+        for changes in (0, 0, 1, 2, 4):
+            words = list(base)
+            for k in rng.integers(0, len(words), changes):
+                words[k] = f"x{rng.integers(0, 9)}"
+            texts.append(" ".join(f"the {w} common" for w in words))
+    docs = spark.createDataFrame([(k, t, "clash") for k, t in enumerate(texts)] + [(None, "the lost row", "clash")],
+                                 "doc_id long, text string, found string")
+    sets = {r.doc_id: frozenset(r.s) for r in docs.where("doc_id is not null").select(
+        "doc_id", signatures(F.col("text")).alias("s")).collect() if r.s}
+    first = {}
+    for k in sorted(sets):
+        first.setdefault(sets[k], k)
+    want = {(a, b) for s, a in first.items() for t, b in first.items()
+            if a < b and 100 * len(s & t) >= percent * len(s | t)}
+    members, links = like_fingerprints(docs, percent)
+    assert {tuple(r) for r in members.collect()} == {(k, first[s]) for k, s in sets.items()}
+    got = [(r.a, r.b) for r in links.collect()]
+    assert len(got) == len(set(got)) and set(got) == want and want
+    assert all(part.count() == 0 for part in like_fingerprints(docs.limit(0), percent))
