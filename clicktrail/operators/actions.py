@@ -379,25 +379,14 @@ def clean_actions(action: DataFrame) -> DataFrame:
     return action.where(is_valid_action()).distinct()
 
 
-def cross_labels(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
-                 max_right: int = 10_000) -> DataFrame:
+def cross_labels(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
     """Every ``left_col`` value with every ``right_col`` value and ``label = left + ' ' + right``.
 
-    The output is the full grid, so its size is the product of the two sides by definition. When
-    the right side is a short list of codes (at most ``max_right`` distinct values, such as
-    recommendation types) they are gathered into one sorted array by a scalar subquery and exploded
-    next to each left row, so the left side is never shuffled or joined. A longer right side is
-    paired by a distributed Cartesian product of the two sides instead, which spreads the grid over
-    pairs of partitions rather than holding the right side in every task.
+    The output is the full grid, so its size is the product of the two sides by definition. Repeated
+    and NULL values of the right side count once and not at all.
     """
     values = right.select(right_col).where(F.col(right_col).isNotNull()).distinct()
-    n = values.limit(max_right + 1).count()
-    if n > max_right:
-        paired = left.select(left_col).crossJoin(values)
-    else:
-        codes = values.agg(F.sort_array(F.collect_list(right_col))).scalar()
-        paired = left.select(left_col, F.explode(codes).alias(right_col))
-    return paired.withColumn(
+    return left.select(left_col).crossJoin(values).withColumn(
         "label", F.concat(F.col(left_col), F.lit(" "), F.col(right_col).cast("string"))
     )
 

@@ -133,8 +133,11 @@ def remove_users(clicks: DataFrame, blocked: DataFrame, user_col: str = "uid") -
 
 
 def contains_all_values(values: DataFrame, required: DataFrame, value_col: str = "uid") -> DataFrame:
-    """One row ``all_present``: every value of ``required`` occurs in ``values[value_col]``."""
+    """One row ``all_present``: every value of ``required`` occurs in ``values[value_col]``.
+
+    The log is first cut down to required values, so a short list never makes the whole log shuffle.
+    """
     req = required.select(F.col(required.columns[0]).alias("_req")).distinct()
-    present = values.select(F.col(value_col).alias("_req")).where(F.col("_req").isNotNull())
+    present = values.select(F.col(value_col).alias("_req")).join(req, "_req", "left_semi").distinct()
     missing = req.join(present, "_req", "left_anti")
     return missing.agg((F.count(F.lit(1)) == 0).alias("all_present"))

@@ -92,12 +92,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     return nodes.unionByName(roots)
 
 
-BROADCAST_NODES = 2_000_000
-
-
 def stationary_rank(shares: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
-                    block: int = 10, max_iter: int = 5000,
-                    broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
+                    block: int = 10, max_iter: int = 5000) -> DataFrame:
     """``(node, rank)`` of the random walk given by ``shares (src, dst, share)``.
 
     ``rank`` is the unique vector summing to 1 with
@@ -108,8 +104,7 @@ def stationary_rank(shares: DataFrame, damping: float = 0.85, rel_tol: float = 1
     node whose value moved by a relative ``D`` over the last block has at most about
     ``D * d^block / (1 - d^block)`` relative error left; iteration stops when that estimate is
     below ``rel_tol`` for every node (default 1e-5, well inside a 0.1% tolerance).
-    The per-node vector is broadcast to the edge scan only when the counted node number is at
-    most ``broadcast_nodes``; otherwise both sides are shuffled by node.
+    How the per-node vector meets the edges is Spark's choice, by the vector's size in bytes.
     """
     spark = shares.sparkSession
     shares, shares_path = materialize(shares.select("src", "dst", "share"), "rank-shares")
@@ -120,11 +115,6 @@ def stationary_rank(shares: DataFrame, damping: float = 0.85, rel_tol: float = 1
     m = nodes.count()
     if m == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
-    small = m <= broadcast_nodes
-
-    def maybe_broadcast(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
     base = 1.0 / m
     factor = damping ** block / (1 - damping ** block)
     # Only nodes with incoming shares change; every other node stays at ``base``, so ``x`` holds
@@ -136,14 +126,14 @@ def stationary_rank(shares: DataFrame, damping: float = 0.85, rel_tol: float = 1
         prev = x
         for _ in range(block):
             x = (
-                shares.join(maybe_broadcast(x.withColumnRenamed("node", "src")), "src", "left")
+                shares.join(x.withColumnRenamed("node", "src"), "src", "left")
                 .groupBy(F.col("dst").alias("node"))
                 .agg((F.lit(base) + F.lit(damping)
                       * F.sum(F.coalesce(F.col("x"), F.lit(base)) * F.col("share"))).alias("x"))
             )
         x, new_path = materialize(x, "rank-x")
         done += block
-        change = x.join(maybe_broadcast(prev.withColumnRenamed("x", "_p")), "node").agg(
+        change = x.join(prev.withColumnRenamed("x", "_p"), "node").agg(
             F.max(F.abs(F.col("x") - F.col("_p")) / F.col("x"))).first()[0]
         discard(spark, x_path)
         x_path = new_path

@@ -130,3 +130,15 @@ def test_propensity_matches_newton(spark, tables_root):
     assert len(merged) == len(pc) == len(got)
     ok = np.abs(merged.p - merged.want) <= np.maximum(1e-4, 0.01 * merged.want)
     assert ok.all(), merged[~ok].head()
+
+
+def test_propensity_of_rare_positions_beside_huge_ones(spark):
+    """A position with one cell is fitted by that cell's own rate, however few rows it has."""
+    huge = 10**10
+    cells = spark.createDataFrame([
+        ("a", 1, huge, huge // 8), ("a", 2, huge, huge // 4), ("b", 1, huge, huge // 2), ("b", None, huge, huge // 5),
+        ("never", 1, 40, 0), ("always", 2, 40, 40), ("zz", 2, 50, 20),
+    ], "item_position string, rec_type int, rows long, orders long")
+    got = {(r.item_position, r.rec_type): r.p for r in Mo.cell_probabilities(Mo.fit_propensity(cells), cells).collect()}
+    want = {("a", 1): 0.125, ("a", 2): 0.25, ("b", 1): 0.5, ("b", None): 0.2, ("never", 1): 0, ("always", 2): 1, ("zz", 2): 0.4}
+    assert all(abs(got[k] - p) <= 1e-4 for k, p in want.items()), got

@@ -97,7 +97,6 @@ def test_cross_labels(spark):
     got = cross_labels(left, right, "item_position", "rec_type")
     assert got.count() == 9
     rows = {tuple(r) for r in got.collect()}
-    assert {tuple(r) for r in cross_labels(left, right, "item_position", "rec_type", max_right=1).collect()} == rows
     assert rows == {(a, b, f"{a} {b}") for a in ("A07", "é-9", "") for b in (-1, 5, 30)}
 
 
