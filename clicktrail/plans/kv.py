@@ -121,8 +121,13 @@ def run_kv_snapshot(log: DataFrame, snapshot_root: str) -> tuple[str, DataFrame]
     target = f"{snapshot_root}/version={number + 1:09d}"
     state.withColumn("last_seq", F.lit(top_seq if top_seq is not None else last_seq).cast("bigint")) \
         .write.mode("error").parquet(target)
-    K.rejected_writes(log).where(F.col("seq") > F.lit(last_seq if last_seq is not None else -(2**63)))\
-        .write.mode("error").parquet(f"{snapshot_root}/rejects/version={number + 1:09d}")
+    rejected = K.rejected_writes(new_writes)
+    if previous is not None:
+        # A key that held a string before these writes rejects every push among them.
+        strings = previous.where(F.col("kind") == "string").select("key")
+        rejected = rejected.join(strings, "key", "left_anti").unionByName(
+            new_writes.where(K.is_cmd("lpush")).join(strings, "key", "left_semi"))
+    rejected.select(*log.columns).write.mode("error").parquet(f"{snapshot_root}/rejects/version={number + 1:09d}")
     return target, spark.read.parquet(target).drop("last_seq")
 
 

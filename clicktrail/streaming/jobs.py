@@ -60,15 +60,15 @@ def _upsert_sink(table: KeyedTable):
 # ---------------------------------------------------------------- click log
 
 def start_click_ingest(lines: DataFrame, out_dir: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Parse click lines into ``out_dir/clean`` (one row per ``line_id``, repeats of a line id
-    delivered later are dropped) and append malformed lines to ``out_dir/rejects``."""
+    """Parse click lines into ``out_dir/clean`` and append malformed ones to ``out_dir/rejects``, one
+    row per ``line_id`` in both: repeats of a line id delivered later are dropped."""
     parsed = C.with_click_fields(lines)
     clean = (
         parsed.where("valid").select("line_id", "item_id", "uid").dropDuplicates(["line_id"])
         .writeStream.format("parquet").outputMode("append")
     )
     rejects = (
-        parsed.where(~F.col("valid")).select("line_id", "line")
+        parsed.where(~F.col("valid")).select("line_id", "line").dropDuplicates(["line_id"])
         .writeStream.format("parquet").outputMode("append")
     )
     return [
@@ -236,14 +236,14 @@ def _kv_view(state: DataFrame) -> DataFrame:
 
 
 def start_kv_snapshot(writes: DataFrame, out_dir: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Keep the store snapshot current in ``out_dir/snapshot``; rejected pushes are written to
-    ``out_dir/rejects`` as ``(key, seq)``.
+    """Keep the store snapshot current in ``out_dir/snapshot``; :func:`rejected_pushes` reads the
+    pushes that the store rejected.
 
     The seq order of writes, not their arrival, decides the result: the snapshot depends only on
     facts that merge in any order (see :func:`_kv_summary`). Each micro-batch is summarized in the
     JVM, merged with the stored facts of its keys and upserted as a version named by the batch id,
-    so a replayed batch rewrites the same version. A push is reported as rejected when a SET with
-    a smaller seq is known for its key once its batch is applied.
+    so a replayed batch rewrites the same version. Every push is kept as ``(key, seq)`` in
+    ``out_dir/pushes``, since a SET that arrives later can still turn out to precede it.
     """
     table = KeyedTable(f"{out_dir}/snapshot", ["key"])
 
@@ -259,9 +259,8 @@ def start_kv_snapshot(writes: DataFrame, out_dir: str, available_now: bool = Tru
                 previous.select(*summary.columns), summary)
             merged = merged.persist()
             table.upsert(merged.join(_kv_view(merged), "key", "left"), batch_id)
-            (batch.where(K.is_cmd("lpush")).join(merged.select("key", "min_set_seq"), "key")
-             .where(F.col("seq") > F.col("min_set_seq")).select("key", "seq")
-             .write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id:012d}"))
+            (batch.where(K.is_cmd("lpush")).select("key", "seq")
+             .write.mode("overwrite").parquet(f"{out_dir}/pushes/batch={batch_id:012d}"))
             merged.unpersist()
         finally:
             batch.unpersist()
@@ -270,6 +269,18 @@ def start_kv_snapshot(writes: DataFrame, out_dir: str, available_now: bool = Tru
     return [run_available(q, _ck(out_dir, "snapshot"), available_now)]
 
 
+def rejected_pushes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(key, seq)`` of the pushes that :func:`start_kv_snapshot` has seen so far and whose key was
+    SET at a smaller ``seq``, whichever of the two arrived first."""
+    state = KeyedTable(f"{out_dir}/snapshot", ["key"]).read(spark)
+    if state is None:
+        return spark.createDataFrame([], "key string, seq bigint")
+    return (
+        spark.read.parquet(f"{out_dir}/pushes").join(state.select("key", "min_set_seq"), "key")
+        .where(F.col("seq") > F.col("min_set_seq")).select("key", "seq")
+    )
+
+
 def streaming_kv_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The key/value store snapshot kept current over the streamed write log."""
     out = fresh_dir(spark, "stream-kv")

@@ -75,6 +75,14 @@ def test_incremental_snapshot_equals_full_replay(spark, tmp_path):
     assert snapshot_dict(same) == replay(rows)
 
 
+def test_snapshot_job_reports_pushes_onto_strings_of_earlier_runs(spark, tmp_path):
+    root = str(tmp_path / "kv")
+    run_kv_snapshot(log(spark, [(1, "SET", "name", "x"), (2, "LPUSH", "queue", "x")]), root)
+    run_kv_snapshot(log(spark, [(3, "LPUSH", "name", "y"), (4, "LPUSH", "queue", "y"), (5, "SET", "name", "z"),
+                                (6, "lpush", "name", "y"), (7, "SET", "fresh", "z"), (8, "LPUSH", "fresh", "z")]), root)
+    assert sorted(r.seq for r in spark.read.parquet(f"{root}/rejects").collect()) == [3, 6, 8]
+
+
 def test_key_activity(spark):
     rows = [(1, "SET", "k", "a"), (2, "set", "k", "a"), (3, "LPUSH", "k", "b"), (4, "LPUSH", "j", "c")]
     act = {r.key: r for r in K.key_activity(log(spark, rows)).collect()}

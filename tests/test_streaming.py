@@ -33,8 +33,8 @@ def test_click_streams_survive_restart(spark, tmp_path):
     drop(spark, src, "a", part1, schemas.CLICK_LINES)
     for q in J.start_click_ingest(stream(spark, src, schemas.CLICK_LINES), out):
         q.awaitTermination()
-    # A restart picks up only the new file; line 2 is delivered again and must appear once.
-    drop(spark, src, "b", part2 + [(2, "i1:u2")], schemas.CLICK_LINES)
+    # A restart picks up only the new file; lines 2 and 3 are delivered again and must appear once.
+    drop(spark, src, "b", part2 + [(2, "i1:u2"), (3, "bad")], schemas.CLICK_LINES)
     for q in J.start_click_ingest(stream(spark, src, schemas.CLICK_LINES), out):
         q.awaitTermination()
     all_lines = spark.createDataFrame(part1 + part2, schemas.CLICK_LINES)
@@ -79,7 +79,20 @@ def test_kv_stream_orders_by_seq_not_arrival(spark, tmp_path):
     want = {r.key: (r.kind, r.value, r.length, r.head)
             for r in K.snapshot(spark.createDataFrame(later + earlier, schemas.KV_WRITES)).collect()}
     assert got == want == {"l": ("list", None, 4, ["d", "c", "b"]), "s": ("string", "new", None, None)}
-    assert [r.seq for r in spark.read.parquet(f"{out}/rejects").collect()] == [12]
+    assert [r.seq for r in J.rejected_pushes(spark, out).collect()] == [12]
+
+
+def test_pushes_are_rejected_by_a_set_that_arrives_later(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    ts = dt.datetime(2024, 3, 1)
+    assert J.rejected_pushes(spark, out).count() == 0
+    found = []
+    for name, rows in (("a", [(5, "LPUSH", "k"), (2, "LPUSH", "k"), (6, "LPUSH", "free")]), ("b", [(3, "SET", "k")])):
+        drop(spark, src, name, [(seq, ts, cmd, key, "v") for seq, cmd, key in rows], schemas.KV_WRITES)
+        for q in J.start_kv_snapshot(stream(spark, src, schemas.KV_WRITES), out):
+            q.awaitTermination()
+        found.append([tuple(r) for r in J.rejected_pushes(spark, out).collect()])
+    assert found == [[], [("k", 5)]]
 
 
 def test_action_streams(spark, tmp_path):
