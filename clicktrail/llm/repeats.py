@@ -10,6 +10,9 @@ one anchor form a run.
    comparisons find the common extension of two suffixes by binary search over prefix polynomial
    hashes. Neighbours that agree over the full length are checked byte by byte.
 3. The strings found are cut out of their documents.
+
+No task gathers what many documents share: copies of the commonest runs are settled before runs are
+shuffled, and the windows of an anchor with too many of them to sort are grouped by hash instead.
 """
 
 from __future__ import annotations
@@ -30,8 +33,10 @@ GRAM = 32
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(3).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = np.uint64((1 << 31) - 1)
-#: Windows that are sorted together, more only if one anchor has more.
+#: Windows that are sorted together: one anchor's, and further anchors' until there are so many.
 SORTED = 300_000
+#: Runs settled before the shuffle, and the share of documents read to find the commonest ones.
+COMMONEST, SAMPLED = 1000, 0.02
 
 
 class PrefixHashes:
@@ -161,12 +166,45 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInPandas(find, "seed long, block long, doc_id long, start int, windows int")
 
 
-def _partly_repeated(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+def _without_common_copies(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """All runs but the later copies of the commonest ones, and those copies.
+
+    A sample tells which runs are common. It only decides where a copy is found, here or after the
+    shuffle, never whether.
+    """
+    runs, place = _runs(docs, length), F.struct("doc_id", "start")
+    common, _ = materialize(
+        _runs(docs.sample(SAMPLED, seed=0), length).groupBy("seed", "block").count().where("count > 1")
+        .orderBy(F.desc("count"), "seed", "block").limit(COMMONEST).select("seed", "block"), "common-runs")
+    first, _ = materialize(
+        runs.join(F.broadcast(common), ["seed", "block"]).groupBy("seed", "block").agg(F.min(place).alias("first")),
+        "first-common-runs")
+    marked = runs.join(F.broadcast(first), ["seed", "block"], "left").withColumn(
+        "copy", F.coalesce(place > F.col("first"), F.lit(False))).drop("first")
+    return marked.where(~F.col("copy")).drop("copy"), marked.where("copy").drop("copy")
+
+
+def _repeated_by_hash(rows: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, start, windows)`` of the single windows in ``rows`` that also start earlier."""
+    windows = rows.select("doc_id", "start", "bytes", F.explode(
+        F.sequence(F.lit(0), F.length("bytes") - length)).alias("i")).select(
+        F.unhex(F.md5(F.substring(F.col("bytes"), F.col("i") + 1, F.lit(length)))).alias("window"),
+        F.struct("doc_id", (F.col("start") + F.col("i")).alias("start")).alias("place"))
+    first = windows.groupBy("window").agg(F.min("place").alias("first"))
+    return windows.join(first, "window").where(F.col("place") > F.col("first")).select(
+        "place.doc_id", "place.start", F.lit(1).alias("windows"))
+
+
+def _partly_repeated(docs: DataFrame, runs: DataFrame, length: int, most: int) -> DataFrame:
     """``(doc_id, start, windows)`` repeated inside runs that are not repeated as a whole."""
+    crowded, _ = materialize(
+        runs.groupBy("seed").agg(F.sum("windows").alias("n")).where(F.col("n") > most).select("seed"), "crowded-anchors")
     context = F.substring(F.col("text").cast("binary"), F.col("r.start") + 1, F.col("r.windows") + length - 1)
-    lists = runs.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "start", "windows")).alias("runs"))
-    rows = docs.join(lists, "doc_id").select("doc_id", "text", F.explode("runs").alias("r")).select(
-        F.col("r.seed").alias("seed"), "doc_id", F.col("r.start").alias("start"), context.alias("bytes"))
+
+    def with_bytes(runs: DataFrame) -> DataFrame:
+        lists = runs.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "start", "windows")).alias("runs"))
+        return docs.join(lists, "doc_id").select("doc_id", "text", F.explode("runs").alias("r")).select(
+            F.col("r.seed").alias("seed"), "doc_id", F.col("r.start").alias("start"), context.alias("bytes"))
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def found(rows: list[tuple]) -> pd.DataFrame:
@@ -186,8 +224,9 @@ def _partly_repeated(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame
         if waiting:
             yield found(waiting)
 
-    return rows.repartition("seed").sortWithinPartitions("seed").mapInPandas(
-        compare, "doc_id long, start int, windows int")
+    sorted_ = with_bytes(runs.join(crowded, "seed", "left_anti")).repartition("seed").sortWithinPartitions(
+        "seed").mapInPandas(compare, "doc_id long, start int, windows int")
+    return sorted_.unionByName(_repeated_by_hash(with_bytes(runs.join(crowded, "seed", "left_semi")), length))
 
 
 def anchored_at(data: np.ndarray, seed: int) -> int:
@@ -196,27 +235,30 @@ def anchored_at(data: np.ndarray, seed: int) -> int:
     return np.flatnonzero(grams.view(np.int64) == seed)[0]
 
 
-def drop_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, length: int = 100, most: int = SORTED) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every document: its UTF-8 bytes without
     those covered by a string of ``length`` bytes that also starts earlier, in a document with a
     smaller ``doc_id`` or further ahead in the same one.
 
     Strings don't cross documents, may overlap, and are judged on the input, not on what is left.
     ``kept`` is binary, since a cut may fall inside a character. Null texts count as empty.
-    ``doc_id`` must be unique; rows without one are left out.
+    ``doc_id`` must be unique; rows without one are left out. An anchor with over ``most`` windows
+    has them compared by hash, spread over tasks, instead of sorted in one; the result is the same.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    runs, copies = _without_common_copies(docs, length)
     same_run, same_seed = Window.partitionBy("seed", "block"), Window.partitionBy("seed")
     place = F.struct("doc_id", "start")
     judged = (
-        _runs(docs, length).repartition("seed")
+        runs.repartition("seed")
         .withColumn("whole", F.min(place).over(same_run) < place)
         .withColumn("several", F.min("block").over(same_seed) < F.max("block").over(same_seed))
         .where(F.col("whole") | F.col("several")).select("seed", "doc_id", "start", "windows", "whole")
+        .unionByName(copies.select("seed", "doc_id", "start", "windows", F.lit(True).alias("whole")))
     )
     judged, _ = materialize(judged, "repeated-runs")
     spans = judged.where("whole").select("doc_id", "start", "windows").unionByName(
-        _partly_repeated(docs, judged.where(~F.col("whole")), length))
+        _partly_repeated(docs, judged.where(~F.col("whole")), length, most))
     spans = spans.groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
 

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from clicktrail.llm import repeats
 from clicktrail.llm.line_dedup import drop_shared_lines
 from clicktrail.llm.near_dedup import near_duplicates
 from clicktrail.llm.repeats import drop_repeated_strings
@@ -86,7 +87,9 @@ def test_vectors_equal_all_pairs(spark):
         i: (sum(linked(i, j) for j in label), want[i], want[i] == i) for i in label}
 
 
-def test_repeated_strings_equal_a_scan_of_all_windows(spark):
+@pytest.mark.parametrize("sampled, most", [(0.02, 300_000), (1.0, 300_000), (1.0, 50)])
+def test_repeated_strings_equal_a_scan_of_all_windows(spark, monkeypatch, sampled, most):
+    monkeypatch.setattr(repeats, "SAMPLED", sampled)
     rng = random.Random(1)
     passage = "".join(rng.choice("abcdé ") for _ in range(400))
     texts = {i: "".join(rng.choice("abcdé ") for _ in range(rng.choice([0, 50, 300])))
@@ -102,7 +105,7 @@ def test_repeated_strings_equal_a_scan_of_all_windows(spark):
             seen.add(data[k:k + 100])
         spans = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
         want[i] = (len(data), int(gone.sum()), spans, bytes(b for b, g in zip(data, gone) if not g))
-    got = drop_repeated_strings(spark.createDataFrame([(i, t, "clash") for i, t in texts.items()], DOCS)).collect()
+    got = drop_repeated_strings(spark.createDataFrame([(i, t, "clash") for i, t in texts.items()], DOCS), most=most).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
