@@ -1,8 +1,8 @@
 """Command-line runner for the batch and streaming jobs.
 
 Run with ``spark-submit clicktrail/cli.py <job> ...`` (or ``python -m clicktrail.cli``). Every
-job reads tables from ``--tables`` (one Parquet dataset per table) unless it reads a text log,
-and writes under ``--out``. The session's ``spark.checkpoint.dir`` must name a folder all
+job reads tables from ``--tables`` (one Parquet dataset per table) unless it reads a text log or, where
+``--action-table`` is offered, a catalog table, and writes under ``--out``. The session's ``spark.checkpoint.dir`` must name a folder all
 executors share.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.operators.clicks import parse_clicks
 from clicktrail.plans import actions, clicks, kv, models, posts, rosters, sequences
@@ -24,21 +24,32 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="clicktrail", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="job", required=True)
 
-    def job(name: str, help_text: str, tables: bool = True) -> argparse.ArgumentParser:
+    def job(name: str, help_text: str, tables: bool = True, catalog: bool = False) -> argparse.ArgumentParser:
         j = sub.add_parser(name, help=help_text)
-        if tables:
+        if catalog:
+            source = j.add_mutually_exclusive_group(required=True)
+            source.add_argument("--tables", help="folder of Parquet tables")
+            source.add_argument("--action-table", help="catalog name of the action table")
+        elif tables:
             j.add_argument("--tables", required=True, help="folder of Parquet tables")
         j.add_argument("--out", required=True, help="output folder owned by this job")
         return j
 
-    job("daily-order-report", "one day's plain orders per position, summary and smart branch") \
-        .add_argument("--run-date", required=True, help="yyyy-MM-dd; the report covers the day before")
-    job("order-backfill", "the daily report for every load day, resumable") \
+    def document_store(j: argparse.ArgumentParser) -> None:
+        j.add_argument("--format", default="json", help="Spark data source that documents are saved with")
+        j.add_argument("--option", action="append", default=[], metavar="KEY=VALUE",
+                       help="option of that data source; may be given several times")
+
+    j = job("daily-order-report", "one day's plain orders per position, summary and smart branch", catalog=True)
+    j.add_argument("--run-date", required=True, help="yyyy-MM-dd; the report covers the day before")
+    document_store(j)
+    job("order-backfill", "the daily report for every load day, resumable", catalog=True) \
         .add_argument("--days-per-batch", type=int, default=7)
-    job("action-ingest", "validate, deduplicate and partition the action table by day")
+    job("action-ingest", "validate, deduplicate and partition the action table by day", catalog=True)
     job("click-ingest", "parse the click log into clean and quarantined lines")
     j = job("top-item-report", "top item by distinct users from a text click log", tables=False)
     j.add_argument("--log", required=True, help="folder or glob of click log text files")
+    document_store(j)
     j = job("pair-counts", "neighbour-pair counts of a text sequence log", tables=False)
     j.add_argument("--log", required=True, help="folder or glob of sequence text files")
     job("post-upsert", "merge post_batch into posts as a new collection version")
@@ -92,18 +103,25 @@ STREAMS = {
 def run(args: argparse.Namespace, spark: SparkSession) -> dict:
     """Run one job; returns a small summary for the log."""
     t = getattr(args, "tables", None)
+    options = dict(pair.split("=", 1) for pair in getattr(args, "option", []))
+
+    def action() -> DataFrame:
+        name = getattr(args, "action_table", None)
+        return spark.table(name) if name else read_table(spark, t, "action")
+
     if args.job == "daily-order-report":
-        rows = actions.run_daily_order_report(read_table(spark, t, "action"), args.run_date, args.out)
+        rows = actions.run_daily_order_report(action(), args.run_date, args.out, fmt=args.format, options=options)
         return {"rows": rows.count()}
     if args.job == "order-backfill":
-        return {"rows": actions.run_order_backfill(read_table(spark, t, "action"), args.out,
+        return {"rows": actions.run_order_backfill(action(), args.out,
                                                    args.days_per_batch).count()}
     if args.job == "action-ingest":
-        return {"rows": actions.run_action_ingest(read_table(spark, t, "action"), args.out).count()}
+        return {"rows": actions.run_action_ingest(action(), args.out).count()}
     if args.job == "click-ingest":
         return {"rows": clicks.run_click_log_ingest(read_table(spark, t, "click_lines"), args.out).count()}
     if args.job == "top-item-report":
-        return {"document": [r.asDict() for r in clicks.run_top_item_report(spark, args.log, args.out).collect()]}
+        doc = clicks.run_top_item_report(spark, args.log, args.out, fmt=args.format, options=options)
+        return {"document": [r.asDict() for r in doc.collect()]}
     if args.job == "pair-counts":
         sequences.run_adjacent_pair_counts(spark, args.log, args.out)
         return {"written": args.out}

@@ -105,14 +105,16 @@ WHERE action_type = 6 AND day = '2024-03-14' GROUP BY rec_type
 
 
 def run_daily_order_report(action: DataFrame, run_date: str | dt.date, out_dir: str,
-                           null_label: str = "__null__") -> DataFrame:
+                           null_label: str = "__null__", fmt: str = "json",
+                           options: dict[str, str] | None = None) -> DataFrame:
     """The daily order job for ``run_date``; returns the saved report rows of the report day.
 
     * reads only the report day's order rows (the day predicate reaches the scan);
     * writes ``(area_code, order_sum)`` into the ``date=<day>`` partition of ``out_dir/report``
       with dynamic partition overwrite, so a rerun replaces that day and no other; a rerun that
       finds no rows writes nothing and the earlier partition stays;
-    * appends the one-row summary document to ``out_dir/summary``;
+    * appends the one-row summary document to ``out_dir/summary``, or to the document store that
+      ``fmt`` (the name of its Spark connector) and the connector's ``options`` lead to;
     * writes the smart branch per item into ``out_dir/smart_by_item``, also one partition per day.
     """
     spark = action.sparkSession
@@ -129,7 +131,7 @@ def run_daily_order_report(action: DataFrame, run_date: str | dt.date, out_dir:
     saved = _saved_report(spark, out_dir).where(F.col("date") == F.lit(day))
     summary = A.counts_document(plain, "area_code", "order_sum", null_label) \
         .select(F.lit(day).alias("date"), "doc")
-    write_documents(summary, f"{out_dir}/summary", mode="append")
+    write_documents(summary, f"{out_dir}/summary", mode="append", fmt=fmt, options=options)
     return saved.select("area_code", "order_sum", "date")
 
 

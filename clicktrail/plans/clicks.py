@@ -185,12 +185,14 @@ WHERE item_id NOT IN (SELECT item_id FROM action WHERE action_type = 6 AND item_
 """
 
 
-def run_top_item_report(spark: SparkSession, log_path: str, out_dir: str, print_k: int = 2) -> DataFrame:
+def run_top_item_report(spark: SparkSession, log_path: str, out_dir: str, print_k: int = 2,
+                        fmt: str = "json", options: dict[str, str] | None = None) -> DataFrame:
     """The top-item job: text log in, saved document and printed report out.
 
     * reads the click log as text lines under ``log_path``;
     * writes malformed lines to ``out_dir/rejects`` (replacing an earlier run's);
-    * appends the top-item document to the ``out_dir/top_items`` collection;
+    * appends the top-item document to the ``out_dir/top_items`` collection, or to the document
+      store that ``fmt`` (the name of its Spark connector) and the connector's ``options`` lead to;
     * writes the top ``print_k`` report lines, in rank order, to ``out_dir/report``.
 
     The per-item counts are computed once and reused through ``top_k``; only ``print_k`` rows
@@ -206,7 +208,7 @@ def run_top_item_report(spark: SparkSession, log_path: str, out_dir: str, print_
     top = spark.read.parquet(f"{out_dir}/_top")
     doc = top.where(F.col("rank") == 1).select(
         F.lit(1).cast("int").alias("category"), "item_id", F.col("users").alias("watch_duration"))
-    write_documents(doc, f"{out_dir}/top_items", mode="append")
+    write_documents(doc, f"{out_dir}/top_items", mode="append", fmt=fmt, options=options)
     write_text_lines(C.report_lines(top.where(F.col("rank") <= print_k)).orderBy("rank"),
                      f"{out_dir}/report", mode="overwrite", single_file=True)
     return doc

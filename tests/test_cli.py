@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import glob
 
 from clicktrail import cli
+from clicktrail.plans.sequences import adjacent_pair_counts
+from clicktrail.streaming.io import KeyedTable
 
 
 def test_daily_report_from_the_command_line(spark, tables_root, out_dir):
@@ -19,6 +22,18 @@ def test_stream_job_from_the_command_line(spark, tables_root, out_dir):
     args = cli._parser().parse_args(["stream", "--name", "adjacent-pair-counts", "--tables",
                                      f"{tables_root}/sf0.001", "--out", out_dir, "--available-now"])
     cli.run(args, spark)
+    want = adjacent_pair_counts(spark, f"{tables_root}/sf0.001")
+    got = KeyedTable(f"{out_dir}/pairs", ["pair"]).read(spark)
+    assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
+
+
+def test_daily_report_of_a_catalog_table_into_another_document_format(spark, tables_root, out_dir):
+    spark.read.parquet(f"{tables_root}/sf0.001/action.parquet").createOrReplaceTempView("logged_actions")
+    cli.run(cli._parser().parse_args([
+        "daily-order-report", "--action-table", "logged_actions", "--out", out_dir, "--run-date", "2024-03-15",
+        "--format", "orc", "--option", "compression=zlib"]), spark)
+    assert [str(r.date) for r in spark.read.orc(f"{out_dir}/summary").collect()] == ["2024-03-14"]
+    assert glob.glob(f"{out_dir}/summary/*.zlib.orc")
 
 
 def test_report_from_the_command_line(spark, tables_root, out_dir):
