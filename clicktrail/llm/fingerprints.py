@@ -2,8 +2,9 @@
 
 Common words (the, of, der, que, ...) are anchors that prose has everywhere and menus, tables and
 lists hardly have. The chain of content words that follows an anchor is a signature, and a text's
-fingerprint is the set of its signatures (Theobald et al., "SpotSigs", SIGIR 2008). Sets are
-compared by their Jaccard likeness. To find the like ones in a corpus, sets are partitioned by
+fingerprint is the set of its signatures (Theobald et al., "SpotSigs", SIGIR 2008). Where anchors are
+missing for a while, chains start at words chosen by hash instead, so that no part of a text goes
+unseen. Sets are compared by their Jaccard likeness. To find the like ones in a corpus, sets are partitioned by
 length, meet over their rarest signatures, and are compared in full only if lengths and places leave
 enough room for a match. Everything is built-in column functions and joins.
 """
@@ -11,6 +12,7 @@ enough room for a match. Everything is built-in column functions and joins.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,30 +27,47 @@ ANCHORS = (
     "el los que en y se con por"
 ).split()
 CHAIN = 2
+#: So many content words without an anchor before them, and the next chain may start without one: at a
+#: word whose hash is the smallest of ``CHOICE`` words from there on.
+GAP, CHOICE = 4, 4
 _MARK = "\x01"
+_SYMBOLS = r"[^\p{L}\p{M}\p{N}\s]*+"
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, as a lambda's argument, instead of in each use."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def signatures(text: Column, chain: int = CHAIN) -> Column:
     """Sorted distinct signatures of a text, each a number below 2**32.
 
-    A signature hashes up to ``chain`` content words after a run of anchors. The start of a text
-    counts as an anchor, so every text with a content word has a signature; null, empty and blank
-    texts have none.
+    A signature hashes up to ``chain`` content words after a run of anchors, which may have symbols
+    around them. The start of a text counts as an anchor, so every text with a content word has a
+    signature; null, empty and blank texts have none. Stretches without anchors have signatures at
+    words chosen by hash, which depend on the nearby words only: an edit leaves the others alone.
     """
     # Anchors become marks in front of the content word behind them: all words left are content.
-    anchor = rf"(?<!\S)(?:{'|'.join(ANCHORS)})\s+"
+    anchor = rf"(?<!\S){_SYMBOLS}(?:{'|'.join(ANCHORS)}){_SYMBOLS}\s+"
     marked = F.concat(F.lit(_MARK), F.regexp_replace(F.trim(F.lower(text)), anchor, _MARK))
-    words = F.split(marked, r"\s+")
 
-    def after_anchor(found: Column) -> Column:
-        hashed = F.transform(found, lambda word, i: F.when(
-            F.startswith(word, F.lit(_MARK)),
+    def is_marked(word: Column) -> Column:
+        return F.startswith(word, F.lit(_MARK))
+
+    def chains(words: Column, hashes: Column) -> Column:
+        def starts(word: Column, i: Column) -> Column:
+            chosen = F.get(hashes, i) == F.array_min(F.slice(hashes, i + 1, CHOICE))
+            before = F.slice(words, F.greatest(i - GAP, F.lit(0)) + 1, GAP)
+            return is_marked(word) | (chosen & ~F.exists(before, is_marked))
+
+        hashed = F.transform(words, lambda word, i: F.when(
+            starts(word, i),
             F.shiftrightunsigned(F.xxhash64(F.translate(
-                F.array_join(F.slice(found, i + 1, chain), " "), _MARK, "")), 32)))
+                F.array_join(F.slice(words, i + 1, chain), " "), _MARK, "")), 32)))
         return F.array_sort(F.array_distinct(F.array_compact(hashed)))
 
-    # The words are bound once as a lambda's argument, instead of being split again in each use.
-    bound = F.element_at(F.transform(F.array(words), after_anchor), 1)
+    bound = _bound(F.split(marked, r"\s+"), lambda words: _bound(
+        F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: chains(words, hashes)))
     return F.when(F.coalesce(F.trim(text), F.lit("")) == "", F.array().cast("array<bigint>")).otherwise(bound)
 
 

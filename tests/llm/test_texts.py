@@ -109,6 +109,16 @@ def test_fingerprints_follow_the_words_behind_anchors(spark):
     assert 0 < near < 1 and none == 0 and both == 1
 
 
+@pytest.mark.parametrize("form", ["the&&& {}", "OF!! {}", "{} |", "{}"])
+def test_every_part_of_a_text_adds_signatures(spark, form):
+    """Symbols around anchors, or texts without any, are made up for the test."""
+    parts = [" ".join(form.format(f"w{part}x{k}") for k in range(60)) for part in range(5)]
+    a, b, c = (" ".join(parts[k] for k in ks) for ks in ((0, 1, 2, 3), (0, 1, 2, 4), (0, 4, 4, 4)))
+    near, far = spark.createDataFrame([(a, b, c)], "a string, b string, c string").select(
+        *(likeness(signatures(F.col("a")), signatures(F.col(other))) for other in "bc")).first()
+    assert 0.4 < near < 0.8 and 0 < far < 0.35
+
+
 @pytest.mark.parametrize("percent", [50, 80])
 def test_like_fingerprints_equal_a_comparison_of_all_pairs(spark, percent):
     """Every two texts of the test are compared; some are copies, some differ in a few words."""
