@@ -7,6 +7,8 @@ kept. All but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,14 @@ LEAST_QUALITY = 0.7
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects. Without labelled texts of both classes
+    among ``docs`` there is nothing to judge by: all are kept, with a warning."""
     labels = read_table(spark, tables_dir, "labels")
-    model = train_quality(labelled_sample(docs, labels, "quality", per_class=1500),
-                          positive_share(labels, "quality"))
+    sample = labelled_sample(docs, labels, "quality", per_class=1500)
+    if sample["label"].nunique() < 2:
+        warnings.warn("no labelled texts of both quality classes: all documents are kept", stacklevel=2)
+        return docs
+    model = train_quality(sample, positive_share(labels, "quality"))
     return score_quality(docs, model).where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
 
 
