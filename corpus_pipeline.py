@@ -44,9 +44,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates, that with the smallest ``doc_id``.
+
+    Rows are told apart by a key of their own, so ``doc_id`` may be missing or repeated; of rows that
+    repeat both ``doc_id`` and text, one stays.
+    """
+    # Written first, so that a row has the same key wherever it is read.
+    rows, _ = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id", "n_shingles")
+    # Texts without shingles are in no group: only their id can tell that they are copies.
+    blank = F.col("n_shingles") == 0
+    group = F.when(~blank | F.col("doc_id").isNull(), F.col("component_id"))
+    kept = (
+        rows.select("_row", "doc_id", F.md5(F.col("text").cast("binary")).alias("_text")).join(groups, "_row")
+        .groupBy(group.alias("group"), F.when(group.isNull(), F.struct("doc_id", "_text")).alias("copy"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")).alias("first"))
+        .select("first._row")
+    )
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
