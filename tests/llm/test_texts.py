@@ -41,6 +41,16 @@ def test_classifiers_on_held_out_texts(spark, train, score, good, bad):
     assert train(sample[sample.label == 1]).score("any text") == 0.5
 
 
+def test_long_clean_texts_are_not_taken_for_repetitive_ones():
+    """The stuttering texts are made up for the test."""
+    rng = np.random.default_rng(2)
+    words = np.array(["".join(rng.choice(list("aeioustrn"), 5)) for _ in range(300)])
+    clean = sentences(rng, words, 200)
+    stutter = [f"{t} {' '.join([t.split()[0]] * 120)}" for t in sentences(rng, words, 200)]
+    model = train_quality(pd.DataFrame({"text": clean + stutter, "label": [1] * 200 + [0] * 200}).sample(frac=1, random_state=0))
+    assert model.score(" ".join(rng.choice(words, 40_000))) > 0.5 > model.score(stutter[0])
+
+
 def test_misspelt_words_share_their_grams():
     rng = np.random.default_rng(1)
     words = np.array(["".join(rng.choice(list("aeioustrn"), 5)) for _ in range(300)])
