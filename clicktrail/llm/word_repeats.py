@@ -4,7 +4,7 @@ Recompression (Jez, JACM 2016) shortens a sequence in rounds: a run of equal sym
 then pairs of neighbours do. Here a name is a hash of what it stands for, so every task gives the same
 name to the same words without sharing a table, and equal passages are named alike except at their ends.
 
-1. Of the symbols that lie safely inside a window, the neighbouring two with the smallest hash are its
+1. Of the symbols that lie safely inside a window, the neighbouring three with the smallest hash are its
    anchor. It depends on the window's words alone, so equal windows have equal anchors. Neighbouring
    windows with one anchor form a stretch.
 2. Stretches whose anchor occurs once in the corpus hold no repeated window. Of stretches that are equal
@@ -37,6 +37,8 @@ _SALTS = mixed(np.arange(1, 100, dtype=np.uint64)) | np.uint64(1)
 _PLACE = np.uint64((1 << 24) - 1)
 #: Rows without an id come after all others.
 LAST = (1 << 63) - 1
+#: Anchor of windows that equal the one right before them, as in a text of one word: repeats for sure.
+SETTLED = 0
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -75,7 +77,7 @@ def window_anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
     """``(name, place)`` of the anchor of each window of ``width`` words.
 
     After each round a window keeps the symbols that nothing outside it can have changed. A window
-    too uniform to keep two of them is its own anchor.
+    too uniform to keep three of them is its own anchor.
     """
     windows = np.arange(len(words) - width + 1)
     first, last, start = windows, windows + width - 1, np.arange(len(words))
@@ -92,15 +94,15 @@ def window_anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
         names, heads = name_pairs(names, opens, salt)
         new = np.cumsum(heads) - 1
         first, last, start = new[first], new[last], start[heads]
-    both = mixed(names[:-1] * _SALTS[-1] + names[1:])
-    own = first >= last
+    three = mixed(mixed(names[:-2] * _SALTS[-1] + names[1:-1]) * _SALTS[-3] + names[2:])
+    own = first + 2 > last
     name, place = np.empty(len(windows), dtype=np.uint64), windows.copy()
     name[own] = span_hashes(words ^ _SALTS[-2], windows[own], width)
-    first, size = first[~own], (last - first)[~own]
+    first, size = first[~own], (last - first)[~own] - 1
     if len(first):
         # Hash above, position below: the smallest value is the leftmost of the smallest hashes. Two
         # spans of a power of two cover any range.
-        lowest, reach = (mixed(both) & ~_PLACE) | np.arange(len(both), dtype=np.uint64), 1
+        lowest, reach = (mixed(three) & ~_PLACE) | np.arange(len(three), dtype=np.uint64), 1
         best = np.empty(len(first), dtype=np.uint64)
         while True:
             at = np.flatnonzero((size >= reach) & (size < 2 * reach))
@@ -110,7 +112,7 @@ def window_anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
             lowest = np.minimum(lowest[:-reach], lowest[reach:])
             reach *= 2
         best = (best & _PLACE).astype(np.int64)
-        name[~own], place[~own] = both[best], start[best]
+        name[~own], place[~own] = three[best], start[best]
     return name, place
 
 
@@ -123,6 +125,9 @@ def anchored_stretches(pieces: list[np.ndarray], width: int) -> tuple[np.ndarray
     owner = np.repeat(np.arange(len(pieces)), windows)
     at = np.arange(len(owner)) + np.repeat(begin - np.cumsum(windows) + windows, windows)
     name, place = (x[at] for x in window_anchors(words, width))
+    window = span_hashes(words, at, width)
+    again = 1 + np.flatnonzero((window[1:] == window[:-1]) & (owner[1:] == owner[:-1]))
+    name[again], place[again] = SETTLED, -1
     edge = (name[1:] != name[:-1]) | (place[1:] != place[:-1]) | (owner[1:] != owner[:-1])
     head = np.flatnonzero(np.concatenate(([True], edge)))
     count = np.diff(np.append(head, len(at)))
@@ -160,14 +165,17 @@ def _windows(docs: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
     """``(anchor, whole, place, windows)``: every window of ``stretches`` on its own."""
     def expand(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, i, digest, starts, windows, anchors in zip(*(
-                    batch[c] for c in ("text", "id", "digest", "starts", "windows", "anchors"))):
-                words = word_hashes(text)
+            found = []
+            for text, starts, windows, anchors in zip(*(batch[c] for c in ("text", "starts", "windows", "anchors"))):
                 inside = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
                 start = np.repeat(starts, windows) + inside
+                found.append((np.repeat(anchors, windows), span_hashes(word_hashes(text), start, width), start))
+            if found:
+                row = np.repeat(np.arange(len(batch)), [len(f[0]) for f in found])
+                anchor, whole, start = map(np.concatenate, zip(*found))
                 yield pd.DataFrame({
-                    "anchor": np.repeat(anchors, windows), "whole": span_hashes(words, start, width).view(np.int64),
-                    "id": i, "digest": digest, "start": start, "windows": 1, "differ": False})
+                    "anchor": anchor, "whole": whole.view(np.int64), "id": batch["id"].to_numpy()[row],
+                    "digest": batch["digest"].to_numpy()[row], "start": start, "windows": 1, "differ": False})
 
     lists = stretches.groupBy("id", "digest").agg(
         F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"),
@@ -205,7 +213,8 @@ def drop_repeated_words(docs: DataFrame, width: int = 20) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("id"), F.coalesce(
         F.col("text").cast("binary"), F.lit(b"")).alias("text")).withColumn("digest", F.xxhash64("text"))
     keyed = docs.select("id", "digest", "text")
-    found, _ = materialize(_stretches(keyed, width), "word-stretches")
+    stretches, _ = materialize(_stretches(keyed, width), "word-stretches")
+    settled, found = (stretches.where(c) for c in (F.col("anchor") == SETTLED, F.col("anchor") != SETTLED))
     shared, _ = materialize(
         found.groupBy("anchor").agg(
             F.count(F.lit(1)).alias("n"), (F.min("whole") < F.max("whole")).alias("differ")).where(F.col("n") > 1),
@@ -213,7 +222,7 @@ def drop_repeated_words(docs: DataFrame, width: int = 20) -> DataFrame:
     suspects, _ = materialize(join_counted(found, shared, ["anchor"]), "word-stretches-with-shared-anchors")
     whole, unlike = _repeats(suspects)
     single, _ = materialize(_windows(keyed, unlike, width), "single-word-windows")
-    spans = whole.unionByName(_repeats(single)[0]).groupBy("id", "digest").agg(
+    spans = whole.unionByName(_repeats(single)[0]).unionByName(settled.select(*whole.columns)).groupBy("id", "digest").agg(
         F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
 
     @F.pandas_udf("n_words long, n_removed long, kept binary")
