@@ -35,6 +35,8 @@ SKETCH_BITS = 512
 SKETCH_MARGIN = 0.25
 #: Documents of a component that are compared in one piece are at most about twice as many.
 BLOCK = 400
+#: Shingles that are matched at a time, and characters whose shingles are sent on together.
+MATCHED, SENT_CHARS = 1_000_000, 2_000_000
 
 _MULTIPLIERS = np.random.default_rng(1).integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -72,21 +74,26 @@ def sketch_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 1 + SKETCH_BITS / (4 * SAMPLES) * np.log(left)
 
 
-def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """Exact size of the intersection of every two sets."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    values, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = times[place] > 1
-    owner, place = owner[common], place[common]
-    place = (np.cumsum(times > 1) - 1)[place]
-    order = np.argsort(place, kind="stable")
-    owner, place = owner[order], place[order]
-    counts = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    for start in range(0, int(place[-1]) + 1 if len(place) else 0, 4096):
-        lo, hi = np.searchsorted(place, [start, start + 4096])
-        part = np.zeros((len(sets), 4096), dtype=np.float32)
-        part[owner[lo:hi], place[lo:hi] - start] = 1
-        counts += part @ part.T
+def shared_counts(sets: list[np.ndarray], most: int = MATCHED) -> np.ndarray:
+    """Exact size of the intersection of every two different sorted sets, found for one range of hashes
+    after the other, with about ``most`` shingles in each."""
+    ranges = sum(map(len, sets)) // most + 1
+    edges = np.array([k * 2**64 // ranges for k in range(1, ranges)], dtype=np.uint64)
+    cuts = np.array([[0, *np.searchsorted(s, edges), len(s)] for s in sets])
+    counts = np.zeros((len(sets), len(sets)), dtype=np.float64)
+    for low, high in zip(cuts.T, cuts.T[1:]):
+        owner = np.repeat(np.arange(len(sets)), high - low)
+        values = np.concatenate([s[a:b] for s, a, b in zip(sets, low, high)])
+        _, place, times = np.unique(values, return_inverse=True, return_counts=True)
+        common = times[place] > 1
+        owner, place = owner[common], (np.cumsum(times > 1) - 1)[place[common]]
+        order = np.argsort(place, kind="stable")
+        owner, place = owner[order], place[order]
+        for start in range(0, int(place[-1]) + 1 if len(place) else 0, 4096):
+            lo, hi = np.searchsorted(place, [start, start + 4096])
+            part = np.zeros((len(sets), 4096), dtype=np.float32)
+            part[owner[lo:hi], place[lo:hi] - start] = 1
+            counts += part @ part.T
     return counts.astype(np.int64)
 
 
@@ -162,10 +169,11 @@ def _confirmed(docs: DataFrame, candidates: DataFrame, width: int, percent: int)
 
     def prepare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t, width) for t in batch["text"]]
-            yield pd.DataFrame({
-                "node": batch["doc_id"], "sketch": [odd_sketch(minhash(s)).tobytes() for s in sets],
-                "shingles": [s.tobytes() for s in sets]})
+            for _, part in batch.groupby(batch["text"].str.len().cumsum() // SENT_CHARS):
+                sets = [shingle_set(t, width) for t in part["text"]]
+                yield pd.DataFrame({
+                    "node": part["doc_id"], "sketch": [odd_sketch(minhash(s)).tobytes() for s in sets],
+                    "shingles": [s.tobytes() for s in sets]})
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))

@@ -9,7 +9,7 @@ import pytest
 
 from clicktrail.llm import repeats
 from clicktrail.llm.line_dedup import drop_shared_lines
-from clicktrail.llm.near_dedup import near_duplicates
+from clicktrail.llm.near_dedup import near_duplicates, shared_counts
 from clicktrail.llm.repeats import drop_repeated_strings
 from clicktrail.llm.vector_dedup import near_vectors
 
@@ -68,6 +68,16 @@ def test_near_duplicates_equal_all_pairs(spark, width):
     assert sum(i != c for i, c in want.items()) > 5
 
 
+def test_intersections_do_not_depend_on_how_many_shingles_are_matched_at_a_time():
+    rng = np.random.default_rng(0)
+    pool = rng.integers(0, 2**64, 300, dtype=np.uint64)
+    sets = [np.unique(rng.choice(pool, n)) for n in (0, 1, 40, 200, 500)]
+    want = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+    others = ~np.eye(len(sets), dtype=bool)
+    for most in (1, 50, 10**6):
+        assert (shared_counts(sets, most) == want)[others].all()
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(0)
     base = rng.normal(size=(12, 16))
