@@ -19,6 +19,7 @@ from clicktrail.operators import actions as A
 from clicktrail.sources import schemas
 from clicktrail.sources.documents import write_documents
 from clicktrail.sources.tables import read_table
+from clicktrail.sources.workspace import output_dir
 
 DEFAULT_RUN_DATE = "2024-03-15"
 
@@ -139,6 +140,57 @@ def _saved_report(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema("area_code string, order_sum long, date date").parquet(f"{out_dir}/report")
 
 
+ORDER_DOCUMENT = "branch string, area_code string, order_sum long, date date"
+#: Spark's own file formats; any other name is taken for a document store's connector.
+FILE_FORMATS = ("json", "parquet", "orc")
+
+
+def run_daily_orders_to_store(spark: SparkSession, table: str, run_date: str | dt.date, path: str = "",
+                              fmt: str = "json", options: dict[str, str] | None = None) -> DataFrame:
+    """Count both branches of the report day and save each count as a dated document:
+    ``(branch, area_code, order_sum, date)``.
+
+    Plain orders are counted per position, smart ones per item, in one pass over the day's rows of the
+    catalog table ``table``. Files under ``path`` are kept in one folder per day, so a rerun that finds
+    orders replaces that day's documents alone, and one that finds none leaves all as they are. Another
+    document store is reached through its Spark connector ``fmt`` and ``options``; its documents carry an
+    ``_id`` of branch, value and date, by which such stores replace what they hold.
+    Returns the day's documents.
+    """
+    day = D.report_day(run_date)
+    plain = F.col("rec_type") == A.PLAIN
+    counts = (
+        catalog_orders(spark, table, day).where(F.col("rec_type").isNotNull())
+        .groupBy(F.when(plain, "plain").otherwise("smart").alias("branch"),
+                 F.when(plain, F.col("item_position")).otherwise(F.col("item_id")).alias("area_code"))
+        .agg(F.count(F.lit(1)).alias("order_sum"))
+        .withColumn("date", F.lit(day))
+    )
+    if fmt not in FILE_FORMATS:
+        key = F.to_json(F.struct("branch", "area_code", "date"))
+        write_documents(counts.withColumn("_id", key), path, fmt=fmt, options=options)
+        return counts
+    with _dynamic_overwrite(spark):
+        writer = counts.withColumn("day", F.lit(day.isoformat())).write.format(fmt).options(**(options or {}))
+        writer.mode("overwrite").partitionBy("day").save(path)
+    saved = spark.read.format(fmt).schema(f"{ORDER_DOCUMENT}, day string").load(path)
+    return saved.where(F.col("day") == day.isoformat()).drop("day")
+
+
+def daily_orders_to_store(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The report day's documents of both branches, as the job saved them from a catalog view."""
+    _action(spark, tables_dir).createOrReplaceTempView(ORDER_ROWS_VIEW)
+    return run_daily_orders_to_store(spark, ORDER_ROWS_VIEW, run_date, output_dir(spark, "daily-orders", tables_dir))
+
+
+DAILY_ORDERS_TO_STORE_SQL = """
+SELECT CASE WHEN rec_type = 2 THEN 'plain' ELSE 'smart' END AS branch,
+       CASE WHEN rec_type = 2 THEN item_position ELSE item_id END AS area_code, count(*) AS order_sum,
+       DATE '2024-03-14' AS date
+FROM action WHERE action_type = 6 AND day = '2024-03-14' AND rec_type IS NOT NULL GROUP BY ALL
+"""
+
+
 class _dynamic_overwrite:
     """Context manager: overwrite only the partitions a write produces."""
 
@@ -572,6 +624,16 @@ SELECT item_position, uid FROM action WHERE action_type = 6 AND day = '2024-03-1
 """
 
 
+def smart_order_pairs(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """``(item_id, uid)`` of the report day's smart orders, one row per order."""
+    return filter_smart_orders(spark, tables_dir, run_date).select("item_id", "uid")
+
+
+SMART_ORDER_PAIRS_SQL = """
+SELECT item_id, uid FROM action WHERE action_type = 6 AND day = '2024-03-14' AND rec_type <> 2
+"""
+
+
 def orders_by_position(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Plain orders of the report day per position: ``(item_position, orders)``."""
     return A.count_by(A.plain_orders(_action(spark, tables_dir), D.report_day(run_date)),

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.operators import paths as P
 from clicktrail.operators import sequences as S
 from clicktrail.sources.tables import read_table
 from clicktrail.sources.text import read_text_lines, write_text_lines
@@ -81,6 +82,35 @@ def first_row(spark: SparkSession, tables_dir: str) -> DataFrame:
 FIRST_ROW_SQL = "SELECT line_id, line FROM seq_lines ORDER BY line_id LIMIT 1"
 
 
+def frequent_browse_paths(spark: SparkSession, tables_dir: str, percent: float = 1) -> DataFrame:
+    """Paths of two or three items that at least ``percent`` of the browse sequences follow, others in between."""
+    return P.frequent_paths(_seq(spark, tables_dir), percent)
+
+
+def next_item_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each sequence's last step leads to one of the first 1, 5 or 10 recommended items."""
+    return P.next_item_backtest(_seq(spark, tables_dir))
+
+
+NEXT_ITEM_BACKTEST_SQL = f"""
+WITH {PAIRS_CTE},
+c AS (
+  SELECT a, b, count(*) FILTER (WHERE NOT held) AS learnt, count(*) FILTER (WHERE held) AS tests
+  FROM (SELECT a, b, pos = max(pos) OVER (PARTITION BY line_id) AS held FROM pairs) GROUP BY a, b),
+n AS (
+  SELECT 'next_item' AS recommender, tests, row_number() OVER (PARTITION BY a ORDER BY learnt DESC, b) AS rank
+  FROM c WHERE learnt > 0),
+o AS (
+  SELECT b, row_number() OVER (ORDER BY sum(learnt) DESC, b) AS rank FROM c WHERE learnt > 0 GROUP BY b),
+h AS (SELECT * FROM n UNION ALL SELECT 'popular', tests, rank FROM c JOIN o USING (b)),
+t AS (SELECT CAST(coalesce(sum(tests), 0) AS BIGINT) AS tested FROM c)
+SELECT *, CASE WHEN tested > 0 THEN hits / tested END AS hit_rate FROM (
+  SELECT recommender, CAST(k AS INTEGER) AS k, tested, CAST(coalesce(
+           (SELECT sum(tests) FROM h WHERE h.recommender = r.recommender AND rank <= k), 0) AS BIGINT) AS hits
+  FROM (SELECT unnest(['next_item', 'popular']) AS recommender) r, (SELECT unnest([1, 5, 10]) AS k) ks, t)
+"""
+
+
 def run_adjacent_pair_counts(spark: SparkSession, log_path: str, out_path: str) -> DataFrame:
     """The pair-count job: sequences read as text lines, counts written as ``<pair><count>`` text.
 

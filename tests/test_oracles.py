@@ -11,7 +11,8 @@ import pytest
 
 from oracle import assert_same, duck
 
-MODULES = ["clicks", "actions", "sequences", "comments", "posts", "kv", "rosters"]
+MODULES = ["clicks", "actions", "sequences", "comments", "posts", "kv", "rosters", "trends",
+           "visits"]
 
 
 def _pairs():
