@@ -38,9 +38,14 @@ def is_json_object(body: Column | str) -> Column:
 
 def _roster(body: Column | str) -> Column:
     """The roster with every field as text; a member that isn't an object has only NULL fields."""
-    doc = F.from_json(F.col(body) if isinstance(body, str) else body, ROSTER_TEXT, STRICT)
-    return doc.withField("members", F.transform(
-        doc["members"], lambda m: F.from_json(m, ROSTER_MEMBER_TEXT, STRICT)))
+    body = F.col(body) if isinstance(body, str) else body
+    doc = F.from_json(body, ROSTER_TEXT, STRICT)
+    # As text, a string that holds an object looks like one, so kinds are read from the values themselves.
+    # Values that repeat a field have no kind: an array of texts tells them apart well enough.
+    kinds = F.transform(F.from_json(body, "members array<variant>", STRICT)["members"], F.schema_of_variant)
+    return doc.withField("members", F.zip_with(
+        doc["members"], F.coalesce(kinds, F.array().cast("array<string>")),
+        lambda m, kind: F.from_json(F.when(F.coalesce(kind.startswith("OBJECT"), F.lit(True)), m), ROSTER_MEMBER_TEXT, STRICT)))
 
 
 def parse_rosters(rosters: DataFrame, body_col: str = "body") -> DataFrame:

@@ -8,6 +8,7 @@ day before it. ``*_SQL`` constants restate each query for DuckDB as a test oracl
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -206,6 +207,20 @@ class _dynamic_overwrite:
         self.spark.conf.set(self.key, self.old)
 
 
+def _replace_partitions(rows: DataFrame, path: str, column: str, judged: set[str], found: set[str]) -> None:
+    """Write ``rows`` into one partition per value of ``column``. Of the values ``judged`` in this run,
+    those not ``found`` among ``rows`` lose what an earlier run stored; all others keep it."""
+    spark = rows.sparkSession
+    with _dynamic_overwrite(spark):
+        rows.write.mode("overwrite").partitionBy(column).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path).select(F.col(column).cast("string")).distinct()
+    nothing = rows.drop(column).where(F.lit(False))
+    for value in sorted({r[0] for r in stored.collect()} & (judged - found)):
+        # The characters that Spark writes as numbers in the names of partition folders.
+        name = re.sub(r"[\x00-\x1f\"#%'*/:=?\\\x7f{\[\]^]", lambda c: f"%{ord(c[0]):02X}", value)
+        nothing.write.mode("overwrite").parquet(f"{path}/{column}={name}")
+
+
 # ---------------------------------------------------------------- backfill
 
 def daily_order_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,8 +268,8 @@ FROM l FULL JOIN e ON l.date = e.date AND l.area_code IS NOT DISTINCT FROM e.are
 def run_order_backfill(action: DataFrame, out_dir: str, days_per_batch: int = 7) -> DataFrame:
     """Rebuild the daily plain-order report for every valid load day, resumably.
 
-    Valid days are processed in batches of ``days_per_batch``. Each batch is written with dynamic
-    partition overwrite (one partition per day, so a rerun replaces exactly those days) and then
+    Valid days are processed in batches of ``days_per_batch``. Each batch is written as one partition
+    per day, so a rerun replaces exactly those days, also where no order is left, and then
     recorded in ``out_dir/_done``. A restart after a stop skips recorded days; a batch cut short is
     simply written again, replacing its partial partitions, so nothing is counted twice. A run that
     reaches the end clears the record, so the next one counts every day anew. Day values that
@@ -265,7 +280,9 @@ def run_order_backfill(action: DataFrame, out_dir: str, days_per_batch: int = 7)
     (action.where(~D.is_valid_day("day")).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
      .write.mode("overwrite").parquet(f"{out_dir}/invalid_days"))
     # The distinct load days are calendar days, a bounded list the driver can hold.
-    days = sorted(r[0] for r in action.where(D.is_valid_day("day")).select("day").distinct().collect())
+    plain = (F.col("action_type") == A.ORDER) & (F.col("rec_type") == A.PLAIN)
+    per_day = action.where(D.is_valid_day("day")).groupBy("day").agg(F.count_if(plain)).collect()
+    days, ordered = sorted(r[0] for r in per_day), {r[0] for r in per_day if r[1]}
     done_path = f"{out_dir}/_done"
     try:
         done = {r[0] for r in spark.read.parquet(done_path).select("day").collect()}
@@ -278,8 +295,7 @@ def run_order_backfill(action: DataFrame, out_dir: str, days_per_batch: int = 7)
     for i in range(0, len(todo), step):
         batch = todo[i:i + step]
         rows = A.plain_order_counts_by_day(action.where(F.col("day").isin(batch)))
-        with _dynamic_overwrite(spark):
-            rows.write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/report")
+        _replace_partitions(rows, f"{out_dir}/report", "date", set(batch), set(batch) & ordered)
         spark.createDataFrame([(d,) for d in batch], "day string").write.mode("append").parquet(done_path)
     spark.createDataFrame([], "day string").write.mode("overwrite").parquet(done_path)
     return _saved_report(spark, out_dir).select("date", "area_code", "order_sum")
@@ -304,22 +320,24 @@ ACTION_LOG_INGEST_SQL = f"SELECT DISTINCT * FROM action WHERE {VALID_ACTION_WHER
 def run_action_ingest(action: DataFrame, out_dir: str) -> DataFrame:
     """Validate raw actions and write the clean table partitioned by load day.
 
-    * ``out_dir/clean``: each distinct valid row once, partitioned by ``day`` (dynamic overwrite,
-      so rerunning a day replaces it);
+    * ``out_dir/clean``: each distinct valid row once, partitioned by ``day``;
     * ``out_dir/quarantine``: invalid rows with a ``reason``;
     * ``out_dir/repeats``: per day, how many exact repeats were removed.
 
-    All three are partitioned by day, so ingesting one day leaves the others alone.
+    All three are partitioned by day. A rerun replaces everything stored for the days in ``action``,
+    also where they have no valid or no invalid rows any more, and leaves other days alone.
     """
     spark = action.sparkSession
     valid = action.where(A.is_valid_action())
-    with _dynamic_overwrite(spark):
-        valid.distinct().write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/clean")
-        (action.where(~A.is_valid_action()).withColumn("reason", A.invalid_reason(action))
-         .write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/quarantine"))
-        (valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("n"))
-         .groupBy("day").agg(F.sum(F.col("n") - 1).alias("repeats_removed"))
-         .write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/repeats"))
+    # Load days are calendar days, a bounded list the driver can hold.
+    per_day = action.groupBy("day").agg(F.count_if(A.is_valid_action()), F.count_if(~A.is_valid_action())).collect()
+    days, good, bad = ({r[0] for r in per_day if r[k]} for k in range(3))
+    _replace_partitions(valid.distinct(), f"{out_dir}/clean", "day", days, good)
+    _replace_partitions(action.where(~A.is_valid_action()).withColumn("reason", A.invalid_reason(action)),
+                        f"{out_dir}/quarantine", "day", days, bad)
+    _replace_partitions(
+        valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("day").agg(F.sum(F.col("n") - 1).alias("repeats_removed")), f"{out_dir}/repeats", "day", days, good)
     return spark.read.schema(schemas.ACTION).parquet(f"{out_dir}/clean").select(*action.columns)
 
 

@@ -101,8 +101,8 @@ def run_kv_snapshot(log: DataFrame, snapshot_root: str) -> tuple[str, DataFrame]
     The current snapshot and the last applied ``seq`` are read from the newest version folder
     (``version=<n>``); only writes with a greater ``seq`` are applied, and the result is written as
     version ``n + 1`` with its ``last_seq``, never over the version being read. Rejected writes of
-    the applied range go to ``rejects/version=<n + 1>``. Returns the new version's path and its
-    snapshot.
+    the applied range go to ``rejects/version=<n + 1>`` first: a run that stops before its version is
+    complete is repeated in full by the next one. Returns the new version's path and its snapshot.
     """
     spark = log.sparkSession
     latest = _latest_version(spark, snapshot_root)
@@ -119,15 +119,15 @@ def run_kv_snapshot(log: DataFrame, snapshot_root: str) -> tuple[str, DataFrame]
         return latest[1], previous
     state = K.snapshot(new_writes) if previous is None else K.apply_to_snapshot(previous, new_writes)
     target = f"{snapshot_root}/version={number + 1:09d}"
-    state.withColumn("last_seq", F.lit(top_seq if top_seq is not None else last_seq).cast("bigint")) \
-        .write.mode("error").parquet(target)
     rejected = K.rejected_writes(new_writes)
     if previous is not None:
         # A key that held a string before these writes rejects every push among them.
         strings = previous.where(F.col("kind") == "string").select("key")
         rejected = rejected.join(strings, "key", "left_anti").unionByName(
             new_writes.where(K.is_cmd("lpush")).join(strings, "key", "left_semi"))
-    rejected.select(*log.columns).write.mode("error").parquet(f"{snapshot_root}/rejects/version={number + 1:09d}")
+    rejected.select(*log.columns).write.mode("overwrite").parquet(f"{snapshot_root}/rejects/version={number + 1:09d}")
+    state.withColumn("last_seq", F.lit(top_seq if top_seq is not None else last_seq).cast("bigint")) \
+        .write.mode("overwrite").parquet(target)
     return target, spark.read.parquet(target).drop("last_seq")
 
 
