@@ -1,8 +1,8 @@
 """Quality classifier: a linear hinge-loss model over n-gram indicators scaled by how much more
 often a gram occurs in one class than in the other (Wang & Manning, "Baselines and Bigrams").
 
-Every text becomes the set of its byte n-grams, hashed into a fixed number of buckets, and of the
-grams "a word and the same word again", told apart only by their share of all words. An indicator is
+Every text becomes the set of its words and of its byte pairs, hashed into a fixed number of buckets,
+and of the grams "a word and the same word again", told apart only by their share of all words. An indicator is
 scaled by its class log-count ratio, the row is brought to unit length, and dual coordinate
 descent (Hsieh et al., 2008) fits the separating weights. A logistic curve fitted on rows kept out
 of that fit turns margins into scores between 0 and 1, the chance of class 1 among all labelled
@@ -22,27 +22,31 @@ from pyspark.sql import functions as F
 
 from clicktrail.llm.labelled import labelled_sample, positive_share
 from clicktrail.llm.ngrams import byte_grams
+from clicktrail.llm.word_repeats import word_hashes
 from clicktrail.sources.tables import read_table
 
 GRAM_BYTES = 2
-BUCKET_BITS = 16
+BUCKET_BITS, WORD_BITS = 16, 18
 #: A text with at least so many repeats of the word before, per word, has the indicator of that place.
 #: Shares, not counts: ordinary prose repeats words too, and the longer it is, the more.
 REPEATS = (0.02, 0.05, 0.1, 0.3)
 #: Words added to a text's own for that share, so that a chance repeat or two can't mark a short text.
 PADDING = 50
-SIZE = (1 << BUCKET_BITS) + len(REPEATS)
+WORDS = (1 << BUCKET_BITS) + len(REPEATS)
+SIZE = WORDS + (1 << WORD_BITS)
 #: Squared length of the neutral part of every row, so that few grams can't decide a short text.
 NEUTRAL = 20.0
 
 
 def _indicators(text: str | None) -> np.ndarray:
-    """Places of the indicators that a text has."""
+    """Places of the indicators that a text has: byte pairs, repeats, and words with A-Z lower-cased."""
     seen = np.zeros(SIZE, dtype=bool)
     seen[byte_grams(text, GRAM_BYTES, BUCKET_BITS)] = True
     words = (text or "").split()
     repeats = sum(map(operator.eq, words, words[1:]))
-    seen[1 << BUCKET_BITS:] = [repeats >= least * (len(words) + PADDING) for least in REPEATS]
+    seen[1 << BUCKET_BITS:WORDS] = [repeats >= least * (len(words) + PADDING) for least in REPEATS]
+    hashes = word_hashes((text or "").encode("utf-8", "replace").lower())
+    seen[WORDS + (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)] = True
     return np.flatnonzero(seen)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clicktrail.llm.fingerprints import as_text, like_fingerprints, likeness, signatures
 from clicktrail.llm.mixing import mix_sources, poisson_steps
 from clicktrail.llm.pieces import load_pieces, with_round_trip
-from clicktrail.llm.quality import score_quality, train_quality
+from clicktrail.llm.quality import quality_scores, score_quality, train_quality
 from clicktrail.llm.toxicity import score_toxicity, train_toxicity
 from clicktrail.llm.url_filter import filter_captures
 
@@ -41,6 +41,25 @@ def test_classifiers_on_held_out_texts(spark, train, score, good, bad):
     assert train(sample[sample.label == 1]).score("any text") == 0.5
 
 
+def test_quality_is_learnt_from_words_alone():
+    """Both classes are made up of words from the same letters, so only whole words tell them apart."""
+    rng = np.random.default_rng(3)
+    words = np.array(sorted({"".join(rng.permutation(list("aeioustrn"))[:6]) for _ in range(600)}))
+    good, poor = (sentences(rng, part, 400) for part in (words[::2], words[1::2]))
+    sample = pd.DataFrame({"text": good[:300] + poor[:300], "label": [1] * 300 + [0] * 300})
+    model = train_quality(sample.sample(frac=1, random_state=0))
+    right = [model.score(t) >= 0.5 for t in good[300:]] + [model.score(t) < 0.5 for t in poor[300:]]
+    assert np.mean(right) >= 0.95
+
+
+def test_quality_of_held_out_documents(spark, tables_root):
+    """Of documents whose labels were not learnt from, no more than a few are misjudged."""
+    labels = spark.read.parquet(f"{tables_root}/sf0.1/labels.parquet").where("quality is not null")
+    judged = quality_scores(spark, f"{tables_root}/sf0.1").where("held_out").join(labels, "doc_id").collect()
+    for quality, least in ((1, 0.99), (0, 0.95)):
+        assert np.mean([r.predicted == quality for r in judged if r.quality == quality]) >= least
+
+
 def test_long_clean_texts_are_not_taken_for_repetitive_ones():
     """The stuttering texts are made up for the test."""
     rng = np.random.default_rng(2)
