@@ -19,7 +19,7 @@ from clicktrail.llm.near_dedup import near_duplicates
 from clicktrail.llm.pieces import default_model_file, load_pieces, with_round_trip
 from clicktrail.llm.quality import score_quality, train_quality
 from clicktrail.sources.tables import read_table
-from clicktrail.sources.workspace import materialize
+from clicktrail.sources.workspace import discard, materialize
 
 #: Documents with a lower chance of being good text are rejected.
 LEAST_QUALITY = 0.7
@@ -85,8 +85,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table, each one's result written before the next begins."""
-    docs = read_table(spark, tables_dir, "documents")
+    """Apply all stages to the documents table, each one's result written before the next begins and
+    deleted when that is written."""
+    docs, read = read_table(spark, tables_dir, "documents"), None
     for name, stage in STAGES:
-        docs, _ = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        docs, written = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        if read:
+            discard(spark, read)
+        read = written
     return docs
