@@ -14,7 +14,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.operators.clicks import parse_clicks
-from clicktrail.plans import actions, clicks, kv, models, posts, rosters, sequences
+from clicktrail.plans import actions, clicks, kv, models, posts, rosters, sequences, trends, visits
 from clicktrail.sources.tables import read_table
 from clicktrail.streaming import jobs as streams
 from clicktrail.streaming.io import stream_table
@@ -43,6 +43,10 @@ def _parser() -> argparse.ArgumentParser:
     j = job("daily-order-report", "one day's plain orders per position, summary and smart branch", catalog=True)
     j.add_argument("--run-date", required=True, help="yyyy-MM-dd; the report covers the day before")
     document_store(j)
+    j = job("orders-to-store", "one day's orders of both branches as dated documents", catalog=True)
+    j.add_argument("--run-date", required=True, help="yyyy-MM-dd; the documents cover the day before")
+    document_store(j)
+    document_store(job("user-profiles", "one profile document per user, in place of earlier ones"))
     job("order-backfill", "the daily report for every load day, resumable", catalog=True) \
         .add_argument("--days-per-batch", type=int, default=7)
     job("action-ingest", "validate, deduplicate and partition the action table by day", catalog=True)
@@ -72,19 +76,26 @@ REPORTS = {
     "click-to-order-latency": actions.click_to_order_latency,
     "daily-active-users": actions.daily_active_users,
     "daily-branch-share": actions.daily_branch_share,
+    "daily-order-trend": trends.daily_order_trend,
     "daily-orders-by-event-date": actions.daily_orders_by_event_date,
+    "frequent-browse-paths": sequences.frequent_browse_paths,
     "hourly-order-profile": actions.hourly_order_profile,
     "key-write-activity": kv.key_write_activity,
     "kv-rejected-writes": kv.kv_rejected_writes,
     "kv-snapshot-at": kv.kv_snapshot_at,
     "late-arrival-report": actions.late_arrival_report,
     "new-and-returning-users": actions.new_and_returning_users,
+    "next-item-backtest": sequences.next_item_backtest,
+    "order-attribution": visits.order_attribution,
     "order-funnel-by-item": actions.order_funnel_by_item,
     "order-rate-by-position": actions.order_rate_by_position,
     "reorder-intervals": actions.reorder_intervals,
     "repeat-orders": actions.repeat_orders,
+    "smart-recommendation-lift": trends.smart_recommendation_lift,
     "top-items-per-day": actions.top_items_per_day,
     "user-return-rates": actions.user_return_rates,
+    "user-sessions": visits.user_sessions,
+    "weekly-cohort-retention": trends.weekly_cohort_retention,
 }
 
 STREAMS = {
@@ -112,6 +123,17 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
     if args.job == "daily-order-report":
         rows = actions.run_daily_order_report(action(), args.run_date, args.out, fmt=args.format, options=options)
         return {"rows": rows.count()}
+    if args.job == "orders-to-store":
+        name = args.action_table or "clicktrail_action"
+        if args.tables:
+            action().createOrReplaceTempView(name)
+        return {"rows": actions.run_daily_orders_to_store(
+            spark, name, args.run_date, args.out, args.format, options).count()}
+    if args.job == "user-profiles":
+        saved = visits.run_user_profiles(
+            action(), parse_clicks(read_table(spark, t, "click_lines")), read_table(spark, t, "posts"),
+            read_table(spark, t, "kv_writes"), args.out, args.format, options)
+        return {"profiles": saved.count()}
     if args.job == "order-backfill":
         return {"rows": actions.run_order_backfill(action(), args.out,
                                                    args.days_per_batch).count()}

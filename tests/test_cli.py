@@ -59,3 +59,13 @@ def test_snapshot_at_report_from_the_command_line(spark, tables_root, out_dir):
     written = spark.read.parquet(target)
     assert {r.as_of_seq for r in written.collect()} == {bound}
     assert sorted(written.collect()) == sorted(kv_snapshot_at(spark, tables, bound).collect())
+
+
+def test_orders_and_profiles_saved_from_the_command_line(spark, tables_root, out_dir):
+    def run(*args):
+        return cli.run(cli._parser().parse_args([*args, "--tables", f"{tables_root}/sf0.001"]), spark)
+
+    orders = run("orders-to-store", "--run-date", "2024-03-15", "--out", f"{out_dir}/orders", "--format", "parquet")
+    assert orders["rows"] == spark.read.parquet(f"{out_dir}/orders").count() > 0
+    profiles = run("user-profiles", "--out", f"{out_dir}/profiles")
+    assert profiles["profiles"] == spark.read.json(f"{out_dir}/profiles").select("uid").distinct().count() > 0
