@@ -14,7 +14,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.operators.clicks import parse_clicks
-from clicktrail.plans import actions, clicks, kv, models, posts, rosters, sequences, trends, visits
+from clicktrail.operators.erasure import COUNTS, inactive_users
+from clicktrail.plans import actions, clicks, comments, erasure, kv, models, posts, rosters, sequences, trends, visits
 from clicktrail.sources.tables import read_table
 from clicktrail.streaming import jobs as streams
 from clicktrail.streaming.io import stream_table
@@ -47,6 +48,12 @@ def _parser() -> argparse.ArgumentParser:
     j.add_argument("--run-date", required=True, help="yyyy-MM-dd; the documents cover the day before")
     document_store(j)
     document_store(job("user-profiles", "one profile document per user, in place of earlier ones"))
+    document_store(job("next-items", "the items to show each user next, in place of earlier lists"))
+    j = job("erase-users", "write all tables with users' data anew, without some users, into a new --out folder")
+    who = j.add_mutually_exclusive_group(required=True)
+    who.add_argument("--users", help="text file or folder with one user id per line")
+    who.add_argument("--inactive-days", type=int, help="erase users without an action for more than so many days")
+    job("post-history", "every state of each post and the time it held, as a new table version")
     job("order-backfill", "the daily report for every load day, resumable", catalog=True) \
         .add_argument("--days-per-batch", type=int, default=7)
     job("action-ingest", "validate, deduplicate and partition the action table by day", catalog=True)
@@ -73,7 +80,9 @@ def _parser() -> argparse.ArgumentParser:
 
 # Reports over the tables, each a function of (spark, tables folder) returning a DataFrame.
 REPORTS = {
+    "cart-reminders": visits.cart_reminders,
     "click-to-order-latency": actions.click_to_order_latency,
+    "comment-keywords": comments.comment_keywords,
     "daily-active-users": actions.daily_active_users,
     "daily-branch-share": actions.daily_branch_share,
     "daily-order-trend": trends.daily_order_trend,
@@ -89,10 +98,12 @@ REPORTS = {
     "order-attribution": visits.order_attribution,
     "order-funnel-by-item": actions.order_funnel_by_item,
     "order-rate-by-position": actions.order_rate_by_position,
+    "peak-concurrent-visits": visits.peak_concurrent_visits,
     "reorder-intervals": actions.reorder_intervals,
     "repeat-orders": actions.repeat_orders,
     "smart-recommendation-lift": trends.smart_recommendation_lift,
     "top-items-per-day": actions.top_items_per_day,
+    "user-busiest-hour": visits.user_busiest_hour,
     "user-return-rates": actions.user_return_rates,
     "user-sessions": visits.user_sessions,
     "weekly-cohort-retention": trends.weekly_cohort_retention,
@@ -134,6 +145,15 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
             action(), parse_clicks(read_table(spark, t, "click_lines")), read_table(spark, t, "posts"),
             read_table(spark, t, "kv_writes"), args.out, args.format, options)
         return {"profiles": saved.count()}
+    if args.job == "next-items":
+        return {"items": sequences.run_user_next_items(action(), read_table(spark, t, "seq_lines"), args.out,
+                                                       fmt=args.format, options=options).count()}
+    if args.job == "erase-users":
+        users = spark.read.text(args.users) if args.users else inactive_users(action(), args.inactive_days)
+        return {"users": erasure.run_erase_users({n: read_table(spark, t, n) for n in COUNTS}, users, args.out).count()}
+    if args.job == "post-history":
+        return {"states": posts.run_post_history(read_table(spark, t, "posts"), read_table(spark, t, "post_batch"),
+                                                 args.out).count()}
     if args.job == "order-backfill":
         return {"rows": actions.run_order_backfill(action(), args.out,
                                                    args.days_per_batch).count()}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -121,3 +121,34 @@ def upsert(collection: DataFrame, batch: DataFrame, batch_fields: list[str] = BA
 def null_id_rows(batch: DataFrame) -> DataFrame:
     """Batch rows that cannot be merged because ``_id`` is NULL."""
     return batch.where(F.col("_id").isNull())
+
+
+VERSION_FIELDS = ["author", "likes", "uid", "group_id", "tags", "extra"]
+
+
+def unversioned_rows(batch: DataFrame) -> DataFrame:
+    """Batch rows that belong to no point of a history: ``_id`` or ``updated_at`` is NULL."""
+    return batch.where(F.col("_id").isNull() | F.col("updated_at").isNull())
+
+
+def version_history(collection: DataFrame, batch: DataFrame) -> DataFrame:
+    """Every state of each document and the time it held: ``(_id, valid_from, valid_to, *VERSION_FIELDS)``.
+
+    The collection's row comes first, with ``valid_from`` NULL, then the batch versions by ``updated_at``; of
+    several at one time the one :func:`upsert` would choose counts. A version that changes nothing has no row.
+    ``valid_to`` is the next state's ``valid_from``, NULL for the last. Rows without ``_id`` or time are left out.
+    """
+    state = F.struct(*VERSION_FIELDS)
+    changes = (
+        batch.where(F.col("_id").isNotNull() & F.col("updated_at").isNotNull())
+        .groupBy("_id", F.col("updated_at").alias("valid_from")).agg(F.max(state).alias("state"))
+    )
+    missing = {f: F.lit(None).cast(batch.schema[f].dataType) for f in VERSION_FIELDS if f not in collection.columns}
+    first = collection.withColumns(missing).select(
+        "_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), state.alias("state"))
+    in_time = Window.partitionBy("_id").orderBy("valid_from")
+    return (
+        first.unionByName(changes)
+        .withColumn("same", F.lag("state").over(in_time).eqNullSafe(F.col("state"))).where("NOT same")
+        .select("_id", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "state.*")
+    )

@@ -1,4 +1,4 @@
-"""Following users through time: their visits, and the click behind each order.
+"""Following users through time: their visits, the click behind each order, and carts left open.
 
 One user may hold a large share of all rows, so no window spans a user's whole history. Rows of the same
 moment are merged first and then judged hour by hour. What an hour must know of those before it comes from
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clicktrail.operators.actions import ORDER
 
 CLICK = 2
+CART = 4
 
 
 def hour_number(ts: Column | str) -> Column:
@@ -90,3 +91,18 @@ def order_attribution(action: DataFrame) -> DataFrame:
                  credit["rec_type"].alias("rec_type"))
         .agg(F.sum("orders").alias("orders"))
     )
+
+
+def open_carts(action: DataFrame) -> DataFrame:
+    """Items in a user's cart without an order since: ``(uid, item_id, first_carted, last_carted)``.
+
+    An order at the time of a cart row or later closes it. Rows without a user, item or time are left out.
+    """
+    keys = ["uid", "item_id"]
+    known = action.where(F.col("uid").isNotNull() & F.col("item_id").isNotNull() & F.col("action_ts").isNotNull())
+    orders = known.where(F.col("action_type") == ORDER).groupBy(*keys).agg(F.max("action_ts").alias("ordered"))
+    return (
+        known.where(F.col("action_type") == CART).select(*keys, "action_ts").distinct().join(orders, keys, "left")
+        .where(F.col("ordered").isNull() | (F.col("action_ts") > F.col("ordered")))
+        .groupBy(*keys).agg(F.min("action_ts").alias("first_carted"), F.max("action_ts").alias("last_carted"))
+    )

@@ -1,7 +1,7 @@
-"""Jobs over free-text comment lines (``comment_lines``): words, vocabulary and word pairs.
+"""Jobs over free-text comment lines (``comment_lines``): words, vocabulary, word pairs and keywords.
 
-Words are the pieces of a line split at single spaces under the JVM rule (tabs are not
-delimiters; trailing empty pieces dropped). ``*_SQL`` constants restate each query for DuckDB.
+Unless a job says otherwise, words are the pieces of a line split at single spaces under the JVM rule
+(tabs are not delimiters; trailing empty pieces dropped). ``*_SQL`` constants restate each query for DuckDB.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.operators import sequences as S
+from clicktrail.operators.keywords import keywords
 from clicktrail.sources.tables import read_table
 
 WORDS_CTE = """
@@ -80,3 +81,22 @@ WITH {WORDS_CTE}
 SELECT a.token || b.token AS pair, count(*) AS count
 FROM words a JOIN words b ON a.line_id = b.line_id AND b.pos = a.pos + 1 GROUP BY 1
 """
+
+
+def comment_keywords(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` words that set each comment apart from the others; words end at any white space, case is ignored."""
+    return keywords(_comments(spark, tables_dir), k)
+
+
+COMMENT_KEYWORDS_SQL = """
+WITH w AS (
+  SELECT doc_id, word, count(*) AS occurrences
+  FROM (SELECT doc_id, unnest(regexp_split_to_array(lower(line), '[ \\t\\r\\n]+')) AS word FROM comment_lines)
+  WHERE word <> '' GROUP BY ALL),
+s AS (
+  SELECT *, count(*) OVER (PARTITION BY word) AS comments, (SELECT count(DISTINCT doc_id) FROM w) AS total FROM w),
+r AS (SELECT *, round(occurrences * ln(total / comments), 6) AS score FROM s)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, occurrences, comments, score
+FROM r WHERE score > 0 QUALIFY rank <= 5
+"""

@@ -68,6 +68,42 @@ def run_post_upsert(collection: DataFrame, batch: DataFrame, collection_root: st
     return path, spark.read.parquet(path)
 
 
+def run_post_history(collection: DataFrame, batch: DataFrame, history_root: str) -> DataFrame:
+    """Write every state the posts have been in as a new table ``history_root/version=<id>`` and return it.
+
+    Batch rows without ``_id`` or ``updated_at`` go to ``history_root/rejects/version=<id>`` first.
+    """
+    version = uuid.uuid4().hex
+    path = f"{history_root}/version={version}"
+    Doc.unversioned_rows(batch).write.mode("error").parquet(f"{history_root}/rejects/version={version}")
+    Doc.version_history(collection, batch).write.mode("error").parquet(path)
+    return collection.sparkSession.read.parquet(path)
+
+
+def post_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state a post has been in and the time it held, to match actions with posts as they were."""
+    return run_post_history(_posts(spark, tables_dir), _batch(spark, tables_dir), fresh_dir(spark, "post-history"))
+
+
+POST_VERSION_HISTORY_SQL = """
+WITH b AS (
+  SELECT * FROM post_batch WHERE _id IS NOT NULL AND updated_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY _id, updated_at ORDER BY
+    author DESC NULLS LAST, likes DESC NULLS LAST, uid DESC NULLS LAST, group_id DESC NULLS LAST,
+    tags DESC NULLS LAST, extra IS NULL, extra.lang DESC NULLS LAST, extra.pinned DESC NULLS LAST) = 1),
+v AS (
+  SELECT _id, NULL::TIMESTAMP AS valid_from, author, likes, uid, group_id, NULL::VARCHAR[] AS tags,
+         NULL::STRUCT(lang VARCHAR, pinned BOOLEAN) AS extra FROM posts
+  UNION ALL SELECT _id, updated_at, author, likes, uid, group_id, tags, extra FROM b),
+t AS (SELECT *, to_json([author, likes::VARCHAR, uid, group_id, to_json(tags)::VARCHAR, to_json(extra)::VARCHAR]) AS state FROM v),
+c AS (
+  SELECT * FROM t QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY _id ORDER BY valid_from NULLS FIRST))
+SELECT _id, valid_from, lead(valid_from) OVER (PARTITION BY _id ORDER BY valid_from NULLS FIRST) AS valid_to,
+       author, likes, uid, group_id, tags, extra
+FROM c
+"""
+
+
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The posts written as JSON-lines documents to a fresh folder and read back with the schema."""
     path = fresh_dir(spark, "posts-documents")

@@ -1,4 +1,4 @@
-"""Jobs over browse sequences (``seq_lines``): neighbour pairs, transitions and their ranks.
+"""Jobs over browse sequences (``seq_lines``): neighbour pairs, transitions, and what to show users next.
 
 Queries take ``(spark, tables_dir)``; ``*_SQL`` constants restate them for DuckDB.
 """
@@ -7,11 +7,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicktrail.operators import paths as P
 from clicktrail.operators import sequences as S
+from clicktrail.operators.next_items import next_items
+from clicktrail.sources.documents import read_documents, write_documents
 from clicktrail.sources.tables import read_table
 from clicktrail.sources.text import read_text_lines, write_text_lines
+from clicktrail.sources.workspace import output_dir
 
 # Tokens in DuckDB under the JVM split rule, for a one-character delimiter.
 TOKENS_MACRO_SQL = """
@@ -111,6 +115,42 @@ SELECT *, CASE WHEN tested > 0 THEN hits / tested END AS hit_rate FROM (
 """
 
 
+def run_user_next_items(action: DataFrame, lines: DataFrame, path: str, k: int = 10, fmt: str = "json",
+                        options: dict[str, str] | None = None) -> DataFrame:
+    """Save one document per user with the ``k`` items to show next under ``path``, in place of those of an
+    earlier run, and return them as one row per item. ``fmt`` and ``options`` may name a document store's connector."""
+    item = F.struct("rank", "item_id", "source", "count")
+    lists = next_items(action, lines, k).groupBy("uid").agg(F.array_sort(F.collect_list(item)).alias("items"))
+    write_documents(lists, path, mode="overwrite", fmt=fmt, options=options)
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in lists.schema.fields])
+    return read_documents(action.sparkSession, path, schema, fmt, options).select("uid", F.inline("items"))
+
+
+def user_next_items(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every user, the ``k`` items to show next, as saved for the recommender."""
+    return run_user_next_items(read_table(spark, tables_dir, "action"), _seq(spark, tables_dir),
+                               output_dir(spark, "user-next-items", tables_dir), k)
+
+
+USER_NEXT_ITEMS_SQL = f"""
+WITH {PAIRS_CTE},
+c AS (SELECT a, b AS item_id, count(*) AS count FROM pairs GROUP BY 1, 2),
+p AS (SELECT item_id, CAST(sum(count) AS BIGINT) AS count FROM c GROUP BY item_id),
+u AS (
+  SELECT uid, item_id AS a FROM action WHERE uid IS NOT NULL AND item_id IS NOT NULL AND action_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY uid ORDER BY action_ts DESC, item_id) = 1),
+o AS (
+  SELECT uid, u.a, c.item_id, 'next' AS source, count FROM u JOIN c ON u.a = c.a UNION ALL
+  SELECT uid, u.a, p.item_id, 'popular', p.count FROM u CROSS JOIN p LEFT JOIN c ON c.a = u.a AND c.item_id = p.item_id
+  WHERE c.a IS NULL)
+SELECT uid, CAST(row_number() OVER (PARTITION BY uid ORDER BY source, count DESC, item_id) AS INTEGER) AS rank,
+       item_id, source, count
+FROM o WHERE item_id <> a AND item_id <> '' AND (uid, item_id) NOT IN (
+  SELECT (uid, item_id) FROM action WHERE action_type = 6 AND uid IS NOT NULL AND item_id IS NOT NULL)
+QUALIFY rank <= 10
+"""
+
+
 def run_adjacent_pair_counts(spark: SparkSession, log_path: str, out_path: str) -> DataFrame:
     """The pair-count job: sequences read as text lines, counts written as ``<pair><count>`` text.
 

@@ -1,10 +1,11 @@
-"""Jobs that follow users: their visits, the click behind each order, and one profile per user."""
+"""Jobs that follow users: visits, busiest hours, the click behind each order, open carts, and one profile per user."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clicktrail.operators import peaks as P
 from clicktrail.operators import visits as V
 from clicktrail.operators.clicks import parse_clicks
 from clicktrail.operators.profiles import user_profiles as profiles
@@ -31,6 +32,53 @@ FROM s GROUP BY uid, visit
 """
 
 
+def peak_concurrent_visits(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Per clock hour, the most visits in progress at one moment, to size the recommendation service."""
+    return P.concurrent_visits(user_sessions(spark, tables_dir, gap_minutes))
+
+
+PEAK_CONCURRENT_VISITS_SQL = f"""
+WITH v AS ({USER_SESSIONS_SQL}),
+e AS (
+  SELECT session_start AS moment, 0 AS ended, 1 AS change FROM v UNION ALL SELECT session_end, 1, -1 FROM v UNION ALL
+  SELECT unnest(generate_series(date_trunc('hour', min(session_start)), max(session_end), INTERVAL 1 HOUR)), 0, 0 FROM v),
+n AS (
+  SELECT moment, ended, date_trunc('hour', moment) AS hour, sum(change) OVER (ORDER BY moment, ended) AS visits FROM e)
+SELECT hour, CAST(visits AS BIGINT) AS peak_visits, moment AS peak_at FROM n WHERE ended = 0 AND visits > 0
+QUALIFY row_number() OVER (PARTITION BY hour ORDER BY visits DESC, moment) = 1
+"""
+
+
+def user_busiest_hour(spark: SparkSession, tables_dir: str, minutes: int = 60) -> DataFrame:
+    """Each user's most actions within an hour that may begin at any moment, to find crawlers."""
+    return P.busiest_span(read_table(spark, tables_dir, "action"), minutes)
+
+
+USER_BUSIEST_HOUR_SQL = """
+WITH a AS (
+  SELECT uid, action_ts, count(*) OVER (PARTITION BY uid ORDER BY action_ts RANGE BETWEEN CURRENT ROW
+                                        AND INTERVAL '59 minutes 59.999999 seconds' FOLLOWING) AS held
+  FROM action WHERE uid IS NOT NULL AND action_ts IS NOT NULL),
+m AS (SELECT *, max(held) OVER (PARTITION BY uid) AS peak FROM a)
+SELECT uid, count(*) AS actions, max(peak) AS peak_actions, min(action_ts) FILTER (WHERE held = peak) AS peak_start
+FROM m GROUP BY uid
+"""
+
+
+def cart_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items that users put in their cart and have not ordered since."""
+    return V.open_carts(read_table(spark, tables_dir, "action"))
+
+
+CART_REMINDERS_SQL = """
+SELECT uid, item_id, min(action_ts) AS first_carted, max(action_ts) AS last_carted FROM action c
+WHERE action_type = 4 AND uid IS NOT NULL AND item_id IS NOT NULL AND action_ts IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM action o
+  WHERE o.action_type = 6 AND o.uid = c.uid AND o.item_id = c.item_id AND o.action_ts >= c.action_ts)
+GROUP BY uid, item_id
+"""
+
+
 def order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders credited to the position and recommendation type of the user's last click on the item."""
     return V.order_attribution(read_table(spark, tables_dir, "action"))

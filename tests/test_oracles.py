@@ -12,7 +12,7 @@ import pytest
 from oracle import assert_same, duck
 
 MODULES = ["clicks", "actions", "sequences", "comments", "posts", "kv", "rosters", "trends",
-           "visits"]
+           "visits", "erasure"]
 
 
 def _pairs():
