@@ -69,3 +69,17 @@ def test_orders_and_profiles_saved_from_the_command_line(spark, tables_root, out
     assert orders["rows"] == spark.read.parquet(f"{out_dir}/orders").count() > 0
     profiles = run("user-profiles", "--out", f"{out_dir}/profiles")
     assert profiles["profiles"] == spark.read.json(f"{out_dir}/profiles").select("uid").distinct().count() > 0
+
+
+def test_next_items_histories_and_erasure_from_the_command_line(spark, tables_root, out_dir):
+    def run(*args):
+        return cli.run(cli._parser().parse_args([*args, "--tables", f"{tables_root}/sf0.001"]), spark)
+
+    assert run("next-items", "--out", f"{out_dir}/next")["items"] > 0
+    assert run("post-history", "--out", f"{out_dir}/history")["states"] > 0
+    assert run("erase-users", "--inactive-days", "7", "--out", f"{out_dir}/kept")["users"] > 0
+    # The users erased can be listed in a text file, too.
+    spark.read.parquet(f"{out_dir}/kept/erased_users").coalesce(1).write.text(f"{out_dir}/listed")
+    run("erase-users", "--users", f"{out_dir}/listed", "--out", f"{out_dir}/same")
+    receipts = [sorted(spark.read.parquet(f"{out_dir}/{d}/receipt").collect()) for d in ("kept", "same")]
+    assert receipts[0] == receipts[1]
