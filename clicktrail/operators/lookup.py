@@ -10,10 +10,10 @@ SLICES = 256
 
 
 def look_up(rows: DataFrame, values: DataFrame, keys: list[str], spread: str) -> DataFrame:
-    """Inner join of ``rows`` with ``values``, which has one row per key.
+    """Inner join of ``rows`` with ``values``, which has few rows per key.
 
     Rows of one key are split into slices by the hash of their ``spread`` column, and each slice gets its own
-    copy of the value. A rare key has no more slices than rows, so few values are copied. NULL keys match nothing.
+    copy of the values. A rare key has no more slices than rows, so few values are copied. NULL keys match nothing.
     """
     sliced = rows.withColumn("_slice", F.pmod(F.hash(spread), F.lit(SLICES)))
     copies = sliced.select(*keys, "_slice").distinct().join(values, keys)
