@@ -3,7 +3,8 @@
 List entries are dated: a domain or a path below it is listed at some time and may be delisted and
 listed again later. Entries become validity intervals, and an as-of join evaluates every capture
 against the entries active at its fetch time, so a page isn't judged by a later list. Captures meet
-only the entries for their own host, its parent domains and the folders of their own path.
+only the entries for their own host, its parent domains and the folders of their own path. A domain that
+most captures share is matched in many tasks.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktrail.operators.lookup import look_up
+
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """``(pattern, category, valid_from, valid_to)`` from ``(pattern, category, listed, since)``.
@@ -58,7 +61,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     active = (F.col("_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("_at") < F.col("valid_to")))
     hits = (
         seen.withColumn("pattern", F.explode(url_patterns(F.col("_url"))))
-        .join(validity_intervals(entries), "pattern").where(active)
+        .transform(look_up, validity_intervals(entries), ["pattern"], "_url").where(active)
         .groupBy("_url", "_at")
         .agg(F.min(F.struct((-F.length("pattern")).alias("order"), "pattern", "category")).alias("_hit"))
     )
