@@ -7,11 +7,11 @@ import random
 import numpy as np
 import pytest
 
-from clicktrail.llm import repeats
+from clicktrail.llm import repeats, vector_dedup
 from clicktrail.llm.line_dedup import drop_shared_lines
 from clicktrail.llm.near_dedup import near_duplicates, shared_counts
 from clicktrail.llm.repeats import drop_repeated_strings
-from clicktrail.llm.vector_dedup import near_vectors
+from clicktrail.llm.vector_dedup import cells_of, fit_cells, near_vectors, unit_rows
 
 DOCS = "doc_id long, text string, n_lines string"
 
@@ -78,7 +78,9 @@ def test_intersections_do_not_depend_on_how_many_shingles_are_matched_at_a_time(
         assert (shared_counts(sets, most) == want)[others].all()
 
 
-def test_vectors_equal_all_pairs(spark):
+@pytest.mark.parametrize("numbers, block", [("double", vector_dedup.BLOCK), ("double", 16 * 7), ("float", 16 * 7)])
+def test_vectors_equal_all_pairs(spark, monkeypatch, numbers, block):
+    monkeypatch.setattr(vector_dedup, "BLOCK", block)
     rng = np.random.default_rng(0)
     base = rng.normal(size=(12, 16))
     rows = [(k, (base[k % 12] + rng.normal(size=16) * rng.choice([0, 0.05, 0.15])).tolist(), int(k % 2)) for k in range(120)]
@@ -92,11 +94,16 @@ def test_vectors_equal_all_pairs(spark):
                 and unit[a] @ unit[b] >= 0.98)
 
     want = components(list(label), linked)
-    got = near_vectors(spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>, label int")).collect()
+    got = near_vectors(spark.createDataFrame([*rows, *odd], f"vec_id long, embedding array<{numbers}>, label int")).collect()
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {
         i: (sum(linked(i, j) for j in label), want[i], want[i] == i) for i in label}
 
 
+def test_vectors_without_clusters_are_sent_to_few_cells():
+    x = unit_rows(np.random.default_rng(0).normal(size=(3000, 64)))
+    assert len(cells_of(x, fit_cells(x, 60, 0.98), 0.98)[0]) <= 2 * len(x)
+
+
 @pytest.mark.parametrize("sampled, most", [(0.02, 300_000), (1.0, 300_000), (1.0, 50)])
 def test_repeated_strings_equal_a_scan_of_all_windows(spark, monkeypatch, sampled, most):
     monkeypatch.setattr(repeats, "SAMPLED", sampled)
