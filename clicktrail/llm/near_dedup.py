@@ -11,6 +11,9 @@
    other; the rest are compared exactly on their full sets. A block gives one link per linked
    document, not one per pair.
 4. Connected components of the confirmed links are the groups of near duplicates.
+
+Tables with a row per document are joined by sorting. Their compressed files look small enough to
+broadcast long before their rows are, and a broadcast table passes through the driver's memory.
 """
 
 from __future__ import annotations
@@ -150,7 +153,7 @@ def _candidates(firsts: DataFrame) -> DataFrame:
     """``(node, component)``: documents that share bands, directly or through others."""
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     lowest = banded.groupBy("band").agg(
-        F.min("doc_id").alias("dst"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        F.min("doc_id").alias("dst"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).hint("merge")
     return connected_components(
         banded.join(lowest, "band").select(F.col("doc_id").alias("src"), "dst"))
 
@@ -158,7 +161,7 @@ def _candidates(firsts: DataFrame) -> DataFrame:
 def _confirmed(docs: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
     """``(src, dst)`` links found by comparing the full sets inside each component."""
     blocks = candidates.groupBy("component").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).hint("merge")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     # Block b meets every block: it goes to the parts (b, b), (b, other) and (other, b).
     parts = (
@@ -184,11 +187,11 @@ def _confirmed(docs: DataFrame, candidates: DataFrame, width: int, percent: int)
 
     sets = (
         docs.select("doc_id", "text")
-        .join(candidates.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+        .join(candidates.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
         .mapInPandas(prepare, "node long, sketch binary, shingles binary")
     )
     return (
-        sets.join(parts, "node").select("part", "node", "sketch", "shingles")
+        sets.join(parts.hint("merge"), "node").select("part", "node", "sketch", "shingles")
         .repartition("part").sortWithinPartitions("part")
         .mapInPandas(compare, "src long, dst long")
     )
@@ -207,13 +210,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = signed.where(F.col("n_shingles") > 0).groupBy("n_shingles", "set_key").agg(
         F.min("doc_id").alias("first"))
     classes, _ = materialize(classes, "shingle-classes")
-    firsts = signed.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    firsts = signed.join(classes.select(F.col("first").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
     candidates, _ = materialize(_candidates(firsts), "near-candidates")
     groups = connected_components(_confirmed(docs, candidates, width, percent))
     component = F.coalesce("component", "first", "doc_id")
     return (
-        signed.drop("bands").join(classes, ["n_shingles", "set_key"], "left")
-        .join(groups, F.col("first") == F.col("node"), "left")
+        signed.drop("bands").join(classes.hint("merge"), ["n_shingles", "set_key"], "left")
+        .join(groups.hint("merge"), F.col("first") == F.col("node"), "left")
         .select("doc_id", "n_shingles", component.alias("component_id"),
                 (component == F.col("doc_id")).alias("kept"))
     )

@@ -9,7 +9,8 @@ one is written.
   "Connected Components in MapReduce and Beyond", SoCC 2014). Each round is a few aggregations
   and joins keyed by node; it needs O(log^2 n) rounds in the worst case, independent of the
   graph's diameter, and never gathers a node's neighbourhood in one place (a hub's edges are
-  handled by partial aggregation and skew-aware joins).
+  handled by partial aggregation and skew-aware joins). Tables with a row per node are joined by
+  sorting: compressed files look small enough to broadcast long before their rows are.
 * :func:`stationary_rank` solves the PageRank fixed point with uniform teleport and uniform
   redistribution of dangling mass. It iterates the linear map ``x <- d * P' x + 1/M`` (``P'`` the
   transition shares without dangling rows) and normalizes at the end: the normalized solution
@@ -36,7 +37,7 @@ def _oriented(edges: DataFrame) -> DataFrame:
 
 def _smallest_below(e: DataFrame) -> DataFrame:
     """``(node, m)``: each node with a smaller neighbour, and its smallest neighbour."""
-    return e.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m"))
+    return e.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m")).hint("merge")
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     """Converged: every node points to exactly one node, and that node points nowhere."""
     if e.groupBy("src").count().where(F.col("count") > 1).limit(1).count():
         return False
-    roots_pointing = e.join(e.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+    roots_pointing = e.join(e.select(F.col("src").alias("dst")).distinct().hint("merge"), "dst", "left_semi")
     return roots_pointing.limit(1).count() == 0
 
 

@@ -99,6 +99,12 @@ def test_vectors_equal_all_pairs(spark, monkeypatch, numbers, block):
         i: (sum(linked(i, j) for j in label), want[i], want[i] == i) for i in label}
 
 
+def test_tables_with_a_row_per_document_are_not_broadcast(spark, capsys):
+    near_duplicates(spark.createDataFrame([(i, f"one text of {i % 3}", "") for i in range(9)], DOCS)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_vectors_without_clusters_are_sent_to_few_cells():
     x = unit_rows(np.random.default_rng(0).normal(size=(3000, 64)))
     assert len(cells_of(x, fit_cells(x, 60, 0.98), 0.98)[0]) <= 2 * len(x)
