@@ -15,16 +15,20 @@ one is written.
   redistribution of dangling mass. It iterates the linear map ``x <- d * P' x + 1/M`` (``P'`` the
   transition shares without dangling rows) and normalizes at the end: the normalized solution
   equals PageRank with dangling nodes (Langville & Meyer, "Deeper Inside PageRank"), and no
-  global sum is needed inside the loop.
+  global sum is needed from step to step.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.sources.workspace import discard, materialize
 
+EDGES_PER_TASK = 500_000
+SCALED_BLOCKS = 3
+
 
 def _oriented(edges: DataFrame) -> DataFrame:
     """Each undirected edge once as ``(src, dst)`` with ``src > dst``; self loops dropped."""
@@ -105,44 +109,63 @@ def stationary_rank(shares: DataFrame, damping: float = 0.85, rel_tol: float = 1
     node whose value moved by a relative ``D`` over the last block has at most about
     ``D * d^block / (1 - d^block)`` relative error left; iteration stops when that estimate is
     below ``rel_tol`` for every node (default 1e-5, well inside a 0.1% tolerance).
-    How the per-node vector meets the edges is Spark's choice, by the vector's size in bytes.
+
+    The part of the error that decays slowest is mostly one common factor: the total is still too
+    small. The total of the solution is known from the walk's balance, so the first blocks end by
+    scaling the vector to it. Later blocks go without, as plain steps always converge.
+
+    Edges carry numbers instead of node names and stay dealt out by source for all steps, so a step
+    shuffles only what it adds up.
     """
     spark = shares.sparkSession
     shares, shares_path = materialize(shares.select("src", "dst", "share"), "rank-shares")
     nodes, _ = materialize(
-        shares.select(F.col("src").alias("node"))
-        .unionByName(shares.select(F.col("dst").alias("node")))
-        .distinct(), "rank-nodes")
-    m = nodes.count()
+        shares.select(F.col("src").alias("node"), F.lit(True).alias("leads"), F.lit(False).alias("reached"))
+        .unionByName(shares.select(F.col("dst").alias("node"), F.lit(False).alias("leads"), F.lit(True).alias("reached")))
+        .groupBy("node").agg(F.max("leads").alias("leads"), F.max("reached").alias("reached"))
+        .withColumn("id", F.monotonically_increasing_id()), "rank-nodes")
+    m, unreached = nodes.agg(F.count(F.lit(1)), F.count_if(~F.col("reached"))).first()
     if m == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
+        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     base = 1.0 / m
     factor = damping ** block / (1 - damping ** block)
+    edges = (
+        shares.join(nodes.select(F.col("node").alias("src"), F.col("id").alias("from")), "src")
+        .join(nodes.select(F.col("node").alias("dst"), F.col("id").alias("to")), "dst")
+        .select("from", "to", "share")
+        .repartition(shares.count() // EDGES_PER_TASK + 1, "from").persist(StorageLevel.MEMORY_AND_DISK)
+    )
     # Only nodes with incoming shares change; every other node stays at ``base``, so ``x`` holds
     # just the former and each step is one aggregation over the edges.
-    x, x_path = materialize(
-        shares.select(F.col("dst").alias("node")).distinct().withColumn("x", F.lit(base)), "rank-x")
-    done = 0
+    reached = nodes.where("reached").select("id", "leads")
+    x, x_path = materialize(reached.select("id", F.lit(base).alias("x")), "rank-x")
+    done, scale = 0, 1.0
     while True:
-        prev = x
+        prev = x.select("id", (F.col("x") * scale).alias("x"))
+        x = prev
         for _ in range(block):
             x = (
-                shares.join(x.withColumnRenamed("node", "src"), "src", "left")
-                .groupBy(F.col("dst").alias("node"))
+                edges.join(x.withColumnRenamed("id", "from").hint("shuffle_hash"), "from", "left")
+                .groupBy(F.col("to").alias("id"))
                 .agg((F.lit(base) + F.lit(damping)
                       * F.sum(F.coalesce(F.col("x"), F.lit(base)) * F.col("share"))).alias("x"))
             )
         x, new_path = materialize(x, "rank-x")
         done += block
-        change = x.join(prev.withColumnRenamed("x", "_p"), "node").agg(
-            F.max(F.abs(F.col("x") - F.col("_p")) / F.col("x"))).first()[0]
+        change, total, leading = (
+            x.join(prev.withColumnRenamed("x", "_p"), "id").join(reached, "id")
+            .agg(F.max(F.abs(F.col("x") - F.col("_p")) / F.col("x")), F.sum("x"),
+                 F.sum(F.when(F.col("leads"), F.col("x")).otherwise(0.0))).first())
         discard(spark, x_path)
         x_path = new_path
         if change * factor <= rel_tol:
             break
         if done >= max_iter:
             raise RuntimeError(f"rank did not converge in {max_iter} iterations")
+        # In the solution, all values less what the walk passes on add up to 1.
+        scale = (1 - unreached * base * (1 - damping)) / (total - damping * leading) if done <= SCALED_BLOCKS * block else 1.0
+    edges.unpersist()
     discard(spark, shares_path)
-    x = nodes.join(x, "node", "left").select("node", F.coalesce(F.col("x"), F.lit(base)).alias("x"))
+    x = nodes.join(x, "id", "left").select("node", F.coalesce(F.col("x"), F.lit(base)).alias("x"))
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))

@@ -98,6 +98,21 @@ def test_rank_matches_linear_solve(spark):
         assert abs(got[n] / want[idx[n]] - 1) < 1e-3
 
 
+def test_rank_of_a_well_connected_graph_needs_few_steps(spark):
+    # Made-up graph: 40 nodes with random successors, then three dead ends and two nodes nobody leads to.
+    rng = np.random.default_rng(5)
+    shares = []
+    for a in [*range(40), 50, 51]:
+        to = rng.choice(43, size=8, replace=False)
+        shares += [(f"n{a}", f"n{b}", 1 / 8) for b in to]
+    got = {r.node: r.rank for r in G.stationary_rank(spark.createDataFrame(shares, "src string, dst string, share double"), max_iter=40).collect()}
+    sources = {a for a, _, _ in shares}
+    assert len(got) == len(sources | {b for _, b, _ in shares})
+    loose = 0.15 + 0.85 * sum(rank for n, rank in got.items() if n not in sources)
+    for n, rank in got.items():
+        assert abs((loose / len(got) + 0.85 * sum(got[a] * s for a, b, s in shares if b == n)) / rank - 1) < 1e-4
+
+
 def newton_logistic(cells: pd.DataFrame) -> np.ndarray:
     cells = cells.assign(rl=cells.rec_type.astype("string").fillna("N"))
     pos, rec = sorted(cells.item_position.unique()), sorted(cells.rl.unique())
