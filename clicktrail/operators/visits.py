@@ -1,7 +1,7 @@
 """Following users through time: their visits, the click behind each order, and carts left open.
 
-One user may hold a large share of all rows, so no window spans a user's whole history. Rows of the same
-moment are merged first and then judged hour by hour. What an hour must know of those before it comes from
+One user may hold a large share of all rows, so no window spans a user's whole history. Rows are judged hour by
+hour. What an hour must know of those before it comes from
 a table with one row per user and hour.
 """
 
@@ -14,6 +14,7 @@ from clicktrail.operators.actions import ORDER
 
 CLICK = 2
 CART = 4
+ROWS_PER_TASK = 500_000
 
 
 def hour_number(ts: Column | str) -> Column:
@@ -28,32 +29,41 @@ def sessions(action: DataFrame, gap_minutes: int = 30) -> DataFrame:
     user or time are left out; repeated rows count each time.
     """
     longer = F.make_dt_interval(mins=F.lit(gap_minutes))
-    moments = (
-        action.where(F.col("uid").isNotNull() & F.col("action_ts").isNotNull())
-        .groupBy("uid", "action_ts", "item_id")
-        .agg(F.count(F.lit(1)).alias("actions"), F.count_if(F.col("action_type") == ORDER).alias("orders"))
-        .withColumn("hour", hour_number("action_ts"))
-    )
+    # Tasks are dealt out by number of rows, so that none grows with the log.
+    tasks = action.count() // ROWS_PER_TASK + 1
     inside = Window.partitionBy("uid", "hour").orderBy("action_ts")
     pause = F.col("action_ts") - F.lag("action_ts").over(inside)
-    # The latest visit that began within the hour; rows of one moment see each other.
-    begun = moments.withColumn("opened", F.when(pause > longer, F.col("action_ts"))) \
+    # The latest visit that began within the hour, as if the hour's first row began one; rows of one moment
+    # see each other.
+    begun = (
+        action.where(F.col("uid").isNotNull() & F.col("action_ts").isNotNull())
+        .select("uid", "item_id", "action_ts", (F.col("action_type") == ORDER).alias("order"),
+                hour_number("action_ts").alias("hour"))
+        .repartition(tasks, "uid", "hour")
+        .withColumn("opened", F.when(pause.isNull() | (pause > longer), F.col("action_ts")))
         .withColumn("start", F.last("opened", ignorenulls=True).over(inside))
+    )
     hours = Window.partitionBy("uid").orderBy("hour")
     first_opens = F.col("before").isNull() | (F.col("first") - F.col("before") > longer)
+    latest = F.when((F.col("start") > F.col("first")) | F.col("opens"), F.col("start"))
+    # Hours whose first row goes on with an earlier visit, and when that visit began.
     carried = (
-        begun.groupBy("uid", "hour").agg(
-            F.min("action_ts").alias("first"), F.max("action_ts").alias("last"), F.max("opened").alias("opened"))
-        .withColumn("before", F.lag("last").over(hours))
-        .withColumn("head", F.when(first_opens, F.col("first")))
-        .select("uid", "hour", F.coalesce("head", F.last(F.coalesce("opened", "head"), ignorenulls=True).over(
-            hours.rowsBetween(Window.unboundedPreceding, -1))).alias("carried"))
+        begun.withColumns({"first": F.first("action_ts").over(inside), "next": F.lead("action_ts").over(inside)})
+        .where(F.col("next").isNull()).select("uid", "hour", "first", "start", F.col("action_ts").alias("last"))
+        .repartition(tasks, "uid")
+        .withColumn("before", F.lag("last").over(hours)).withColumn("opens", first_opens)
+        .withColumn("carried", F.last(latest, ignorenulls=True).over(hours.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(~F.col("opens")).select("uid", "hour", "first", "carried")
+        .repartition(tasks, "uid", "hour")
     )
+    start = F.when(F.col("start") == F.col("first"), F.col("carried")).otherwise(F.col("start"))
     return (
-        begun.join(carried, ["uid", "hour"])
-        .groupBy("uid", F.coalesce("start", "carried").alias("session_start"))
-        .agg(F.max("action_ts").alias("session_end"), F.sum("actions").alias("actions"),
-             F.count_distinct("item_id").alias("items"), F.sum("orders").alias("orders"))
+        begun.join(carried, ["uid", "hour"], "left")
+        .select("uid", start.alias("session_start"), "item_id", "action_ts", "order")
+        .repartition(tasks, "uid", "session_start", "item_id")
+        .groupBy("uid", "session_start")
+        .agg(F.max("action_ts").alias("session_end"), F.count(F.lit(1)).alias("actions"),
+             F.count_distinct("item_id").alias("items"), F.count_if("order").alias("orders"))
     )
 
 
