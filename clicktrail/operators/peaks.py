@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.visits import hour_number
+from clicktrail.operators.visits import ROWS_PER_TASK, hour_number
+from clicktrail.sources.workspace import materialize
 
 
 def _minute_number(ts: Column | str) -> Column:
@@ -55,11 +56,13 @@ def concurrent_visits(visits: DataFrame) -> DataFrame:
     ``visits`` has ``session_start`` and ``session_end``, both part of the visit. ``peak_at`` is the earliest
     such moment of the hour. Hours without a visit in progress are absent.
     """
+    # Saved once, as the visits are read for the hours, the minutes and the moments.
+    visits, _ = materialize(visits.select("session_start", "session_end"), "visits")
+    tasks = 2 * visits.count() // ROWS_PER_TASK + 1
     changes = (
         visits.select(F.inline(F.array(
             F.struct(F.col("session_start").alias("at"), F.lit(False).alias("over"), F.lit(1).alias("change")),
             F.struct(F.col("session_end").alias("at"), F.lit(True).alias("over"), F.lit(-1).alias("change")))))
-        .groupBy("at", "over").agg(F.sum("change").alias("change"))
         .withColumns({"hour": hour_number("at"), "minute": _minute_number("at")})
     )
     minutes = changes.groupBy("hour", "minute").agg(F.sum("change").alias("change"))
@@ -74,10 +77,11 @@ def concurrent_visits(visits: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("hour").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     before = minutes.withColumn("within", F.coalesce(F.sum("change").over(earlier), F.lit(0))) \
         .join(open_hours, "hour", "left") \
-        .select("minute", (F.col("within") + F.coalesce("carried", F.lit(0))).alias("before"))
+        .select("minute", (F.col("within") + F.coalesce("carried", F.lit(0))).alias("before")) \
+        .repartition(tasks, "minute")
     # Visits that end at a moment are still in progress when others begin at it.
     now = F.col("before") + F.sum("change").over(Window.partitionBy("minute").orderBy("at", "over"))
-    begun = changes.join(before, "minute").withColumn("now", now).where(~F.col("over")).select("hour", "now", "at")
+    begun = changes.repartition(tasks, "minute").join(before, "minute").withColumn("now", now).where(~F.col("over")).select("hour", "now", "at")
     return (
         begun.unionByName(open_hours.select("hour", F.col("carried").alias("now"), _hour_start(F.col("hour")).alias("at")))
         .groupBy("hour").agg(F.min(F.struct((-F.col("now")).alias("fewer"), "at")).alias("peak"))
