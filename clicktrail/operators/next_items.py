@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.operators.actions import ORDER
@@ -19,10 +19,10 @@ def next_items(action: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
     ever ordered and empty ones are left out. Of several latest items the smallest counts.
     """
     known = action.where(F.col("uid").isNotNull() & F.col("item_id").isNotNull())
+    ago = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) - F.col("action_ts")
     latest = (
         known.where(F.col("action_ts").isNotNull())
-        .groupBy("uid", "action_ts").agg(F.min("item_id").alias("item_id"))
-        .groupBy("uid").agg(F.max_by("item_id", "action_ts").alias("from_item"))
+        .groupBy("uid").agg(F.min(F.struct(ago.alias("ago"), "item_id"))["item_id"].alias("from_item"))
     )
     ordered = known.where(F.col("action_type") == ORDER).select("uid", "item_id").distinct()
     steps = transitions(lines).groupBy("from_item", F.col("to_item").alias("item_id")).agg(F.count(F.lit(1)).alias("count"))
@@ -30,16 +30,24 @@ def next_items(action: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
     followers = steps.withColumn("place", F.row_number().over(Window.partitionBy("from_item").orderBy(*first)).cast("long"))
     popular = sequential_rank(steps.groupBy("item_id").agg(F.sum("count").alias("count")), first, "place")
 
-    # Of any list, a user needs no more than k items beyond those that may be left out.
-    left_out = F.coalesce("orders", F.lit(0)) + 2
-    places = (
+    # Of any list, a user needs no more than k items beyond those that may be left out, and popular ones only
+    # if the latest item has fewer followers than that.
+    needed = F.coalesce("orders", F.lit(0)) + 2 + k
+    users = (
         latest.join(ordered.groupBy("uid").agg(F.count(F.lit(1)).alias("orders")), "uid", "left")
-        .select("uid", "from_item", F.explode(F.sequence(F.lit(1).cast("long"), left_out + k)).alias("place"))
+        .join(steps.groupBy("from_item").agg(F.count(F.lit(1)).alias("followers")), "from_item", "left")
+        .select("uid", "from_item", needed.alias("needed"), F.coalesce("followers", F.lit(0)).alias("followers"))
     )
+
+    def places(of: DataFrame, last: Column) -> DataFrame:
+        return of.select("uid", "from_item", F.explode(F.sequence(F.lit(1).cast("long"), last)).alias("place"))
+
+    near = places(users.where(F.col("followers") > 0), F.least("needed", "followers"))
+    far = places(users.where(F.col("followers") < F.col("needed")), F.col("needed"))
     columns = ["uid", "from_item", "item_id", "source", "count"]
     offers = (
-        look_up(places, followers, ["from_item", "place"], "uid").withColumn("source", F.lit("next")).select(*columns)
-        .unionByName(look_up(places, popular, ["place"], "uid").withColumn("source", F.lit("popular")).select(*columns))
+        look_up(near, followers, ["from_item", "place"], "uid").withColumn("source", F.lit("next")).select(*columns)
+        .unionByName(look_up(far, popular, ["place"], "uid").withColumn("source", F.lit("popular")).select(*columns))
         .where((F.col("item_id") != F.col("from_item")) & (F.col("item_id") != ""))
         .groupBy("uid", "item_id").agg(F.min(F.struct("source", "count")).alias("offer"))
         .join(ordered, ["uid", "item_id"], "left_anti")

@@ -49,6 +49,17 @@ def test_next_items_of_each_user(spark, k):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+@pytest.mark.parametrize("followers", [3, 4, 5, 6])
+def test_popular_items_only_fill_what_followers_leave_open(spark, followers):
+    near = ["", "a", "f1", "f2", "f3", "f4"][:followers]
+    lines = [f"a;{item};x" for item in near] + ["p;q"] * 9
+    action = [("u", "a", 1, START), ("u", "f1", 6, None)]
+    got = next_items(spark.createDataFrame(action, ACTION), spark.createDataFrame([(x,) for x in lines], "line string"), 2)
+    want = [(i, "next") for i in near[3:]][:2]
+    want += [("q", "popular"), ("x", "popular")][:2 - len(want)]
+    assert [(r.item_id, r.source) for r in sorted(got.collect(), key=lambda r: r["rank"])] == want
+
+
 def test_a_rerun_replaces_the_lists(spark, out_dir):
     lines = spark.createDataFrame([("a;b",)], "line string")
     for uid in ("u1", "u2"):
