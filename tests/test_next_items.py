@@ -55,8 +55,7 @@ def test_popular_items_only_fill_what_followers_leave_open(spark, followers):
     lines = [f"a;{item};x" for item in near] + ["p;q"] * 9
     action = [("u", "a", 1, START), ("u", "f1", 6, None)]
     got = next_items(spark.createDataFrame(action, ACTION), spark.createDataFrame([(x,) for x in lines], "line string"), 2)
-    want = [(i, "next") for i in near[3:]][:2]
-    want += [("q", "popular"), ("x", "popular")][:2 - len(want)]
+    want = [*((i, "next") for i in [*near[3:], "x"]), ("q", "popular")][:2]
     assert [(r.item_id, r.source) for r in sorted(got.collect(), key=lambda r: r["rank"])] == want
 
 
