@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.operators.actions import ORDER
-from clicktrail.operators.lookup import look_up
+from clicktrail.operators.lookup import SLICES, look_up
 from clicktrail.operators.ranking import sequential_rank
 from clicktrail.operators.sequences import transitions
+from clicktrail.operators.visits import ROWS_PER_TASK
 
 
 def next_items(action: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
@@ -44,16 +45,28 @@ def next_items(action: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
 
     near = places(users.where(F.col("followers") > 0), F.least("needed", "followers"))
     far = places(users.where(F.col("followers") < F.col("needed")), F.col("needed"))
+
+    # A task holds about so many offers however many users there are: k and two more for each, and one per order.
+    known_users, orders = known.agg(F.approx_count_distinct("uid"), F.count_if(F.col("action_type") == ORDER)).first()
+    tasks = (known_users * (k + 2) + orders) // ROWS_PER_TASK + 1
     columns = ["uid", "from_item", "item_id", "source", "count"]
     offers = (
         look_up(near, followers, ["from_item", "place"], "uid").withColumn("source", F.lit("next")).select(*columns)
         .unionByName(look_up(far, popular, ["place"], "uid").withColumn("source", F.lit("popular")).select(*columns))
         .where((F.col("item_id") != F.col("from_item")) & (F.col("item_id") != ""))
-        .groupBy("uid", "item_id").agg(F.min(F.struct("source", "count")).alias("offer"))
-        .join(ordered, ["uid", "item_id"], "left_anti")
-        .select("uid", "item_id", "offer.*")
+        .select("uid", "item_id", F.struct("source", "count").alias("offer"))
+        .unionByName(ordered.withColumn("ordered", F.lit(True)), allowMissingColumns=True)
+        .withColumn("part", F.pmod(F.hash("item_id"), F.lit(SLICES))).repartition(tasks, "uid", "part")
+        .groupBy("uid", "part", "item_id").agg(F.min("offer").alias("offer"), F.max("ordered").alias("ordered"))
+        .where(F.col("ordered").isNull()).select("uid", "part", "item_id", "offer.*")
     )
+
+    def best(of: DataFrame, *keys: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("source", *first))
+        return of.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    # Someone who ordered much has offers for many tasks, so only the best of each part of the items meet.
     return (
-        offers.withColumn("rank", F.row_number().over(Window.partitionBy("uid").orderBy("source", *first)))
-        .where(F.col("rank") <= k).select("uid", "rank", "item_id", "source", "count")
+        best(best(offers, "uid", "part").repartition(tasks, "uid"), "uid")
+        .select("uid", "rank", "item_id", "source", "count")
     )

@@ -59,6 +59,20 @@ def test_popular_items_only_fill_what_followers_leave_open(spark, followers):
     assert [(r.item_id, r.source) for r in sorted(got.collect(), key=lambda r: r["rank"])] == want
 
 
+def test_offers_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    items = [f"i{n:02}" for n in range(60)]
+    lines = spark.createDataFrame([("a;" + ";".join(items[n:]),) for n in range(60)], "line string")
+    rows = [(f"u{n}", "a", 1, START) for n in range(40)] + [("much", item, 6, None) for item in items[:55] * 2] + [("much", "a", 1, START)]
+    action = spark.createDataFrame(rows, ACTION)
+    at_once = next_items(action, lines, 3)
+    monkeypatch.setattr("clicktrail.operators.next_items.ROWS_PER_TASK", 10)
+    dealt = next_items(action, lines, 3)
+    assert at_once.rdd.getNumPartitions() == 1 and dealt.rdd.getNumPartitions() > 20
+    assert sorted(dealt.collect()) == sorted(at_once.collect())
+    # Each item follows "a" once, so the first ones not yet ordered are offered.
+    assert {r.item_id for r in dealt.collect() if r.uid == "much"} == {"i55", "i56", "i57"}
+
+
 def test_a_rerun_replaces_the_lists(spark, out_dir):
     lines = spark.createDataFrame([("a;b",)], "line string")
     for uid in ("u1", "u2"):
