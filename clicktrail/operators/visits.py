user_sessions: shuffle the rows of usual users once

Symptom: Splitting actions into visits shuffled about eight times as much as the table holds.
Evidence: Every user's history was cut by the hour in case it was too long for one task, so all rows were shuffled by hour twice, by user, by visit and item, and by visit; only a crawler's history needs that.
Fix: Users with more than 50,000 rows are found first, without a shuffle of rows, and still go hour by hour; all others are dealt out by user once, and their visits are made and summed there. Visits in progress, which build on these, gain as well.
Effect: at 1 GB of input CPU 775 -> 581 s, shuffle 4.30 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.63 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 210 MB; at 6 GB of input CPU 3726 -> 2120 s, shuffle 26.91 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 9.79 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 764 -> 612 s, shuffle 3.79 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.58 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 210 MB.

@@ -1,8 +1,7 @@
 """Following users through time: their visits, the click behind each order, and carts left open.
 
-One user may hold a large share of all rows, so no window spans a user's whole history. Rows are judged hour by
-hour. What an hour must know of those before it comes from
-a table with one row per user and hour.
+One user may hold a large share of all rows, so no window spans a busy user's whole history. Their rows are judged
+hour by hour. What an hour must know of those before it comes from a table with one row per user and hour.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from clicktrail.operators.actions import ORDER
 CLICK = 2
 CART = 4
 ROWS_PER_TASK = 500_000
+#: Users with more rows than this are busy: their history is too long to pass through one task at once.
+BUSY_ROWS = 50_000
 
 
 def hour_number(ts: Column | str) -> Column:
@@ -22,6 +23,18 @@ def hour_number(ts: Column | str) -> Column:
     return F.unix_date(F.to_date(ts)) * 24 + F.hour(ts)
 
 
+def busy_users(action: DataFrame, rows: int) -> dict[str, int]:
+    """Number of rows of each user who has more than ``BUSY_ROWS`` of the ``rows`` rows of ``action``."""
+    if rows <= BUSY_ROWS:
+        return {}
+    # Few users can have such a share, and they are found without a shuffle. In a very large log, Spark's least
+    # share of one in 10,000 sets the limit.
+    known = action.where(F.col("uid").isNotNull())
+    often = known.stat.freqItems(["uid"], max(BUSY_ROWS / rows, 1e-4)).first()[0]
+    counts = known.where(F.col("uid").isin(often)).groupBy("uid").count()
+    return dict(map(tuple, counts.where(F.col("count") > BUSY_ROWS).collect()))
+
+
 def sessions(action: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits of each user: ``(uid, session_start, session_end, actions, items, orders)``.
 
@@ -29,20 +42,44 @@ def sessions(action: DataFrame, gap_minutes: int = 30) -> DataFrame:
     user or time are left out; repeated rows count each time.
     """
     longer = F.make_dt_interval(mins=F.lit(gap_minutes))
-    # Tasks are dealt out by number of rows, so that none grows with the log.
-    tasks = action.count() // ROWS_PER_TASK + 1
-    inside = Window.partitionBy("uid", "hour").orderBy("action_ts")
-    pause = F.col("action_ts") - F.lag("action_ts").over(inside)
-    # The latest visit that began within the hour, as if the hour's first row began one; rows of one moment
-    # see each other.
-    begun = (
+    count = action.count()
+    busy = busy_users(action, count)
+    known = (
         action.where(F.col("uid").isNotNull() & F.col("action_ts").isNotNull())
-        .select("uid", "item_id", "action_ts", (F.col("action_type") == ORDER).alias("order"),
-                hour_number("action_ts").alias("hour"))
-        .repartition(tasks, "uid", "hour")
-        .withColumn("opened", F.when(pause.isNull() | (pause > longer), F.col("action_ts")))
+        .select("uid", "item_id", "action_ts", (F.col("action_type") == ORDER).alias("order"))
+    )
+    # Tasks are dealt out by number of rows, so that none grows with the log. These both sort and group theirs,
+    # so they get half as many.
+    usual = known.where(~F.col("uid").isin([*busy])).repartition(2 * count // ROWS_PER_TASK + 1, "uid")
+    visits = _summed(_with_start(usual, longer, "uid").withColumnRenamed("start", "session_start"))
+    if not busy:
+        return visits
+    tasks = sum(busy.values()) // ROWS_PER_TASK + 1
+    return visits.unionByName(_summed(_by_hour(known.where(F.col("uid").isin([*busy])), longer, tasks)))
+
+
+def _with_start(rows: DataFrame, longer: Column, *keys: str) -> DataFrame:
+    """Add ``start``, when the latest visit began, as if the first row of ``keys`` began one; rows of one moment
+    see each other."""
+    inside = Window.partitionBy(*keys).orderBy("action_ts")
+    pause = F.col("action_ts") - F.lag("action_ts").over(inside)
+    return (
+        rows.withColumn("opened", F.when(pause.isNull() | (pause > longer), F.col("action_ts")))
         .withColumn("start", F.last("opened", ignorenulls=True).over(inside))
     )
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("uid", "session_start").agg(
+        F.max("action_ts").alias("session_end"), F.count(F.lit(1)).alias("actions"),
+        F.count_distinct("item_id").alias("items"), F.count_if("order").alias("orders"))
+
+
+def _by_hour(known: DataFrame, longer: Column, tasks: int) -> DataFrame:
+    """Rows with their ``session_start``, for users whose history is too long for one task."""
+    inside = Window.partitionBy("uid", "hour").orderBy("action_ts")
+    begun = _with_start(known.withColumn("hour", hour_number("action_ts")).repartition(tasks, "uid", "hour"),
+                        longer, "uid", "hour")
     hours = Window.partitionBy("uid").orderBy("hour")
     first_opens = F.col("before").isNull() | (F.col("first") - F.col("before") > longer)
     latest = F.when((F.col("start") > F.col("first")) | F.col("opens"), F.col("start"))
@@ -61,9 +98,6 @@ def sessions(action: DataFrame, gap_minutes: int = 30) -> DataFrame:
         begun.join(carried, ["uid", "hour"], "left")
         .select("uid", start.alias("session_start"), "item_id", "action_ts", "order")
         .repartition(tasks, "uid", "session_start", "item_id")
-        .groupBy("uid", "session_start")
-        .agg(F.max("action_ts").alias("session_end"), F.count(F.lit(1)).alias("actions"),
-             F.count_distinct("item_id").alias("items"), F.count_if("order").alias("orders"))
     )
 
 

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from clicktrail.operators.profiles import user_profiles
-from clicktrail.operators.visits import order_attribution, sessions
+from clicktrail.operators.visits import busy_users, order_attribution, sessions
 from clicktrail.plans.visits import run_user_profiles
 
 ACTION = "uid string, item_id string, item_position string, action_type int, rec_type int, day string, action_ts timestamp_ntz"
@@ -28,8 +28,10 @@ def history(seed, rows=600):
     return out + out[:30]
 
 
+@pytest.mark.parametrize("busy_rows", [50_000, 150, 0])
 @pytest.mark.parametrize("gap", [30, 45, 200])
-def test_visits_end_with_a_long_pause(spark, gap):
+def test_visits_end_with_a_long_pause(spark, monkeypatch, gap, busy_rows):
+    monkeypatch.setattr("clicktrail.operators.visits.BUSY_ROWS", busy_rows)
     rows = history(gap)
     by_user = defaultdict(list)
     for r in rows:
@@ -49,6 +51,18 @@ def test_visits_end_with_a_long_pause(spark, gap):
     assert any(a.date() != b.date() for _, a, b, *_ in want) and len(want) > len(by_user)
 
 
+def test_only_busy_users_are_found_busy(spark, monkeypatch):
+    monkeypatch.setattr("clicktrail.operators.visits.BUSY_ROWS", 20)
+    action = spark.createDataFrame([(u,) for u in ["a"] * 21 + ["b"] * 20 + [None] * 90 + [f"u{n}" for n in range(300)]], "uid string")
+    assert busy_users(action.repartition(4), action.count()) == {"a": 21}
+    assert busy_users(action.limit(0), 0) == {}
+
+
+def test_rows_of_usual_users_are_shuffled_once(spark):
+    plan = sessions(spark.createDataFrame(history(1), ACTION))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_orders_are_credited_to_the_last_click(spark):
     rows = history(1, 1500)
     want = Counter()
