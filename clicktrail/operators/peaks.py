user_busiest_hour: shuffle the actions of usual users once

Symptom: Finding each user's busiest hour shuffled about six times as much as the table holds.
Evidence: To spare one task a crawler's whole history, every action was sent as three steps to two hours of its user, after a first shuffle that counted repeats and before a last one by user; 209 of 293 MB were those steps.
Fix: Only users with more than 50,000 rows are still swept hour by hour; the actions of all others are dealt out by user once, and the steps are made and swept there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 755 -> 460 s, shuffle 3.14 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 1.06 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 369 -> 50 MB; at 6 GB of input CPU 3070 -> 1501 s, shuffle 19.42 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 6.37 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 436 -> 268 MB; with hot keys, at 1 GB of input CPU 640 -> 467 s, shuffle 2.94 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 1.03 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -1,7 +1,7 @@
 """Busiest moments: of each user, and of the service as a whole.
 
-Both sweep over points in time at which a number rises or falls. Time is cut into short slots that are swept
-apart from each other, so neither a crawler nor a busy day has to pass through one task.
+Both sweep over points in time at which a number rises or falls. The time of busy users and of the service is cut
+into short slots that are swept apart from each other, so neither a crawler nor a busy day has to pass through one task.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.visits import ROWS_PER_TASK, hour_number
+from clicktrail.operators.visits import ROWS_PER_TASK, busy_users, hour_number
 from clicktrail.sources.workspace import materialize
 
 
@@ -27,22 +27,38 @@ def busiest_span(action: DataFrame, minutes: int = 60) -> DataFrame:
     A span may begin at any action and excludes its end; ``peak_start`` is the earliest that holds the most.
     Rows without a user or time are left out; repeated rows count each time.
     """
-    at, slot = F.col("action_ts"), F.floor(_minute_number("action_ts") / minutes)
-    moments = (
-        action.where(F.col("uid").isNotNull() & at.isNotNull())
-        .groupBy("uid", "action_ts").agg(F.count(F.lit(1)).alias("n"))
+    count = action.count()
+    busy = busy_users(action, count)
+    known = action.where(F.col("uid").isNotNull() & F.col("action_ts").isNotNull()).select("uid", "action_ts")
+    at, span = F.col("action_ts"), F.make_dt_interval(mins=F.lit(minutes))
+
+    # Back in time, an action joins the spans that begin at or before it and leaves those that begin a whole
+    # span before it.
+    usual = (
+        known.where(~F.col("uid").isin([*busy])).repartition(2 * count // ROWS_PER_TASK + 1, "uid")
+        .select("uid", F.inline(F.array(_step(at, F.lit(1), True), _step(at - span, F.lit(-1), False))))
+    )
+    if not busy:
+        return _busiest(usual, "uid")
+
+    # Busy users are swept slot by slot. Spans of one slot reach into the next slot only.
+    slot, n = F.floor(_minute_number("action_ts") / minutes), F.col("n")
+    slots = (
+        known.where(F.col("uid").isin([*busy])).groupBy("uid", "action_ts").agg(F.count(F.lit(1)).alias("n"))
+        .select("uid", F.inline(F.array(
+            _step(at, n, True, slot), _step(at, n, False, slot - 1), _step(at - span, -n, False, slot - 1))))
     )
+    return _busiest(usual, "uid").unionByName(_busiest(slots, "uid", "slot"))
 
-    def step(where: Column, when: Column, change: Column, begins: bool) -> Column:
-        return F.struct(where.alias("slot"), when.alias("at"), change.alias("change"), F.lit(begins).alias("begins"))
 
-    # Back in time, an action joins the spans that begin at or before it and leaves those that begin a whole
-    # span before it. Spans of one slot reach into the next slot only.
-    steps = moments.select("uid", F.inline(F.array(
-        step(slot, at, F.col("n"), True),
-        step(slot - 1, at, F.col("n"), False),
-        step(slot - 1, at - F.make_dt_interval(mins=F.lit(minutes)), -F.col("n"), False))))
-    held = F.sum("change").over(Window.partitionBy("uid", "slot").orderBy(F.col("at").desc()))
+def _step(when: Column, change: Column, begins: bool, slot: Column | None = None) -> Column:
+    fields = [when.alias("at"), change.alias("change"), F.lit(begins).alias("begins")]
+    return F.struct(*fields, *([] if slot is None else [slot.alias("slot")]))
+
+
+def _busiest(steps: DataFrame, *keys: str) -> DataFrame:
+    """Each user's actions and busiest span, from steps that are swept apart for each value of ``keys``."""
+    held = F.sum("change").over(Window.partitionBy(*keys).orderBy(F.col("at").desc()))
     return (
         steps.withColumn("held", held).where("begins").groupBy("uid")
         .agg(F.sum("change").alias("actions"), F.min(F.struct((-F.col("held")).alias("fewer"), "at")).alias("peak"))

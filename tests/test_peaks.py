@@ -19,8 +19,10 @@ def moments(rng, n, minutes):
     return [START + dt.timedelta(minutes=5 * rng.randrange(minutes // 5), microseconds=rng.choice([0, 0, 1])) for _ in range(n)]
 
 
+@pytest.mark.parametrize("busy_rows", [50_000, 120, 0])
 @pytest.mark.parametrize("minutes", [60, 25])
-def test_busiest_span_of_each_user(spark, minutes):
+def test_busiest_span_of_each_user(spark, monkeypatch, minutes, busy_rows):
+    monkeypatch.setattr("clicktrail.operators.visits.BUSY_ROWS", busy_rows)
     rng = random.Random(minutes)
     rows = [(rng.choice(["u1", "u1", "u2", "", None]), "i", 1, at) for at in moments(rng, 400, 3000)] + [("u1", "i", 1, None)]
     rows += rows[:40]
@@ -38,6 +40,11 @@ def test_busiest_span_of_each_user(spark, minutes):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_actions_of_usual_users_are_shuffled_once(spark):
+    action = spark.createDataFrame([("u", "i", 1, START), ("v", "i", 1, START)], ACTION)
+    assert busiest_span(action)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_actions_a_whole_hour_apart_share_no_hour(spark):
     rows = [("u", "i", 1, START), ("u", "i", 1, START + dt.timedelta(hours=1)),
             ("v", "i", 1, START), ("v", "i", 1, START + dt.timedelta(minutes=59, seconds=59, microseconds=999999))]
